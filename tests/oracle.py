@@ -46,22 +46,30 @@ def norm(v):
     if isinstance(v, dict):
         return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((str(k), norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
 
-def spark_rows(df) -> Counter:
-    return Counter(tuple(norm(x) for x in row) for row in df.collect())
+def _row(row, json_cols):
+    return tuple(norm(json_norm(x)) if i in json_cols else norm(x) for i, x in enumerate(row))
+
+
+def spark_rows(df, json_cols=()) -> Counter:
+    idx = {df.columns.index(c) for c in json_cols}
+    return Counter(_row(row, idx) for row in df.collect())
 
 
-def duck_rows(con, sql: str) -> Counter:
-    return Counter(tuple(norm(x) for x in row) for row in con.execute(sql).fetchall())
+def duck_rows(con, sql: str, json_cols=()) -> Counter:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    idx = {names.index(c) for c in json_cols}
+    return Counter(_row(row, idx) for row in cur.fetchall())
 
 
-def assert_same(df, con, sql: str) -> None:
-    got, want = spark_rows(df), duck_rows(con, sql)
+def assert_same(df, con, sql: str, json_cols=()) -> None:
+    got, want = spark_rows(df, json_cols), duck_rows(con, sql, json_cols)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
