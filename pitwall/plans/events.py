@@ -16,7 +16,10 @@ from pitwall.functions.codecs import is_strict_base64, strict_base64_text
 from pitwall.functions.jsonx import is_json_object
 from pitwall.functions.temporal import micros_to_date
 from pitwall.session import workspace
+from pitwall.operators.rescue import RESCUED_COLUMN
 from pitwall.sources.landing import read_landing
+from pitwall.sources.read_files import read_files
+from pitwall.streaming.file_table import MAX_FILE_AGE, stream_files_to_parquet
 from pitwall.tables.sinks import write_and_read
 
 ENVELOPE_COLUMNS = ["key", "offset", "partition", "timestamp", "topic", "value"]
@@ -314,3 +317,38 @@ SELECT item.item_id AS item_id, sum(item.quantity)::BIGINT AS units, sum(item.it
 FROM (SELECT topic, "partition", "offset", unnest(value.items) AS item FROM ({_FINALIZED_SQL}))
 GROUP BY ALL
 """
+
+
+# ---- Envelope files read straight from a landing folder -----------------------------
+
+def read_envelope_files(spark: SparkSession, path: str, landing_root: str | None = None) -> DataFrame:
+    """Envelope JSON files with an inferred schema and a rescue column (empty on clean input)."""
+    df = read_files(spark, path, "json", file_path_root=landing_root)
+    return df.select(*ENVELOPE_COLUMNS, RESCUED_COLUMN)
+
+
+def decoded_events_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream of decoded envelopes from the JSON files arriving in ``landing``."""
+    raw = (
+        spark.readStream.schema(schemas.ENVELOPE)
+        .option("recursiveFileLookup", True)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .json(landing)
+    )
+    return decode_envelopes(raw)
+
+
+def refresh_decoded_events(spark: SparkSession, landing: str, root: str) -> int:
+    """One refresh of the streaming decoded-events table at ``root``: reads only files the
+    table's checkpoint has not seen. Returns the envelopes read."""
+    return stream_files_to_parquet(spark, decoded_events_stream(spark, landing), root)
+
+
+DECODED_SCHEMA = (
+    "decoded_key STRING, offset BIGINT, partition BIGINT, timestamp BIGINT, topic STRING, decoded_value STRING"
+)
+
+
+def read_decoded_events(spark: SparkSession, root: str) -> DataFrame:
+    """The rows committed so far to the streaming decoded-events table at ``root``."""
+    return spark.read.schema(DECODED_SCHEMA).parquet(f"{root}/data")

@@ -11,12 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall import schemas
+from pitwall.functions.temporal import file_name
 from pitwall.operators.lineage import with_file_lineage
 from pitwall.operators.rescue import RESCUED_COLUMN, recover_rescued, repair_money, rescue_cast
 from pitwall.session import workspace
+from pitwall.sources.delimited import FILE_MODIFIED, FILE_PATH
 from pitwall.sources.landing import read_landing
+from pitwall.sources.read_files import read_files
+from pitwall.streaming.file_table import StreamingFileTable
 from pitwall.tables.sinks import write_and_read
 
 LINEAGE = ["source_file", "file_modified"]
@@ -124,3 +129,72 @@ SELECT path AS file_path, count(*)::BIGINT AS rows, count(_rescued_data)::BIGINT
        count(*) FILTER (WHERE type_fault)::BIGINT AS type_faults
 FROM ({SALES_TYPED_SQL}) GROUP BY path
 """
+
+
+# ---- Sales files read straight from a landing folder --------------------------------
+
+def read_sales_files(
+    spark: SparkSession, path: str | None, files=None, landing_root: str | None = None, schema: str | None = schemas.SALES
+) -> DataFrame:
+    """Pipe-separated sales files, each bound by its own header, typed with rescue."""
+    return read_files(
+        spark, path, "csv", sep="|", schema=schema, files=files, file_path_root=landing_root
+    )
+
+
+def recover_blank_header(spark: SparkSession, path: str, landing_root: str | None = None) -> DataFrame:
+    """Sales files whose first header name is blank: that column is not a named column,
+    so it is rescued under ``_c0`` and recovered here as a typed ``order_id``."""
+    df = read_files(spark, path, "csv", sep="|", file_path_root=landing_root)
+    return df.select(
+        recover_rescued("_c0", "bigint").alias("order_id"),
+        F.col("email").cast("string").alias("email"),
+        file_name(FILE_PATH).alias("source_file"),
+    )
+
+
+def read_case_mismatch(spark: SparkSession, path: str, landing_root: str | None = None) -> DataFrame:
+    """Sales files with the declared schema bound case-sensitively: a header spelled
+    'Email' does not bind to ``email``; its values are rescued under 'Email'."""
+    df = read_sales_files(spark, path, landing_root=landing_root)
+    return df.select("order_id", "email", F.get_json_object(RESCUED_COLUMN, "$.Email").alias("rescued_email"))
+
+
+SCHEMA_HINTS = "transactions_timestamp BIGINT, purchase_revenue_in_usd DOUBLE"
+
+
+def read_with_schema_hints(
+    spark: SparkSession, path: str, hints: str = SCHEMA_HINTS, landing_root: str | None = None
+) -> DataFrame:
+    """Sales files with the format taken from the file suffix, types inferred from the
+    data and the ``hints`` overriding some of them. Values that do not fit a hinted type
+    are rescued rather than turning the whole column into text."""
+    df = read_files(spark, path, sep="|", schema_hints=hints, file_path_root=landing_root)
+    return df.withColumn("source_file", file_name(FILE_PATH)).drop(FILE_PATH, FILE_MODIFIED)
+
+
+def sales_stream_schema() -> T.StructType:
+    """Columns of the sales streaming table: the declared sales columns plus the rescue."""
+    return T.StructType(
+        [*T.StructType.fromDDL(schemas.SALES).fields, T.StructField(RESCUED_COLUMN, T.StringType())]
+    )
+
+
+def sales_streaming_table(
+    spark: SparkSession, landing: str, root: str, max_files_per_refresh: int | None = None
+) -> StreamingFileTable:
+    """The sales streaming table over a landing folder of pipe-separated files.
+
+    Rows are typed and rescued exactly as in the bronze table; the rescued file path is
+    relative to the landing folder.
+    """
+
+    schema = sales_stream_schema()
+
+    def load(session: SparkSession, paths) -> DataFrame:
+        return read_sales_files(session, None, files=paths, landing_root=landing).select(*schema.fieldNames())
+
+    return StreamingFileTable(
+        spark, root, landing, load, schema, max_files_per_refresh=max_files_per_refresh,
+        landing_root=landing,
+    )
