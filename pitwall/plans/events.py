@@ -89,11 +89,25 @@ FROM ({DECODED_SQL})
 """
 
 
+CORRUPT = "_corrupt_record"
+
+
+def parsed_payload(decoded_value: Column) -> Column:
+    """The payload parsed once into the typed struct plus ``_corrupt_record``, which holds
+    the text when it is not a well-formed JSON object (truncated, an array, a scalar)."""
+    return F.from_json(
+        decoded_value, f"{schemas.EVENT_PAYLOAD}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT}
+    )
+
+
+def typed_value(parsed: Column) -> Column:
+    """The typed payload, NULL when the text was missing or not a JSON object."""
+    return F.when(parsed[CORRUPT].isNull(), parsed.dropFields(CORRUPT))
+
+
 def parse_payload(decoded: DataFrame) -> DataFrame:
     """Envelope plus ``value``, the payload as a typed struct (NULL unless a JSON object)."""
-    value = F.when(
-        is_json_object("decoded_value"), F.from_json("decoded_value", schemas.EVENT_PAYLOAD)
-    )
+    value = typed_value(parsed_payload(F.col("decoded_value")))
     return decoded.select(*DECODED_ENVELOPE, value.alias("value"))
 
 
@@ -221,27 +235,29 @@ def event_payload_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 QUARANTINE_COLUMNS = [*ENVELOPE_COLUMNS, "source_file"]
 
 
-def quarantine_reason(decoded_value: Column) -> Column:
+def quarantine_reason(parsed: Column) -> Column:
     """The first failed check of an envelope, or NULL when it passes them all."""
     return (
         F.when(F.col("key").isNull() | ~is_strict_base64("key"), "bad_key")
         .when(F.col("value").isNull(), "null_value")
         .when(~is_strict_base64("value"), "bad_base64")
-        .when(~is_json_object(decoded_value), "bad_json")
+        .when(parsed[CORRUPT].isNotNull(), "bad_json")
     )
 
 
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good typed events, quarantined envelopes with their reason)."""
-    checked = raw.withColumn("decoded_value", strict_base64_text("value")).withColumn(
-        "reason", quarantine_reason(F.col("decoded_value"))
+    """(good typed events, quarantined envelopes with their reason).
+
+    The payload is decoded and parsed once; the same parse gives the reason and the
+    typed value of the good rows.
+    """
+    checked = raw.withColumn("parsed", parsed_payload(strict_base64_text("value"))).withColumn(
+        "reason", quarantine_reason(F.col("parsed"))
     )
     bad = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "reason")
-    good = parse_payload(
-        checked.where(F.col("reason").isNull()).select(
-            strict_base64_text("key").alias("decoded_key"), "offset", "partition", "timestamp", "topic",
-            "decoded_value",
-        )
+    good = checked.where(F.col("reason").isNull()).select(
+        strict_base64_text("key").alias("decoded_key"), "offset", "partition", "timestamp", "topic",
+        typed_value(F.col("parsed")).alias("value"),
     )
     return good, bad
 
@@ -267,20 +283,26 @@ SELECT * FROM (
 """
 
 
-def finalized_purchases(events: DataFrame) -> DataFrame:
-    """Purchase events (``event_name`` exactly 'finalize'), redelivered envelopes once."""
-    return events.where(F.col("value.event_name") == F.lit("finalize")).dropDuplicates(DELIVERY_KEY)
+def finalized_purchases(events: DataFrame, **fields: Column) -> DataFrame:
+    """Purchase events (``event_name`` exactly 'finalize'), redelivered envelopes once.
+
+    Only the delivery key and ``fields`` cross the de-duplication shuffle, never the
+    whole payload.
+    """
+    purchases = events.where(F.col("value.event_name") == F.lit("finalize"))
+    return purchases.select(*DELIVERY_KEY, *[c.alias(n) for n, c in fields.items()]).dropDuplicates(DELIVERY_KEY)
 
 
 def daily_event_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchases and revenue per UTC event day and traffic source."""
-    purchases = finalized_purchases(events_struct(spark, source_dir))
-    return purchases.groupBy(
-        micros_to_date("value.event_timestamp").alias("event_date"),
-        F.col("value.traffic_source").alias("traffic_source"),
-    ).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("value.ecommerce.purchase_revenue_in_usd").alias("revenue"),
+    purchases = finalized_purchases(
+        events_struct(spark, source_dir),
+        event_date=micros_to_date("value.event_timestamp"),
+        traffic_source=F.col("value.traffic_source"),
+        revenue=F.col("value.ecommerce.purchase_revenue_in_usd"),
+    )
+    return purchases.groupBy("event_date", "traffic_source").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue")
     )
 
 
@@ -301,8 +323,8 @@ def item_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     Lines are first summed per (item, event), so the per-item step needs no distinct
     aggregate: each partial row is one order.
     """
-    purchases = finalized_purchases(events_struct(spark, source_dir))
-    lines = purchases.select(*DELIVERY_KEY, F.explode("value.items").alias("item"))
+    purchases = finalized_purchases(events_struct(spark, source_dir), items=F.col("value.items"))
+    lines = purchases.select(*DELIVERY_KEY, F.explode("items").alias("item"))
     per_order = lines.groupBy(F.col("item.item_id").alias("item_id"), *DELIVERY_KEY).agg(
         F.sum("item.quantity").alias("units"), F.sum("item.item_revenue_in_usd").alias("revenue")
     )
