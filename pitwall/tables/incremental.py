@@ -35,7 +35,7 @@ def copy_into(
     ``num_inserted_rows`` and ``num_skipped_corrupt_files``.
     """
     loaded = table.loaded_files()
-    if loaded.count() <= LOADED_FILES_BROADCAST_MAX:
+    if table.loaded_file_count() <= LOADED_FILES_BROADCAST_MAX:
         loaded = F.broadcast(loaded)
     new_rows = source.join(loaded, source[file_column] == loaded["path"], "left_anti")
     columns = list(columns) if columns is not None else [c for c in source.columns if c != file_column]

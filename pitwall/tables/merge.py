@@ -13,8 +13,8 @@ scan the target twice and never shuffle it when the change set is small:
 1. ``pairs``: target rows joined with the de-duplicated source on the keys. The source
    is broadcast when its counted size is below ``broadcast_max_rows``; otherwise both
    sides are shuffled on the keys. Each pair gets the index of the clause that applies
-   and the new values. ``pairs`` is checkpointed (reliably, in the checkpoint folder),
-   so the checks and the rewrite reuse it without recomputing the join.
+   and the new values. ``pairs`` is written once to the table's work folder, so the
+   checks and the rewrite read it back without recomputing the join.
 2. Checks and counters come from ``pairs`` alone.
 3. The rewrite joins the target to the applied pairs by a stable row identity (file path
    and row index within the file) and appends the inserts, as one new version.
@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.session import checkpoint_root
 from pitwall.tables.versioned import SchemaMismatchError, TableError, VersionedTable
 
 ROW_ID = "__row_id"
@@ -138,8 +137,11 @@ def merge_into(
         _first_clause(conds).alias(ACTION),
         *set_cols,
     )
-    checkpoint_root(spark)
-    pairs = pairs.checkpoint(eager=True)
+    # Written once to the table's work folder, so the checks and the rewrite read it back
+    # instead of recomputing the join (and lineage is cut for retries).
+    pairs_dir = table.new_dir("_work")
+    pairs.write.mode("error").parquet(pairs_dir)
+    pairs = spark.read.parquet(pairs_dir)
 
     # 2. Checks and counters, in one aggregation over the (small) checkpointed pairs.
     applied = pairs.where(F.col(ACTION).isNotNull())

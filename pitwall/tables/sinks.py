@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
@@ -24,3 +25,51 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Overwrite ``path`` and return the dataset as read back, in the written column order."""
     overwrite_parquet(df, path, partition_by)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+# ---- Catalog tables -----------------------------------------------------------------
+
+def create_table_as(df: DataFrame, name: str, path: str | None = None) -> None:
+    """Create and fill a catalog table from a query (fails if it exists)."""
+    writer = df.write.format("parquet").mode("errorifexists")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> None:
+    """Replace a catalog table's rows and schema (not atomic: drop, then write)."""
+    writer = df.write.format("parquet").mode("overwrite")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
+def create_table(spark, name: str, schema: str, path: str | None = None) -> None:
+    """Create an empty Parquet table with the given columns, unless it exists."""
+    location = f" LOCATION '{path}'" if path else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{location}")
+
+
+def drop_table(spark, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def insert_rows(spark, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
+    """Append ``rows`` to a catalog table, by position or into the listed ``columns``.
+
+    Values are cast to the table's types first, so text such as '2024-01-31' is accepted
+    for a DATE column; columns left out are NULL.
+    """
+    target = spark.table(name).schema
+    names = list(columns) if columns is not None else [f.name for f in target.fields][: len(rows.columns)]
+    if len(names) != len(rows.columns):
+        raise ValueError(f"{len(rows.columns)} values for {len(names)} columns")
+    given = dict(zip(names, rows.columns))
+    aligned = rows.select(
+        *[
+            (F.col(given[f.name]).cast(f.dataType) if f.name in given else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in target.fields
+        ]
+    )
+    aligned.write.insertInto(name)

@@ -37,6 +37,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType()),
         T.StructField("data_dirs", T.ArrayType(T.StringType())),
         T.StructField("file_dirs", T.ArrayType(T.StringType())),
+        T.StructField("num_files", T.LongType()),
     ]
 )
 
@@ -126,6 +127,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*e.data_dirs)
 
+    def loaded_file_count(self) -> int:
+        """Number of source files loaded so far, from the audit row (no data is read)."""
+        return int(self._entry().num_files or 0)
+
     def loaded_files(self) -> DataFrame:
         """Paths of every source file loaded so far (one column, ``path``)."""
         e = self._entry()
@@ -149,8 +154,11 @@ class VersionedTable:
         updated: int = 0,
         deleted: int = 0,
         parameters: Mapping[str, str] | None = None,
+        num_files: int | None = None,
     ) -> int:
         entries = self._entries()
+        if num_files is None:
+            num_files = entries[-1].num_files if entries else 0
         version = entries[-1].version + 1 if entries else 0
         row = (
             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
@@ -164,6 +172,7 @@ class VersionedTable:
             schema.json(),
             list(data_dirs),
             list(file_dirs),
+            num_files,
         )
         (
             self.spark.createDataFrame([row], HISTORY_SCHEMA)
@@ -196,13 +205,20 @@ class VersionedTable:
         aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(data_dir)
         inserted = int(obs.get["rows"])
         file_dirs = list(e.file_dirs)
+        num_files = e.num_files
         if files is not None:
             file_dir = self.new_dir("files")
-            files.select(F.col("path").cast("string")).distinct().write.mode("error").parquet(file_dir)
+            counted = Observation(f"files_{uuid.uuid4().hex}")
+            (
+                files.select(F.col("path").cast("string")).distinct()
+                .observe(counted, F.count(F.lit(1)).alias("n"))
+                .write.mode("error").parquet(file_dir)
+            )
             file_dirs.append(file_dir)
+            num_files += int(counted.get["n"])
         version = self._commit(
             operation, schema, [*e.data_dirs, data_dir], file_dirs, e.rows_after + inserted,
-            inserted=inserted, parameters=parameters,
+            inserted=inserted, parameters=parameters, num_files=num_files,
         )
         return {"version": version, "num_affected_rows": inserted, "num_inserted_rows": inserted}
 

@@ -120,3 +120,33 @@ def test_csv_raw_keeps_header_row(spark, scratch_dir):
     assert [tuple(r) for r in rows] == [("a", "b"), ("1", None)]
     assert raw.path_query(spark, "csv", f"{scratch_dir}/r.csv").count() == 2
     assert raw.text_lines(spark, f"{scratch_dir}/r.csv").select(F.count("*")).first()[0] == 2
+
+
+def test_bronze_landing_of_typed_csv(spark, scratch_dir):
+    from pitwall.plans.bronze import land_files
+
+    # Made-up product rows: the last price carries a currency sign.
+    _write(f"{scratch_dir}/p/products.csv", "item_id,name,price\nM1,Mattress,100.5\nM2,Pillow,20\nM3,Duvet,$100.00\n")
+    df = land_files(spark, f"{scratch_dir}/p", f"{scratch_dir}/bronze", schema="item_id STRING, name STRING, price DOUBLE")
+    rows = {r.item_id: r for r in df.collect()}
+    assert df.columns == ["item_id", "name", "price", "_rescued_data", "file_modification_time", "source_file",
+                          "ingestion_time"]
+    assert rows["M3"].price is None and json.loads(rows["M3"]._rescued_data)["price"] == "$100.00"
+    assert rows["M1"]._rescued_data is None and rows["M1"].source_file == "products.csv"
+
+
+def test_catalog_tables(spark, scratch_dir):
+    from pitwall.tables import sinks
+
+    sinks.drop_table(spark, "people")
+    sinks.create_table(spark, "people", "id INT, name STRING, joined DATE")
+    # Made-up rows; the date arrives as text.
+    rows = spark.createDataFrame([(1, "Ann", "2024-01-31")], "a int, b string, c string")
+    sinks.insert_rows(spark, "people", rows)
+    sinks.insert_rows(spark, "people", spark.createDataFrame([("Bo",)], "n string"), columns=["name"])
+    got = sorted(spark.table("people").collect(), key=lambda r: r.name)
+    assert str(got[0].joined) == "2024-01-31" and got[1].id is None
+    sinks.replace_table(spark.table("people").where("id = 1"), "people_copy")
+    assert spark.table("people_copy").count() == 1
+    sinks.drop_table(spark, "people_copy")
+    sinks.drop_table(spark, "people")
