@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RACE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+RACE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss z"
+MICROS_PER_DAY = 86_400_000_000
 # A lap or session time: minutes ':' two-digit seconds '.' three-digit milliseconds.
 LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
 
@@ -15,17 +16,21 @@ def _col(c: Column | str) -> Column:
 
 
 def race_timestamp(date: Column | str, time: Column | str) -> Column:
-    """Date text and time text joined by a space, parsed in the session time zone.
+    """Date text and time text joined by a space, read as 'yyyy-MM-dd HH:mm:ss' in UTC
+    whatever the session time zone.
 
     NULL when either part is NULL or the text does not parse; never raises.
     """
-    text = F.concat(_col(date), F.lit(" "), _col(time))
+    text = F.concat(_col(date), F.lit(" "), _col(time), F.lit(" UTC"))
     return F.try_to_timestamp(text, F.lit(RACE_TIMESTAMP_FORMAT))
 
 
 def micros_to_date(c: Column | str) -> Column:
-    """Calendar date of epoch microseconds (floor division, so -1 is 1969-12-31)."""
-    return F.to_date(F.timestamp_micros(_col(c)))
+    """UTC calendar date of epoch microseconds, by integer day arithmetic (floor division,
+    so -1 is 1969-12-31), independent of the session time zone."""
+    c = _col(c)
+    whole_days = c - F.pmod(c, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date((whole_days / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def file_name(path: Column | str) -> Column:

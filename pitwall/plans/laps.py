@@ -59,14 +59,14 @@ GROUP BY l.raceId, l.driverId
 def lap_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Laps, mean and best lap time per race and driver, counting repeated lines once.
 
-    One hash shuffle on (race, driver) serves both the de-duplication of whole rows and
-    the per-driver aggregation: a clustering on a subset of the grouping keys satisfies
-    both, so Spark plans no second exchange.
+    Repeated lines are removed by a de-duplication on whole rows (partial aggregation
+    first, then a shuffle hashed on every column, so even one driver with a huge share of
+    the laps is spread over many tasks); the per-driver step then shuffles only partial
+    aggregates.
     """
     laps = read_landing(spark, source_dir, "lap_times", schemas.LAP_TIMES)
     return (
-        laps.repartition("raceId", "driverId")
-        .dropDuplicates()
+        laps.dropDuplicates()
         .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
         .agg(
             F.count_distinct("lap").alias("laps"),

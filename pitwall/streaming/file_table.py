@@ -137,7 +137,11 @@ class StreamingFileTable:
 
     def history(self) -> DataFrame:
         """One row per refresh in order: ``refresh`` (1, 2, ...), file, rows, status."""
-        log = self.spark.read.schema(HISTORY).parquet(f"{self.root}/_refresh_history")
+        log = (
+            self.spark.read.schema(HISTORY)
+            .option("recursiveFileLookup", True)
+            .parquet(f"{self.root}/_refresh_history")
+        )
         # The log has one small row per refresh, so one ordered window is cheap.
         order = Window.orderBy("completed_at", F.coalesce("batch_id", F.lit(1 << 62)))
         return log.select(

@@ -16,12 +16,15 @@ scan the target twice and never shuffle it when the change set is small:
    and the new values. ``pairs`` is written once to the table's work folder, so the
    checks and the rewrite read it back without recomputing the join.
 2. Checks and counters come from ``pairs`` alone.
-3. The rewrite joins the target to the applied pairs by a stable row identity (file path
-   and row index within the file) and appends the inserts, as one new version.
+3. Copy-on-write at file level: only the data files that hold a changed row are read
+   again, joined to the applied pairs by a stable row identity (file path and row index
+   within the file) and rewritten together with the inserts. Every other file is reused
+   by the new version as it is, so the cost follows the change set, not the table.
 """
 
 from __future__ import annotations
 
+import urllib.parse
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -58,6 +61,17 @@ class WhenNotMatched:
     condition: str | None = None
 
 
+def _with_row_id(df: DataFrame) -> DataFrame:
+    """A stable identity for each stored row: its file and its index within the file."""
+    return df.withColumn(
+        ROW_ID, F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
+    )
+
+
+def _plain(uri: str) -> str:
+    return urllib.parse.unquote(uri)
+
+
 def _cond(text: str | None) -> Column:
     return F.lit(True) if text is None else F.coalesce(F.expr(text), F.lit(False))
 
@@ -111,9 +125,7 @@ def merge_into(
     target = table.read()
     has_data = bool(entry.data_dirs)
     if has_data:
-        target = target.withColumn(
-            ROW_ID, F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
-        )
+        target = _with_row_id(target)
     else:
         target = target.withColumn(ROW_ID, F.lit(None).cast("struct<f:string,i:bigint>"))
     for f in new_fields:
@@ -150,6 +162,8 @@ def merge_into(
     stats = per_row.agg(
         F.coalesce(F.max("n"), F.lit(0)).alias("most"),
         *[F.count_if(F.col("a") == i).alias(f"c{i}") for i in kinds],
+        # Names of the data files holding a changed row: metadata, bounded by the file count.
+        F.collect_set(F.col(ROW_ID)["f"]).alias("files"),
     ).first()
     if stats["most"] > 1:
         raise MergeConflictError(
@@ -159,9 +173,16 @@ def merge_into(
     updated = sum(n for i, n in per_clause.items() if kinds[i] == "update")
     deleted = sum(n for i, n in per_clause.items() if kinds[i] == "delete")
 
-    # 3a. Target rows after updates and deletes.
+    # 3a. Rows of the touched files after updates and deletes; other files are reused.
+    touched = sorted(set(stats["files"] or []))
     applied_side = F.broadcast(applied) if sum(per_clause.values()) <= broadcast_max_rows else applied
-    joined = target.join(applied_side, ROW_ID, "left")
+    old = _with_row_id(spark.read.schema(schema).parquet(*[_plain(f) for f in touched])) if touched else None
+    if old is not None:
+        for f in new_fields:
+            old = old.withColumn(f.name, F.lit(None).cast(f.dataType))
+        joined = old.join(applied_side, ROW_ID, "left")
+    else:
+        joined = target.limit(0).join(applied_side, ROW_ID, "left")
     delete_ids = [i for i, k in kinds.items() if k == "delete"]
     if delete_ids:
         joined = joined.where(F.col(ACTION).isNull() | ~F.col(ACTION).isin(delete_ids))
@@ -201,9 +222,10 @@ def merge_into(
     data_dir = table.write_data(result)
     inserted = int(observed.get.get("n", 0) or 0)
     rows_after = entry.rows_after - deleted + inserted
+    kept_paths = table.paths_without(list(entry.data_dirs), touched)
     version = table.commit_data(
-        "MERGE", out_schema, [data_dir], rows_after, inserted=inserted, updated=updated, deleted=deleted,
-        parameters=parameters,
+        "MERGE", out_schema, [*kept_paths, data_dir], rows_after, inserted=inserted, updated=updated,
+        deleted=deleted, parameters=parameters,
     )
     return {
         "version": version,

@@ -4,19 +4,22 @@ Layout under the table's root folder::
 
     _history/version=<n>/   one audit row per version (operation, counters, schema and
                             the folders that make up the version)
-    data/<n>-<id>/          Parquet data written by version n
-    files/<n>-<id>/         paths of the source files loaded by version n (load-once)
+    data/<id>/              Parquet data written by one version
+    files/<id>/             paths of the source files loaded by one version (load-once)
 
 A write first puts its data in a fresh folder and only then appends the audit row, so a
-failed job leaves nothing visible: readers follow audit rows only. Versions share data
-folders (an append lists the previous folders plus its own), so every older version stays
-readable without copies. One writer at a time is assumed.
+failed job leaves nothing visible: readers follow audit rows only. A version lists the
+folders and files that make it up, and versions share them: an append lists the previous
+paths plus its own folder, and a merge lists every file it did not touch plus the folder
+of rewritten rows. Every older version stays readable without copies. One writer at a
+time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import urllib.parse
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -222,6 +225,26 @@ class VersionedTable:
         )
         return {"version": version, "num_affected_rows": inserted, "num_inserted_rows": inserted}
 
+    def paths_without(self, paths: Sequence[str], files: Sequence[str]) -> list[str]:
+        """``paths`` (folders or files) with the given data files left out.
+
+        A folder holding none of ``files`` is kept whole; a folder holding some is replaced
+        by its remaining files. Only file names are handled, never rows.
+        """
+        drop = {_norm(f) for f in files}
+        if not drop:
+            return list(paths)
+        out: list[str] = []
+        for p in paths:
+            n = _norm(p)
+            if n in drop:
+                continue
+            if any(d.startswith(n + "/") for d in drop):
+                out += [f for f in self.spark.read.parquet(p).inputFiles() if _norm(f) not in drop]
+            else:
+                out.append(p)
+        return out
+
     def write_data(self, df: DataFrame) -> str:
         """Write ``df`` to a fresh data folder (not yet visible to readers)."""
         data_dir = self.new_dir("data")
@@ -246,6 +269,16 @@ class VersionedTable:
         )
 
 
+def _norm(path: str) -> str:
+    """A path or file URI in one comparable form: decoded, without a 'file:' scheme."""
+    p = urllib.parse.unquote(path)
+    if p.startswith("file:"):
+        p = p[len("file:"):]
+        while p.startswith("//"):
+            p = p[1:]
+    return p.rstrip("/")
+
+
 def evolve_schema(target: T.StructType, incoming: T.StructType, merge_schema: bool) -> T.StructType:
     """The target schema extended by the incoming columns it lacks (names compared exactly)."""
     if not target.fields:

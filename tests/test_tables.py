@@ -181,3 +181,41 @@ def test_member_jobs(spark, data_root, folder, scratch_dir):
 
     strict = members.member_merge_strict(spark, src)
     assert strict.count() == first
+
+
+def test_merge_rewrites_only_touched_files(spark, scratch_dir):
+    import datetime as dt
+
+    d = dt.date(2024, 1, 1)
+    t = VersionedTable.create(spark, scratch_dir, MEMBER_DDL)
+    t.append(_members(spark, [(1, "a", "e1", d, "current"), (2, "b", "e2", d, "current")]))
+    t.append(_members(spark, [(3, "c", "e3", d, "current")]))
+    untouched = t._entry().data_dirs[1]
+    m = _merge(t, _members(spark, [(1, "a", "new", d, "update"), (9, "z", "e9", d, "new")]))
+    assert (m["num_updated_rows"], m["num_inserted_rows"]) == (1, 1)
+    paths = t._entry().data_dirs
+    # The folder without changed rows is reused whole; the other keeps its untouched files.
+    assert untouched in paths
+    assert not any(p.endswith(".parquet") and "part-" in p and p in t._entries()[2].data_dirs for p in paths)
+    assert sorted((r.id, r.email) for r in t.read().collect()) == [(1, "new"), (2, "e2"), (3, "e3"), (9, "e9")]
+    assert sorted(r.id for r in t.read(2).collect()) == [1, 2, 3]
+    m = _merge(t, _members(spark, [(3, "c", "x", d, "delete")]))
+    assert m["num_deleted_rows"] == 1 and sorted(r.id for r in t.read().collect()) == [1, 2, 9]
+
+
+def test_failed_write_adds_no_version_and_records_no_file(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    t = VersionedTable.create(spark, scratch_dir, "a STRING")
+    good = spark.createDataFrame([("x", "f1")], "a string, f string")
+    copy_into(t, good, "f")
+    # A made-up failure in the middle of the write: the expression raises on one row.
+    bad = spark.createDataFrame([("y", "f2"), ("boom", "f2")], "a string, f string").withColumn(
+        "a", F.when(F.col("a") == "boom", F.raise_error(F.lit("made-up failure"))).otherwise(F.col("a"))
+    )
+    with pytest.raises(Exception):
+        copy_into(t, bad, "f")
+    fresh = VersionedTable(spark, scratch_dir)
+    assert fresh.latest_version() == 1
+    assert [r.a for r in fresh.read().collect()] == ["x"]
+    assert [r.path for r in fresh.loaded_files().collect()] == ["f1"]
