@@ -10,15 +10,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_CORRUPT = "_corrupt_record"
+
+
 def is_json_object(c: Column | str) -> Column:
     """True when the text is well-formed JSON whose top-level value is an object.
 
-    ``from_json`` and ``get_json_object`` answer a truncated document with NULL fields
-    rather than an error, so validity is decided by ``try_parse_json`` and the first
-    non-blank character.
+    ``get_json_object`` and ``json_tuple`` answer a truncated document with NULLs rather
+    than an error. Parsing with a schema that holds only the corrupt-record field checks
+    the whole document in one streaming pass without building any value: the field is
+    set for truncated text, arrays and scalars.
     """
     c = _col(c)
-    return F.coalesce(F.try_parse_json(c).isNotNull() & c.rlike(r"^\s*\{"), F.lit(False))
+    parsed = F.from_json(c, f"{_CORRUPT} STRING", {"columnNameOfCorruptRecord": _CORRUPT})
+    return F.coalesce(c.rlike(r"^\s*\{") & parsed[_CORRUPT].isNull(), F.lit(False))
 
 
 def json_object_or_null(c: Column | str) -> Column:

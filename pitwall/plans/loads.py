@@ -1,15 +1,13 @@
 """Load-once ingestion of landed user and envelope files into versioned raw tables.
 
-A landed table carries each row's file path (``source_file``) and the file's
-modification time (``file_modified``), so the arrival of files over time is replayed by
-modification time: the first run sees the files of the earliest arrival, the second run
-sees every file, and a third run repeats the second over unchanged input.
+A landed table carries each row's file path (``source_file``); a run loads the rows of
+every file no earlier run loaded. The jobs below create the target and run the load
+twice over the same input: the second run finds nothing new and inserts nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.session import workspace
 from pitwall.sources.landing import read_landing
@@ -21,25 +19,32 @@ USER_COLUMNS = ["user_id", "user_first_touch_timestamp", "email"]
 ENVELOPE_COLUMNS = ["key", "offset", "partition", "timestamp", "topic", "value"]
 
 
-def arrivals(landing: DataFrame) -> list[DataFrame]:
-    """The landing as seen by successive runs: earliest arrival, everything, everything again."""
-    first = landing.agg(F.min("file_modified")).first()[0]
-    early = landing.where(F.col("file_modified") <= F.lit(first)) if first is not None else landing
-    return [early, landing, landing]
+def load_users(table: VersionedTable, users: DataFrame) -> dict:
+    """One load run of landed user rows: new files only, ``email`` added by schema merge."""
+    return copy_into(table, users, "source_file", columns=USER_COLUMNS, merge_schema=True)
 
 
-def load_runs(table: VersionedTable, landing: DataFrame, columns: list[str], merge_schema: bool) -> list[dict]:
-    """Run the load once per arrival; returns each run's counters."""
-    return [
-        copy_into(table, seen, "source_file", columns=columns, merge_schema=merge_schema)
-        for seen in arrivals(landing)
-    ]
+def load_envelopes(table: VersionedTable, envelopes: DataFrame) -> dict:
+    """One load run of landed envelope rows (raw, not decoded): new files only."""
+    return copy_into(table, envelopes, "source_file", columns=ENVELOPE_COLUMNS)
+
+
+def users_table(spark: SparkSession, out_dir: str | None = None) -> VersionedTable:
+    """A new raw users table with the two starting columns."""
+    return VersionedTable.create(spark, out_dir or workspace(spark, "tables", "users_raw"), USER_TARGET)
+
+
+def envelopes_table(spark: SparkSession, out_dir: str | None = None) -> VersionedTable:
+    """A new raw envelopes table without columns: it takes the schema of its first load."""
+    return VersionedTable.create(spark, out_dir or workspace(spark, "tables", "envelopes_raw"))
 
 
 def users_incremental_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """User files loaded exactly once each into a table that gains ``email`` by schema merge."""
-    table = VersionedTable.create(spark, out_dir or workspace(spark, "tables", "users_raw"), USER_TARGET)
-    load_runs(table, read_landing(spark, source_dir, "shop_users"), USER_COLUMNS, merge_schema=True)
+    table = users_table(spark, out_dir)
+    landing = read_landing(spark, source_dir, "shop_users")
+    load_users(table, landing)
+    load_users(table, landing)
     return table.read().select(*USER_COLUMNS)
 
 
@@ -69,8 +74,10 @@ USERS_LOAD_SCHEMA_CHECK_SQL = (
 
 def events_incremental_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Envelope files loaded exactly once each into a raw table that starts without columns."""
-    table = VersionedTable.create(spark, out_dir or workspace(spark, "tables", "envelopes_raw"))
-    load_runs(table, read_landing(spark, source_dir, "event_envelopes"), ENVELOPE_COLUMNS, merge_schema=False)
+    table = envelopes_table(spark, out_dir)
+    landing = read_landing(spark, source_dir, "event_envelopes")
+    load_envelopes(table, landing)
+    load_envelopes(table, landing)
     return table.read().select(*ENVELOPE_COLUMNS)
 
 
