@@ -106,9 +106,14 @@ def typed_value(parsed: Column) -> Column:
 
 
 def parse_payload(decoded: DataFrame) -> DataFrame:
-    """Envelope plus ``value``, the payload as a typed struct (NULL unless a JSON object)."""
-    value = typed_value(parsed_payload(F.col("decoded_value")))
-    return decoded.select(*DECODED_ENVELOPE, value.alias("value"))
+    """Envelope plus ``value``, the payload as a typed struct (NULL unless a JSON object).
+
+    The parse is its own projection: the next one reads its result twice (the corrupt
+    check and the value), and Spark does not inline an expensive expression that is
+    referenced twice, so each payload is parsed exactly once.
+    """
+    parsed = decoded.select(*DECODED_ENVELOPE, parsed_payload(F.col("decoded_value")).alias("__parsed"))
+    return parsed.select(*DECODED_ENVELOPE, typed_value(F.col("__parsed")).alias("value"))
 
 
 def events_struct(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,13 +127,18 @@ def explode_items(events: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``keep_empty`` keeps events without items as one row with a NULL item.
     """
     items = F.col("value.items")
-    gen = F.explode_outer(items) if keep_empty else F.explode(items)
-    return events.select(
+    # posexplode_outer numbers the elements; the extra row it makes for a NULL or empty
+    # array is the only one without a position. (A plain explode would make the
+    # optimizer add a size filter below the parse, parsing every payload twice.)
+    rows = events.select(
         "decoded_key",
         F.array_size(items).alias("number_elements_in_array"),
-        gen.alias("item_in_array"),
+        F.posexplode_outer(items).alias("__pos", "item_in_array"),
         items.alias("items"),
     )
+    if not keep_empty:
+        rows = rows.where(F.col("__pos").isNotNull())
+    return rows.drop("__pos")
 
 
 def event_items(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,29 +255,43 @@ def quarantine_reason(parsed: Column) -> Column:
     )
 
 
-def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good typed events, quarantined envelopes with their reason).
-
-    The payload is decoded and parsed once; the same parse gives the reason and the
-    typed value of the good rows.
-    """
-    checked = raw.withColumn("parsed", parsed_payload(strict_base64_text("value"))).withColumn(
-        "reason", quarantine_reason(F.col("parsed"))
+def checked_envelopes(raw: DataFrame) -> DataFrame:
+    """Every envelope with ``reason`` (NULL when it passes) and, for good ones, the
+    decoded key and typed payload. The payload is decoded and parsed once: the parse is
+    its own projection and the next one reads it twice."""
+    parsed = raw.select(*QUARANTINE_COLUMNS, parsed_payload(strict_base64_text("value")).alias("__parsed"))
+    reason = quarantine_reason(F.col("__parsed"))
+    good = reason.isNull()
+    return parsed.select(
+        F.when(good, "good").otherwise("quarantine").alias("quality"),
+        *[F.when(~good, F.col(c)).alias(c) if c in ("key", "value", "source_file") else F.col(c) for c in QUARANTINE_COLUMNS],
+        reason.alias("reason"),
+        F.when(good, strict_base64_text("key")).alias("decoded_key"),
+        F.when(good, typed_value(F.col("__parsed"))).alias("typed_value"),
     )
-    bad = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "reason")
-    good = checked.where(F.col("reason").isNull()).select(
-        strict_base64_text("key").alias("decoded_key"), "offset", "partition", "timestamp", "topic",
-        typed_value(F.col("parsed")).alias("value"),
+
+
+def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good typed events, quarantined envelopes with their reason) from checked rows."""
+    bad = checked.where(F.col("quality") == "quarantine").select(*QUARANTINE_COLUMNS, "reason")
+    good = checked.where(F.col("quality") == "good").select(
+        *DECODED_ENVELOPE, F.col("typed_value").alias("value")
     )
     return good, bad
 
 
 def events_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the quarantine table and keep the good rows flowing to the typed events table."""
-    root = out_dir or workspace(spark, "events")
-    good, bad = split_quarantine(envelopes(spark, source_dir, ("source_file",)))
-    write_and_read(good, f"{root}/typed_events")
-    return write_and_read(bad, f"{root}/quarantine")
+    """Write the quarantine table and keep the good rows flowing to the typed events table.
+
+    One scan, one parse and one write: the checked rows are written once, partitioned by
+    quality; ``quality=quarantine`` is the quarantine table (original columns and reason)
+    and ``quality=good`` is the typed events table.
+    """
+    root = out_dir or workspace(spark, "events", "checked")
+    checked = checked_envelopes(envelopes(spark, source_dir, ("source_file",)))
+    checked.write.mode("overwrite").partitionBy("quality").parquet(root)
+    _, bad = split_quarantine(spark.read.parquet(root))
+    return bad
 
 
 EVENTS_QUARANTINE_SQL = f"""
@@ -283,20 +307,33 @@ SELECT * FROM (
 """
 
 
+FINALIZE = "finalize"
+
+
+def finalized_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed events whose ``event_name`` is exactly 'finalize'.
+
+    A light path lookup on the decoded text keeps only candidate purchases before the full
+    parse; the typed check after it decides.
+    """
+    decoded = _decoded(spark, source_dir)
+    candidates = decoded.where(F.get_json_object("decoded_value", "$.event_name") == F.lit(FINALIZE))
+    return parse_payload(candidates).where(F.col("value.event_name") == F.lit(FINALIZE))
+
+
 def finalized_purchases(events: DataFrame, **fields: Column) -> DataFrame:
-    """Purchase events (``event_name`` exactly 'finalize'), redelivered envelopes once.
+    """Purchase events with redelivered envelopes once.
 
     Only the delivery key and ``fields`` cross the de-duplication shuffle, never the
     whole payload.
     """
-    purchases = events.where(F.col("value.event_name") == F.lit("finalize"))
-    return purchases.select(*DELIVERY_KEY, *[c.alias(n) for n, c in fields.items()]).dropDuplicates(DELIVERY_KEY)
+    return events.select(*DELIVERY_KEY, *[c.alias(n) for n, c in fields.items()]).dropDuplicates(DELIVERY_KEY)
 
 
 def daily_event_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchases and revenue per UTC event day and traffic source."""
     purchases = finalized_purchases(
-        events_struct(spark, source_dir),
+        finalized_events(spark, source_dir),
         event_date=micros_to_date("value.event_timestamp"),
         traffic_source=F.col("value.traffic_source"),
         revenue=F.col("value.ecommerce.purchase_revenue_in_usd"),
@@ -323,7 +360,7 @@ def item_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     Lines are first summed per (item, event), so the per-item step needs no distinct
     aggregate: each partial row is one order.
     """
-    purchases = finalized_purchases(events_struct(spark, source_dir), items=F.col("value.items"))
+    purchases = finalized_purchases(finalized_events(spark, source_dir), items=F.col("value.items"))
     lines = purchases.select(*DELIVERY_KEY, F.explode("items").alias("item"))
     per_order = lines.groupBy(F.col("item.item_id").alias("item_id"), *DELIVERY_KEY).agg(
         F.sum("item.quantity").alias("units"), F.sum("item.item_revenue_in_usd").alias("revenue")
