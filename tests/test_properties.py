@@ -17,7 +17,7 @@ def test_rescue_loses_no_value(spark):
         for i in range(600)
     ]
     df = spark.createDataFrame(rows, "id string, a string, b string, c string, extra string")
-    out = rescue_cast(df, "id STRING, a INT, b BIGINT, c DOUBLE", "id", passthrough=["id"]).collect()
+    out = rescue_cast(df, "a INT, b BIGINT, c DOUBLE", "id", passthrough=["id"]).collect()
     assert len(out) == len(rows)
     by_id = {r.id: r for r in out}
     for rid, a, b, c, extra in rows:
