@@ -35,9 +35,11 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landing(spark, source_dir, "member_feed")
 
 
-def _batches(feed: DataFrame) -> list[int]:
-    # The list of batch numbers is a handful of counters, not data.
-    return sorted(r[0] for r in feed.select("batch").distinct().collect() if r[0] is not None)
+def _batches(feed: DataFrame) -> dict[int, int]:
+    """Row count per batch number: a handful of counters, not data. A batch's count bounds
+    its de-duplicated change set, which decides whether the merge broadcasts it."""
+    rows = feed.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()
+    return dict(sorted((r["batch"], r["n"]) for r in rows if r["batch"] is not None))
 
 
 def create_members(spark: SparkSession, source_dir: str, root: str) -> VersionedTable:
@@ -55,13 +57,13 @@ def apply_batches(
     feed = _feed(spark, source_dir)
     cols = MEMBER_COLUMNS + (["country"] if with_country else [])
     out = []
-    for b in _batches(feed):
+    for b, rows in _batches(feed).items():
         if b == 0:
             continue
         source = feed.where(F.col("batch") == b).select(*cols)
         metrics = merge_into(
             table, source, ["id"], MATCHED, _inserts(with_country), evolve_schema=with_country,
-            parameters={"batch": str(b)},
+            parameters={"batch": str(b)}, source_rows=rows,
         )
         out.append({"batch": b, **metrics})
     return out
@@ -129,5 +131,6 @@ def member_merge_strict(spark: SparkSession, source_dir: str, out_dir: str | Non
                 raise
         else:
             raise RuntimeError("merge assigning an unknown column was not refused")
-    assert table.latest_version() == before
+    if table.latest_version() != before:
+        raise RuntimeError("a refused merge added a version")
     return table.read().select(*MEMBER_COLUMNS)

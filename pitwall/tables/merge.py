@@ -92,9 +92,12 @@ def merge_into(
     evolve_schema: bool = False,
     parameters: Mapping[str, str] | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    source_rows: int | None = None,
 ) -> dict:
     """Apply ``source`` to ``table`` and write the result as a new version.
 
+    ``source_rows`` is an upper bound on the source's row count when the caller already
+    knows one; otherwise the source is counted before deciding to broadcast it.
     Returns the counters: ``num_affected_rows`` (= updated + deleted + inserted),
     ``num_updated_rows``, ``num_deleted_rows``, ``num_inserted_rows`` and ``version``.
     """
@@ -120,7 +123,7 @@ def merge_into(
     out_schema = T.StructType([*schema.fields, *new_fields])
 
     src = source.dropDuplicates()
-    src_rows = src.count()
+    src_rows = source_rows if source_rows is not None else src.count()
     src_side = F.broadcast(src) if src_rows <= broadcast_max_rows else src
     target = table.read()
     has_data = bool(entry.data_dirs)

@@ -1,7 +1,7 @@
 import pytest
 from collections import Counter
 
-from oracle import assert_same, duck, json_norm, norm
+from expected import assert_same, duck, json_norm, norm
 from pyspark.sql import functions as F
 
 from pitwall.functions.codecs import strict_base64_text

@@ -1,5 +1,5 @@
 import pytest
-from oracle import assert_same, duck
+from expected import assert_same, duck
 from pyspark.sql import functions as F
 
 from pitwall.operators.rescue import rescue_cast

@@ -1,5 +1,5 @@
 import pytest
-from oracle import assert_same, duck
+from expected import assert_same, duck
 
 from pitwall.plans import circuits, laps, racing
 

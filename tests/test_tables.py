@@ -1,7 +1,7 @@
 import json
 
 import pytest
-from oracle import assert_same, duck
+from expected import assert_same, duck
 
 from pitwall.plans import loads, members
 from pitwall.tables.merge import MergeConflictError, WhenMatched, WhenNotMatched, merge_into
