@@ -222,10 +222,12 @@ def merge_into(
         result = kept.observe(observed, F.lit(0).cast("bigint").alias("n"))
     else:
         result = kept.unionByName(inserts.observe(observed, F.count(F.lit(1)).alias("n")))
-    data_dir = table.write_data(result)
+    # Rewritten rows are few compared with the table; a rebalance sizes their files so
+    # that each merge adds a handful of files rather than one per input task.
+    data_dir = table.write_data(result.hint("rebalance"))
     inserted = int(observed.get.get("n", 0) or 0)
     rows_after = entry.rows_after - deleted + inserted
-    kept_paths = table.paths_without(list(entry.data_dirs), touched)
+    kept_paths = table.paths_without(list(entry.data_dirs), touched, schema)
     version = table.commit_data(
         "MERGE", out_schema, [*kept_paths, data_dir], rows_after, inserted=inserted, updated=updated,
         deleted=deleted, parameters=parameters,

@@ -225,7 +225,9 @@ class VersionedTable:
         )
         return {"version": version, "num_affected_rows": inserted, "num_inserted_rows": inserted}
 
-    def paths_without(self, paths: Sequence[str], files: Sequence[str]) -> list[str]:
+    def paths_without(
+        self, paths: Sequence[str], files: Sequence[str], schema: T.StructType | None = None
+    ) -> list[str]:
         """``paths`` (folders or files) with the given data files left out.
 
         A folder holding none of ``files`` is kept whole; a folder holding some is replaced
@@ -240,7 +242,9 @@ class VersionedTable:
             if n in drop:
                 continue
             if any(d.startswith(n + "/") for d in drop):
-                out += [f for f in self.spark.read.parquet(p).inputFiles() if _norm(f) not in drop]
+                # With the schema given, listing the folder reads no file footers.
+                listed = self.spark.read.schema(schema or self.schema()).parquet(p).inputFiles()
+                out += [f for f in listed if _norm(f) not in drop]
             else:
                 out.append(p)
         return out
