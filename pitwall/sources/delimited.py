@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from pitwall.sources.files import file_inventory
 FILE_PATH = "_file_path"
 FILE_MODIFIED = "_file_modified"
 
+# The header reader runs in Python workers, which may not have this package installed:
+# its functions are shipped with the task instead of imported there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _open(uri: str):
     from pyarrow import fs
