@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.functions.codecs import is_strict_base64, strict_base64_text
-from pitwall.functions.jsonx import is_json_object
 from pitwall.functions.temporal import micros_to_date
 from pitwall.session import workspace
 from pitwall.operators.rescue import RESCUED_COLUMN
@@ -26,6 +25,7 @@ ENVELOPE_COLUMNS = ["key", "offset", "partition", "timestamp", "topic", "value"]
 DECODED_ENVELOPE = ["decoded_key", "offset", "partition", "timestamp", "topic"]
 # Redelivered envelopes repeat the same queue position.
 DELIVERY_KEY = ["topic", "partition", "offset"]
+CORRUPT = "_corrupt_record"
 
 
 def envelopes(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -69,9 +69,20 @@ FLATTENED_FIELDS = ["device", "traffic_source", "geo", "items"]
 
 
 def flatten_payload(decoded: DataFrame) -> DataFrame:
-    """Envelope plus top-level payload fields as text, parsed in one pass by ``json_tuple``."""
-    payload = F.when(is_json_object("decoded_value"), F.col("decoded_value"))
-    return decoded.select(*DECODED_ENVELOPE, F.json_tuple(payload, *FLATTENED_FIELDS).alias(*FLATTENED_FIELDS))
+    """Envelope plus top-level payload fields as text (objects and arrays as JSON text).
+
+    One parse gives both the fields and the validity: text fields of ``from_json`` keep
+    nested values as JSON text, and the corrupt-record field marks a payload that is not
+    a JSON object. The parse is its own projection, read twice by the next one.
+    """
+    ddl = ", ".join(f"{f} STRING" for f in FLATTENED_FIELDS) + f", {CORRUPT} STRING"
+    parsed = decoded.select(
+        *DECODED_ENVELOPE,
+        F.col("decoded_value").rlike(r"^\s*\{").alias("__object"),
+        F.from_json("decoded_value", ddl, {"columnNameOfCorruptRecord": CORRUPT}).alias("__fields"),
+    )
+    ok = F.col("__object") & F.col(f"__fields.{CORRUPT}").isNull()
+    return parsed.select(*DECODED_ENVELOPE, *[F.when(ok, F.col(f"__fields.{f}")).alias(f) for f in FLATTENED_FIELDS])
 
 
 def events_flattened(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,9 +100,6 @@ FROM ({DECODED_SQL})
 """
 
 
-CORRUPT = "_corrupt_record"
-
-
 def parsed_payload(decoded_value: Column) -> Column:
     """The payload parsed once into the typed struct plus ``_corrupt_record``, which holds
     the text when it is not a well-formed JSON object (truncated, an array, a scalar)."""
