@@ -19,6 +19,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizing for an input of ``input_bytes``.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each so that a task's
+    data fits in executor memory without spilling; adaptive execution then merges small
+    shuffle partitions and splits skewed ones at runtime, so over-provisioning the
+    shuffle count is cheap while under-provisioning it is not.
+    """
+    shuffle = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "pitwall", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)

@@ -150,3 +150,11 @@ def test_catalog_tables(spark, scratch_dir):
     assert spark.table("people_copy").count() == 1
     sinks.drop_table(spark, "people_copy")
     sinks.drop_table(spark, "people")
+
+
+def test_sized_conf_scales_with_input():
+    from pitwall.session import sized_conf
+
+    small, big = sized_conf(1 << 30), sized_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
