@@ -267,3 +267,42 @@ RESULTS_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 FROM results"""
     for c in PROFILED_RESULT_COLUMNS
 )
+
+
+def race_winners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per winning result (position exactly '1'), repeated result rows once.
+
+    Race, driver and constructor details are attached where known (left joins), so a win
+    by a driver missing from the drivers table still counts. The position filter reaches
+    the scan, so only winning rows are de-duplicated and joined.
+    """
+    results = read_landing(spark, source_dir, "results", schemas.RESULTS).select(
+        "resultId", "raceId", "driverId", "constructorId", "points", "position"
+    )
+    wins = results.where(F.col("position") == F.lit("1")).dropDuplicates(["resultId"])
+    races = read_landing(spark, source_dir, "races", schemas.RACES).select(
+        "raceId", F.col("year").alias("race_year"), F.col("name").alias("race_name")
+    )
+    drivers = read_landing(spark, source_dir, "drivers", schemas.DRIVERS).select(
+        "driverId", F.concat(F.col("name.forename"), F.lit(" "), F.col("name.surname")).alias("driver_name")
+    )
+    constructors = read_landing(spark, source_dir, "constructors", schemas.CONSTRUCTORS).select(
+        "constructorId", F.col("name").alias("constructor_name")
+    )
+    joined = (
+        wins.join(races, "raceId", "left").join(drivers, "driverId", "left").join(constructors, "constructorId", "left")
+    )
+    return joined.select(
+        F.col("raceId").alias("race_id"), "race_year", "race_name", F.col("driverId").alias("driver_id"),
+        "driver_name", "constructor_name", "points",
+    )
+
+
+RACE_WINNERS_SQL = """
+WITH w AS (SELECT DISTINCT ON (resultId) * FROM results WHERE position = '1')
+SELECT w.raceId AS race_id, r.year AS race_year, r.name AS race_name, w.driverId AS driver_id,
+       d.name.forename || ' ' || d.name.surname AS driver_name, k.name AS constructor_name, w.points
+FROM w LEFT JOIN races r ON w.raceId = r.raceId
+LEFT JOIN drivers d ON w.driverId = d.driverId
+LEFT JOIN constructors k ON w.constructorId = k.constructorId
+"""

@@ -16,6 +16,7 @@ CASES = [
     (racing.season_result_stats, racing.SEASON_RESULT_STATS_SQL),
     (racing.constructor_lineups, racing.CONSTRUCTOR_LINEUPS_SQL),
     (racing.results_column_profile, racing.RESULTS_COLUMN_PROFILE_SQL),
+    (racing.race_winners, racing.RACE_WINNERS_SQL),
     (circuits.races_with_circuits, circuits.RACES_WITH_CIRCUITS_SQL),
     (circuits.circuits_left_races, circuits.CIRCUITS_LEFT_RACES_SQL),
     (circuits.races_right_circuits, circuits.RACES_RIGHT_CIRCUITS_SQL),
