@@ -253,28 +253,41 @@ def event_payload_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 QUARANTINE_COLUMNS = [*ENVELOPE_COLUMNS, "source_file"]
 
 
-def quarantine_reason(parsed: Column) -> Column:
+def quarantine_reason(key_ok: Column, value_ok: Column, parsed: Column) -> Column:
     """The first failed check of an envelope, or NULL when it passes them all."""
     return (
-        F.when(F.col("key").isNull() | ~is_strict_base64("key"), "bad_key")
+        F.when(F.col("key").isNull() | ~key_ok, "bad_key")
         .when(F.col("value").isNull(), "null_value")
-        .when(~is_strict_base64("value"), "bad_base64")
+        .when(~value_ok, "bad_base64")
         .when(parsed[CORRUPT].isNotNull(), "bad_json")
     )
 
 
 def checked_envelopes(raw: DataFrame) -> DataFrame:
     """Every envelope with ``reason`` (NULL when it passes) and, for good ones, the
-    decoded key and typed payload. The payload is decoded and parsed once: the parse is
-    its own projection and the next one reads it twice."""
-    parsed = raw.select(*QUARANTINE_COLUMNS, parsed_payload(strict_base64_text("value")).alias("__parsed"))
-    reason = quarantine_reason(F.col("__parsed"))
-    good = reason.isNull()
-    return parsed.select(
+    decoded key and typed payload.
+
+    Each check runs once: the base64 checks are one projection, the decode and parse the
+    next, and the reason and outputs a third that reads those results. Spark does not
+    inline an expensive expression that a later projection reads twice.
+    """
+    flags = raw.select(
+        *QUARANTINE_COLUMNS,
+        is_strict_base64("key").alias("__key_ok"),
+        is_strict_base64("value").alias("__value_ok"),
+    )
+    parsed = flags.select(
+        *QUARANTINE_COLUMNS, "__key_ok", "__value_ok",
+        parsed_payload(F.when(F.col("__value_ok"), F.unbase64("value").cast("string"))).alias("__parsed"),
+    )
+    reason = quarantine_reason(F.col("__key_ok"), F.col("__value_ok"), F.col("__parsed"))
+    checked = parsed.select("*", reason.alias("reason"))
+    good = F.col("reason").isNull()
+    return checked.select(
         F.when(good, "good").otherwise("quarantine").alias("quality"),
         *[F.when(~good, F.col(c)).alias(c) if c in ("key", "value", "source_file") else F.col(c) for c in QUARANTINE_COLUMNS],
-        reason.alias("reason"),
-        F.when(good, strict_base64_text("key")).alias("decoded_key"),
+        "reason",
+        F.when(good, F.unbase64("key").cast("string")).alias("decoded_key"),
         F.when(good, typed_value(F.col("__parsed"))).alias("typed_value"),
     )
 
