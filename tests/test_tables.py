@@ -1,11 +1,9 @@
-import json
-
 import pytest
 from expected import assert_same, duck
 
 from pitwall.plans import loads, members
-from pitwall.tables.merge import MergeConflictError, WhenMatched, WhenNotMatched, merge_into
 from pitwall.tables.incremental import copy_into
+from pitwall.tables.merge import MergeConflictError, merge_into
 from pitwall.tables.versioned import SchemaMismatchError, TableError, VersionedTable
 
 MEMBER_DDL = "id BIGINT, first_name STRING, email STRING, sign_up_date DATE, status STRING"
