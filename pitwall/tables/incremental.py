@@ -3,8 +3,9 @@
 A source file is identified by its path. Each run loads the rows of every file that no
 earlier run loaded, and records those paths in the same version as the rows, so one
 audit row publishes both: a failed run records nothing, and a rerun over unchanged input
-inserts nothing. The loaded-paths set grows with the number of files, not rows; it is
-broadcast into the anti join only while its counted size stays under a bound.
+inserts nothing. The new files' paths are gathered while their rows are written, so the
+new rows are read once. The loaded-paths set grows with the number of files, not rows;
+it is broadcast into the anti join only while its counted size stays under a bound.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def copy_into(
     evolve_schema(table.schema(), data.schema, merge_schema)
     if new_rows.limit(1).count() == 0:
         return {"num_affected_rows": 0, "num_inserted_rows": 0, "num_skipped_corrupt_files": skip_corrupt_files}
-    files = new_rows.select(F.col(file_column).alias("path"))
-    result = table.append(data, operation="COPY INTO", merge_schema=merge_schema, files=files)
+    marked = new_rows.select(*columns, F.col(file_column).alias("__source_file"))
+    result = table.append(marked, operation="COPY INTO", merge_schema=merge_schema, file_column="__source_file")
     return {
         "num_affected_rows": result["num_inserted_rows"],
         "num_inserted_rows": result["num_inserted_rows"],

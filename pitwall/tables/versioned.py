@@ -192,33 +192,37 @@ class VersionedTable:
         df: DataFrame,
         operation: str = "WRITE",
         merge_schema: bool = False,
-        files: DataFrame | None = None,
+        file_column: str | None = None,
         parameters: Mapping[str, str] | None = None,
     ) -> dict:
-        """Append ``df`` as a new version; ``files`` (column ``path``) records loaded files.
+        """Append ``df`` as a new version.
 
-        Columns the table lacks are refused unless ``merge_schema``; a table without
-        columns takes the schema of ``df``.
+        With ``file_column``, that column names each row's source file: it is not stored
+        with the rows, and the distinct paths are recorded as loaded files in the same
+        version. The paths are gathered while the rows are written (an observed metric),
+        so the new rows are read once. Columns the table lacks are refused unless
+        ``merge_schema``; a table without columns takes the schema of ``df``.
         """
         e = self._entry()
-        schema = evolve_schema(T.StructType.fromJson(json.loads(e.schema_json)), df.schema, merge_schema)
-        aligned = align(df, schema)
+        rows = df.drop(file_column) if file_column else df
+        schema = evolve_schema(T.StructType.fromJson(json.loads(e.schema_json)), rows.schema, merge_schema)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if file_column:
+            metrics.append(F.collect_set(F.col(file_column).cast("string")).alias("files"))
         obs = Observation(f"append_{uuid.uuid4().hex}")
+        observed = df.observe(obs, *metrics)
         data_dir = self.new_dir("data")
-        aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(data_dir)
+        align(observed.drop(file_column) if file_column else observed, schema).write.mode("error").parquet(data_dir)
         inserted = int(obs.get["rows"])
         file_dirs = list(e.file_dirs)
         num_files = e.num_files
-        if files is not None:
+        if file_column:
+            # File names only: one small row per loaded file.
+            paths = sorted(obs.get["files"] or [])
             file_dir = self.new_dir("files")
-            counted = Observation(f"files_{uuid.uuid4().hex}")
-            (
-                files.select(F.col("path").cast("string")).distinct()
-                .observe(counted, F.count(F.lit(1)).alias("n"))
-                .write.mode("error").parquet(file_dir)
-            )
+            self.spark.createDataFrame([(p,) for p in paths], "path STRING").write.mode("error").parquet(file_dir)
             file_dirs.append(file_dir)
-            num_files += int(counted.get["n"])
+            num_files += len(paths)
         version = self._commit(
             operation, schema, [*e.data_dirs, data_dir], file_dirs, e.rows_after + inserted,
             inserted=inserted, parameters=parameters, num_files=num_files,
