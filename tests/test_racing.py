@@ -56,10 +56,11 @@ def test_standings_rank_ties_skip(spark, sf_dir):
             assert r.rank == ahead + 1
 
 
-def test_circuit_ref_map(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_circuit_ref_map(spark, data_root, folder):
     import duckdb
 
-    src = f"{data_root}/sf0.01"
+    src = f"{data_root}/{folder}"
     got = circuits.circuit_ref_map(spark, src).collect()
     assert len(got) == 1
     want = dict(
