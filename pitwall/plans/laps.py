@@ -59,21 +59,28 @@ GROUP BY l.raceId, l.driverId
 def lap_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Laps, mean and best lap time per race and driver, counting repeated lines once.
 
-    Repeated lines are removed by a de-duplication on whole rows (partial aggregation
-    first, then a shuffle hashed on every column, so even one driver with a huge share of
-    the laps is spread over many tasks); the per-driver step then shuffles only partial
-    aggregates.
+    Two shuffles. Rows are first clustered by (race, driver, lap): a key fine enough that
+    even one driver with a huge share of the laps spreads over many tasks. Within that
+    clustering repeated lines are dropped and each lap is reduced to a count, sum and
+    minimum of its times. Only those per-lap partials cross the second shuffle, to
+    (race, driver).
     """
     laps = read_landing(spark, source_dir, "lap_times", schemas.LAP_TIMES)
-    return (
-        laps.dropDuplicates()
-        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+    per_lap = (
+        laps.repartition("raceId", "driverId", "lap")
+        .dropDuplicates()
+        .groupBy("raceId", "driverId", "lap")
         .agg(
-            F.count_distinct("lap").alias("laps"),
-            F.avg("milliseconds").alias("mean_ms"),
-            F.min("milliseconds").alias("best_ms"),
+            F.count("milliseconds").alias("timed"),
+            F.sum("milliseconds").alias("total"),
+            F.min("milliseconds").alias("best"),
         )
     )
+    return per_lap.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
+        F.count("lap").alias("laps"),
+        F.try_divide(F.sum("total"), F.sum("timed")).alias("mean_ms"),
+        F.min("best").alias("best_ms"),
+    )
 
 
 LAP_TIME_STATS_SQL = """

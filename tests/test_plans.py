@@ -32,3 +32,21 @@ def test_event_rollup_shuffles_only_narrow_columns(spark, sf_dir):
     plan = _plan(events.daily_event_revenue(spark, sf_dir))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "ReadSchema: struct<offset:bigint,partition:bigint,topic:string,value:string>" in plan
+
+
+def test_winner_filter_reaches_the_scan(spark, sf_dir):
+    plan = _plan(racing.race_winners(spark, sf_dir))
+    scan = [line for line in plan.splitlines() if "results.parquet" in line][0]
+    assert "PushedFilters: [IsNotNull(position), EqualTo(position,1)]" in scan
+
+
+def test_lap_stats_shuffle_twice_on_fine_keys(spark, sf_dir):
+    plan = _plan(laps.lap_time_stats(spark, sf_dir))
+    lines = [line.strip() for line in plan.splitlines()]
+    exchanges = [line for line in lines if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert "lap" in exchanges[-1]
+    # In the printed tree a node's child is on the next line: the per-driver shuffle
+    # carries per-lap partial aggregates, not raw rows.
+    first = lines.index(exchanges[0])
+    assert "HashAggregate" in lines[first + 1]
