@@ -58,7 +58,7 @@ def repeated_units(documents: DataFrame) -> DataFrame:
     def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
-            for row, texts in slices(batch.column(1), 16 << 20):
+            for row, texts in slices(batch.column(1), 4 << 20):
                 units = Units(texts)
                 counts = np.diff(units.firsts)
                 long = units.sizes >= MIN_UNIT_WORDS

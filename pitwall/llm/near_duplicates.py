@@ -21,7 +21,7 @@ COMMON_TOKENS = 1 << 20  # most shingles whose document counts are known to the
 COMMON_FROM = 5
 MAX_MATCHES = 8
 FILTER_BITS = 1 << 23
-SLICE = 16 << 20
+SLICE = 8 << 20
 
 
 class ShingleSets:
@@ -30,8 +30,8 @@ class ShingleSets:
     def __init__(self, texts: pa.Array):
         grams, begins = hash_shingles(*hash_words(texts, lower=True), WIDTH)
         row = np.repeat(np.arange(len(texts)), np.diff(begins))
-        order = np.lexsort((grams, row))
-        grams = grams[order]
+        for begin, end in zip(begins.tolist(), begins[1:].tolist(), strict=False):
+            grams[begin:end].sort()
         new = np.ones(len(grams), bool)
         new[1:] = (grams[1:] != grams[:-1]) | (row[1:] != row[:-1])
         self.tokens, self.rows = grams[new], row[new]
@@ -107,10 +107,14 @@ def prefixes(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> Dat
                 if len(known):
                     at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
                     cost = np.where(known[at] == tokens, counts[at], 0)
-                order = np.lexsort((tokens, cost, rows))
-                tokens, rows, cost = tokens[order], rows[order], cost[order]
+                # places in the order of cost, then token; tokens of one row ascend already
                 begins = np.searchsorted(rows, np.arange(len(texts) + 1))
-                place = np.arange(len(rows)) - begins[rows]
+                rare = np.concatenate([[0], np.cumsum(cost == 0)])
+                place = rare[:-1] - rare[begins[rows]]
+                others = np.flatnonzero(cost)
+                others = others[np.lexsort((tokens[others], cost[others], rows[others]))]
+                counts_before = np.searchsorted(rows[others], rows[others])
+                place[others] = (rare[begins[1:]] - rare[begins[:-1]])[rows[others]] + np.arange(len(others)) - counts_before
                 least = sets.sizes - required(sets.sizes) + 1
                 expected = np.bincount(rows, np.where(place < least[rows], cost, 0), len(texts))
                 matches = np.clip(1 + np.log2(1 + expected / 64).astype(np.int64), 1, np.minimum(MAX_MATCHES, np.maximum(1, required(sets.sizes))))

@@ -1,7 +1,7 @@
 """Whole-column text work on Arrow arrays: splitting, hashing and tokenizing without a Python step per word.
 
 Every function takes an Arrow string column (nulls count as empty texts) and works on its
-byte buffer with numpy. Columns are cut into slices of a few megabytes first, so memory
+byte buffer with numpy. Columns are cut into slices of a megabyte first, so memory
 does not depend on how many rows a batch holds.
 """
 
@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SPACES = np.zeros(256, np.uint8)
 SPACES[[9, 10, 11, 12, 13, 32]] = 1
 
@@ -61,20 +61,26 @@ LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(size, _BASE, np.uint64)
-    down = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+_LOW = 1 << 12
+
+
+def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tables whose products ``high[k >> 12] * low[k & 4095]`` are ``base ** k`` for k under ``count``."""
+    low = np.full(_LOW, base, np.uint64)
+    high = np.full(count // _LOW + 1, pow(base, _LOW, 1 << 64), np.uint64)
+    low[0] = high[0] = 1
+    return np.multiply.accumulate(low), np.multiply.accumulate(high)
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans [start, end) of 64-bit ``values``, equal for equal spans wherever they lie."""
-    up, down = _powers(1 << max(1, len(values)).bit_length())
+    low, high = _powers(_BASE, len(values))
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    np.multiply(values, np.outer(high, low).ravel()[: len(values)], out=sums[1:])
+    np.cumsum(sums, out=sums)
+    low, high = _powers(pow(_BASE, -1, 1 << 64), len(values))
+    back = high[starts >> 12] * low[starts & (_LOW - 1)]
+    return mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
 def find_runs(data: np.ndarray, begins: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,9 +102,13 @@ def hash_runs(texts: pa.Array, kinds: np.ndarray, lower: bool = False) -> tuple[
     ``kinds`` gives each byte value a kind. With ``lower`` the letters A-Z count as a-z. Returns
     the hashes in text order, and where each text's hashes begin (one more entry for the end).
     """
-    data, begins = buffers(texts)
-    starts, ends = find_runs(data, begins, kinds)
-    return hash_spans((LOWER_VALUES if lower else BYTE_VALUES)[data], starts, ends), np.searchsorted(starts, begins)
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, part in slices(texts):
+        data, begins = buffers(part)
+        starts, ends = find_runs(data, begins, kinds)
+        hashes.append(hash_spans((LOWER_VALUES if lower else BYTE_VALUES)[data], starts, ends))
+        counts.append(np.diff(np.searchsorted(starts, begins)))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
 WORDS = (1 - SPACES).astype(np.uint8)
