@@ -22,6 +22,7 @@ COMMON_FROM = 5
 MAX_MATCHES = 8
 FILTER_BITS = 1 << 23
 SLICE = 8 << 20
+BLOCK = 1024  # sets compared with as many others in one step
 
 
 class ShingleSets:
@@ -176,40 +177,95 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def with_centres(shared: DataFrame) -> DataFrame:
+    """Add ``hub``, the most central set that holds the token, to ``shared`` (token, node, n, rest).
+
+    A set is central if its shingles are found in many others, as those of a text are that the
+    rest of its group was made from.
+    """
+    holders = shared.groupBy("token").agg(F.count("*").alias("holders"))
+    weights = shared.join(holders, "token").groupBy("node").agg((F.sum("holders") / F.first("n")).alias("weight"))
+    hub = F.max(F.struct("weight", "node", "n", "rest")).alias("hub")
+    return shared.join(shared.join(weights, "node").groupBy("token").agg(hub), "token")
+
+
+def central_pairs(centred: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets with their hubs that may be similar: few, however large a group."""
+    pairs = centred.where(F.col("node") != F.col("hub.node")).where(similar_size(F.col("n"), F.col("hub.n")))
+    counted = pairs.groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(
+        F.count("*").alias("matches"), F.first("n").alias("n"), F.first("rest").alias("rest"), F.first("hub").alias("hub")
+    )
+    likely = enough(2 * F.col("matches"), F.col("n"), F.col("rest"), F.col("hub.n"), F.col("hub.rest"))
+    return counted.where(likely).select("a", "b")
+
+
+def open_pairs(centred: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets in different ``groups`` (node, component) that may be similar: all of them.
+
+    Shingles with one hub are counted together, as a product of 0/1 matrices, so a task gives
+    out only the pairs that can still have enough in common. Hubs with more than ``BLOCK`` sets
+    are dealt into blocks, and each pair of blocks is a task's work of its own.
+    """
+    placed = centred.select("token", "node", "n", "rest", F.col("hub.node").alias("hub")).join(groups, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = placed.join(split.select("token"), "token", "left_semi")
+    counts = placed.groupBy("hub", "node").agg(F.count("*").alias("here"))
+    totals = counts.groupBy("node").agg(F.sum("here").alias("total"))
+    blocks = counts.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    elsewhere = counts.join(totals, "node").select("hub", "node", (F.col("total") - F.col("here")).alias("elsewhere"))
+    dealt = placed.join(elsewhere, ["hub", "node"]).join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+    def count(group: pa.Table) -> pa.Table:
+        columns = {name: group[name].to_numpy() for name in group.column_names}
+        nodes, first, node = np.unique(columns["node"], return_index=True, return_inverse=True)
+        _, token = np.unique(columns["token"], return_inverse=True)
+        n, rest, elsewhere, component, block = (columns[c][first].astype(np.int64) for c in ("n", "rest", "elsewhere", "component", "block"))
+        matches = np.zeros((len(nodes), len(nodes)), np.float32)
+        for begin in range(0, int(token.max()) + 1, 4096):
+            own = (token >= begin) & (token < begin + 4096)
+            held = np.zeros((len(nodes), min(4096, int(token.max()) + 1 - begin)), np.float32)
+            held[node[own], token[own] - begin] = 1
+            matches += held @ held.T
+        a, b = np.nonzero(np.triu(matches, 1))
+        shared = matches[a, b].astype(np.int64)
+        a, b, shared = (x[component[a] != component[b]] for x in (a, b, shared))
+        if columns["low"][0] != columns["high"][0]:  # pairs within a block are counted in its own task
+            a, b, shared = (x[block[a] != block[b]] for x in (a, b, shared))
+        most = shared + np.minimum(elsewhere[a], elsewhere[b]) + np.maximum(rest[a], rest[b])
+        held = (most * (100 + PERCENT) >= PERCENT * (n[a] + n[b])) & (100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b]))
+        a, b, shared = a[held], b[held], shared[held]
+        return pa.table({"a": nodes[a], "b": nodes[b], "matches": shared, "missing": -(-PERCENT * (n[a] + n[b]) // (100 + PERCENT)) - np.maximum(rest[a], rest[b])})
+
+    columns = ["hub", "low", "high", "block", "token", "node", "n", "rest", "elsewhere", "component"]
+    parts = dealt.select(*columns).groupBy("hub", "low", "high").applyInArrow(count, "a bigint, b bigint, matches bigint, missing bigint")
+    return parts.groupBy("a", "b").agg(F.sum("matches").alias("matches"), F.first("missing").alias("missing")).where("matches >= missing").select("a", "b")
+
+
 def link_documents(documents: DataFrame) -> DataFrame:
     """Link ``documents`` (doc_id, text) that share three quarters of their five-word shingles.
 
     Returns per row ``doc_id, n_shingles, component_id``. Documents with equal sets stand as
-    one. First, sets that follow each other by size among those with a shingle in common are
-    compared, which joins large groups of copies with few comparisons. Then every pair of sets
+    one. First, each set is compared with the most central one near it, which joins large groups
+    of copies with few comparisons. Then every pair of sets
     that is not yet in one group, and has enough prefix shingles in common, is compared too. So
     groups are exact. Texts without words link with nothing; shorter texts than a shingle are one.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     profiles = stage(profile(texts), "shingle-profiles")
-    by_size = Window.partitionBy("token").orderBy("n", "node")
-    following = {f"next_{c}": F.lead(c).over(by_size) for c in ("node", "n", "rest")}
-    postings = prefixes(texts, common_tokens(profiles)).withColumns(following | {"last_node": F.lag("node").over(by_size)})
-    shared = stage(postings.where("next_node <> node or last_node <> node"), "shared-shingles").drop("last_node")
-
-    chain = shared.where(F.col("next_node") != F.col("node")).where(similar_size(F.col("n"), F.col("next_n")))
-    chain = chain.groupBy(F.col("node").alias("a"), F.col("next_node").alias("b")).agg(
-        F.count("*").alias("matches"), *[F.first(c).alias(c) for c in ("n", "rest", "next_n", "next_rest")]
-    )
-    likely = stage(chain.where(enough(2 * F.col("matches"), F.col("n"), F.col("rest"), F.col("next_n"), F.col("next_rest"))).select("a", "b"), "likely-pairs")
+    holders, by_node = Window.partitionBy("token"), Window.partitionBy("token").orderBy("node")
+    several = F.min("node").over(holders) < F.max("node").over(holders)
+    postings = prefixes(texts, common_tokens(profiles)).withColumns({"several": several, "before": F.lag("node").over(by_node)})
+    postings = postings.where("several and (before is null or before <> node)")
+    shared = stage(postings.drop("before", "several"), "shared-shingles")
+    centred = stage(with_centres(shared), "centred-shingles")
+
+    likely = stage(central_pairs(centred), "likely-pairs")
     links = stage(verify(likely, shingle_sets(texts, profiles, likely)), "links")
 
-    groups = connected_components(links)
-    placed = shared.select("token", "node", "n", "rest").distinct().join(groups, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_sets = placed.join(split.select("token"), "token", "left_semi")
-    other = open_sets.select("token", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "rest", "component")])
-    apart = open_sets.join(other, "token").where(F.col("component") < F.col("other_component")).where(similar_size(F.col("n"), F.col("other_n")))
-    apart = apart.groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
-        F.count("*").alias("matches"), *[F.first(c).alias(c) for c in ("n", "rest", "other_n", "other_rest")]
-    )
-    missing = stage(apart.where(enough(F.col("matches"), F.col("n"), F.col("rest"), F.col("other_n"), F.col("other_rest"))).select("a", "b"), "open-pairs")
+    missing = stage(open_pairs(centred, connected_components(links)), "open-pairs")
     links = links.union(stage(verify(missing, shingle_sets(texts, profiles, missing)), "links"))
 
     groups = connected_components(links).withColumnRenamed("component", "root")
