@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.text_arrays import LOWER_VALUES, WORDS, buffers, find_runs, hash_spans, slices
+from pitwall.llm.text_arrays import LOWER_VALUES, WORDS, buffers, find_runs, hash_spans, mix, slices
 from pitwall.sources.landing import read_landing
 
-MIN_UNIT_WORDS = 4  # shorter units are too common to say anything
+MIN_UNIT_WORDS = 4  # shorter units are only compared together with a neighbour
 MIN_PASSAGE_WORDS = 30
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
@@ -23,7 +23,8 @@ class Units:
     A unit begins with a text's or line's first word, after a full stop, question or exclamation
     mark, and at a capital letter (ASCII or Latin-1). One word in 32, picked by its hash, begins
     one too, which cuts text without punctuation. These places show in the words around them
-    alone, so a passage has the same units wherever it stands.
+    alone, so a passage has the same units wherever it stands. The digest of a short unit also
+    covers the unit before it, or after it at the beginning of a text.
     """
 
     def __init__(self, texts: pa.Array):
@@ -44,8 +45,15 @@ class Units:
         after = np.append(at[1:], len(starts)) if len(at) else at
         self.sizes = after - at
         self.starts, self.ends = starts[at], ends[after - 1] if len(at) else at
-        self.digests = hash_spans(words, at, after).view(np.int64)
         self.firsts = np.searchsorted(self.starts, self.begins)  # each text's first unit
+        own = hash_spans(words, at, after)
+        neighbour = np.arange(len(at)) - 1
+        leading = self.firsts[:-1][np.diff(self.firsts) > 1]
+        neighbour[leading] = leading + 1
+        alone = self.firsts[:-1][np.diff(self.firsts) == 1]
+        neighbour[alone] = alone
+        joined = mix(own * np.uint64(3) + own[neighbour]) if len(at) else own
+        self.digests = np.where(self.sizes < MIN_UNIT_WORDS, joined, own).view(np.int64)
 
 
 def repeated_units(documents: DataFrame) -> DataFrame:
@@ -61,10 +69,9 @@ def repeated_units(documents: DataFrame) -> DataFrame:
             for row, texts in slices(batch.column(1), 4 << 20):
                 units = Units(texts)
                 counts = np.diff(units.firsts)
-                long = units.sizes >= MIN_UNIT_WORDS
-                doc = np.repeat(ids[row : row + len(texts)], counts)[long]
-                number = (np.arange(len(units.sizes)) - np.repeat(units.firsts[:-1], counts))[long]
-                digest = units.digests[long]
+                doc = np.repeat(ids[row : row + len(texts)], counts)
+                number = np.arange(len(units.sizes)) - np.repeat(units.firsts[:-1], counts)
+                digest = units.digests
                 order = np.lexsort((number, doc, digest))
                 doc, number, digest = doc[order], number[order], digest[order]
                 new = np.ones(len(digest), bool)
@@ -84,8 +91,7 @@ def repeated_units(documents: DataFrame) -> DataFrame:
 def passages(units: Units, text: int, repeated: np.ndarray, digests: np.ndarray, min_words: int) -> list[tuple[int, int]]:
     """Byte spans of one text to remove, given the numbers and digests of its repeated units.
 
-    A passage is a run of repeated units, with the short ones between them, and those at the
-    text's ends, of ``min_words`` words or more.
+    A passage is a run of repeated units with ``min_words`` words or more.
     """
     span = slice(units.firsts[text], units.firsts[text + 1])
     sizes, starts = units.sizes[span], units.starts[span]
@@ -94,19 +100,13 @@ def passages(units: Units, text: int, repeated: np.ndarray, digests: np.ndarray,
     repeated = repeated[units.digests[span][repeated] == digests]
     if not len(repeated):
         return []
-    fresh = sizes >= MIN_UNIT_WORDS
-    fresh[repeated] = False
-    wall = np.concatenate([[-1], np.flatnonzero(fresh), [len(sizes)]])
-    repeated = np.sort(repeated)
     ends = np.append(starts, units.begins[text + 1])
+    repeated = np.unique(repeated)
     found = []
-    for low, high in zip(wall, wall[1:], strict=False):
-        own = repeated[np.searchsorted(repeated, low) : np.searchsorted(repeated, high)]
-        if len(own):
-            first = 0 if low < 0 else own[0]
-            last = len(sizes) if high == len(sizes) else own[-1] + 1
-            if sizes[first:last].sum() >= min_words:
-                found.append((int(ends[first]), int(ends[last])))
+    for run in np.split(repeated, np.flatnonzero(np.diff(repeated) > 1) + 1):
+        first, last = run[0], run[-1] + 1
+        if sizes[first:last].sum() >= min_words:
+            found.append((int(ends[first]), int(ends[last])))
     return found
 
 
