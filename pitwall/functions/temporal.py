@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 RACE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss z"
 MICROS_PER_DAY = 86_400_000_000
 # A lap or session time: minutes ':' two-digit seconds '.' three-digit milliseconds.
-LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +35,7 @@ def micros_to_date(c: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """The text after the last '/' of a path."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
 
 
 def lap_time_millis(c: Column | str) -> Column:

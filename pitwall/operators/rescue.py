@@ -12,7 +12,7 @@ JSON object is written by ``to_json`` over a struct whose NULL fields are left o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +21,23 @@ from pyspark.sql import types as T
 RESCUED_COLUMN = "_rescued_data"
 FILE_PATH_KEY = "_file_path"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def as_struct_type(schema: T.StructType | str) -> T.StructType:
     return schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
 
 
-def convert_text(text: Column, data_type: T.DataType) -> Column:
+_EXPONENT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def convert_text(text: Column, data_type: T.DataType, exponents: bool = False) -> Column:
     """Text to ``data_type``; NULL unless the whole text (blanks trimmed) is a valid literal.
 
     Integers must be plain digits with an optional sign and in range; fractional types
-    accept decimal notation only, so '$1,234.50', '12,5' and '1e5' do not convert.
+    accept decimal notation only, so '$1,234.50', '12,5' and '1e5' do not convert. With
+    ``exponents`` the last does, as it is a number in JSON.
     """
     if isinstance(data_type, T.StringType):
         return text
@@ -41,7 +45,7 @@ def convert_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast(data_type))
     if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast(data_type))
+        return F.when(trimmed.rlike(_EXPONENT if exponents else _DECIMAL), trimmed.try_cast(data_type))
     if isinstance(data_type, (T.StructType, T.ArrayType, T.MapType)):
         return F.from_json(text, data_type)
     return trimmed.try_cast(data_type)
@@ -63,6 +67,7 @@ def rescue_cast(
     rescued_column: str = RESCUED_COLUMN,
     case_sensitive: bool = True,
     fault_column: str | None = None,
+    header: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Convert text columns to ``schema``, rescuing what does not fit.
 
@@ -70,12 +75,15 @@ def rescue_cast(
     ``passthrough`` columns (such as lineage) that are carried over untouched. Output:
     the declared columns in schema order, ``rescued_column``, then ``passthrough``.
     With ``fault_column`` a boolean is added that is true when a declared field failed
-    (an undeclared value alone is not a fault).
+    (an undeclared value alone is not a fault). ``header`` gives the names in the file of
+    columns that are called otherwise in ``df``.
     """
     schema = as_struct_type(schema)
     path = F.col(file_path) if isinstance(file_path, str) else file_path
     raw = [c for c in df.columns if c not in passthrough]
-    bound = {f.name: _exact(raw, f.name, case_sensitive) for f in schema.fields}
+    named = {c: (header or {}).get(c, c) for c in raw}
+    column_of = {name: c for c, name in reversed(named.items())}
+    bound = {f.name: column_of.get(_exact(list(named.values()), f.name, case_sensitive)) for f in schema.fields}
     bound_raw = {v for v in bound.values() if v is not None}
 
     typed, failed = {}, {}
@@ -99,7 +107,7 @@ def rescue_cast(
             continue
         else:
             cond = text.isNotNull() & (text != F.lit(""))
-        pieces.append(F.when(cond, text).alias(c))
+        pieces.append(F.when(cond, text).alias(named[c]))
         any_rescued.append(cond)
 
     fault = F.lit(False)
@@ -131,7 +139,7 @@ def recover_rescued(
 
 
 # Money text: optional '$', digits or 1-3 digits followed by ',ddd' groups, optional fraction.
-MONEY_PATTERN = r"^\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?$"
+MONEY_PATTERN = r"^\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
 
 
 def repair_money(text: Column) -> Column:

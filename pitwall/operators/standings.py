@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def exact_points() -> Column:
+    """The sum of ``points``, added as decimals so that equal totals are equal in any order."""
+    return F.sum(F.col("points").cast("decimal(20,6)")).cast("double")
+
+
 def season_totals(rows: DataFrame, keys: Sequence[str], season: str = "race_year") -> DataFrame:
     """Points and number of distinct races per season and ``keys`` (NULL keys are groups)."""
     return rows.groupBy(season, *keys).agg(
-        F.sum("points").alias("total_points"),
+        exact_points().alias("total_points"),
         F.count_distinct("race_name").alias("number_of_races"),
     )
 
@@ -41,7 +46,7 @@ def standings(
     if tiebreak not in ("wins", "entries"):
         raise ValueError(f"tiebreak must be 'wins' or 'entries', not {tiebreak!r}")
     totals = rows.groupBy(season, *keys).agg(
-        F.sum("points").alias("total_points"),
+        exact_points().alias("total_points"),
         F.count_if(F.col("position") == F.lit("1")).alias("wins"),
         F.count(F.lit(1)).alias("entries"),
     )

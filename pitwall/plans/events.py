@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.functions.codecs import is_strict_base64, strict_base64_text
+from pitwall.functions.jsonx import is_json_object
 from pitwall.functions.temporal import micros_to_date
 from pitwall.session import workspace
 from pitwall.operators.rescue import RESCUED_COLUMN
@@ -100,28 +101,15 @@ FROM ({DECODED_SQL})
 """
 
 
-def parsed_payload(decoded_value: Column) -> Column:
-    """The payload parsed once into the typed struct plus ``_corrupt_record``, which holds
-    the text when it is not a well-formed JSON object (truncated, an array, a scalar)."""
-    return F.from_json(
-        decoded_value, f"{schemas.EVENT_PAYLOAD}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT}
-    )
-
-
-def typed_value(parsed: Column) -> Column:
-    """The typed payload, NULL when the text was missing or not a JSON object."""
-    return F.when(parsed[CORRUPT].isNull(), parsed.dropFields(CORRUPT))
+def typed_payload(text: Column) -> Column:
+    """The payload as a typed struct; a field of another type is NULL and the others stay."""
+    return F.from_json(text, schemas.EVENT_PAYLOAD)
 
 
 def parse_payload(decoded: DataFrame) -> DataFrame:
-    """Envelope plus ``value``, the payload as a typed struct (NULL unless a JSON object).
-
-    The parse is its own projection: the next one reads its result twice (the corrupt
-    check and the value), and Spark does not inline an expensive expression that is
-    referenced twice, so each payload is parsed exactly once.
-    """
-    parsed = decoded.select(*DECODED_ENVELOPE, parsed_payload(F.col("decoded_value")).alias("__parsed"))
-    return parsed.select(*DECODED_ENVELOPE, typed_value(F.col("__parsed")).alias("value"))
+    """Envelope plus ``value``, the payload as a typed struct (NULL unless a JSON object)."""
+    text = F.col("decoded_value")
+    return decoded.select(*DECODED_ENVELOPE, F.when(is_json_object(text), typed_payload(text)).alias("value"))
 
 
 def events_struct(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,13 +241,13 @@ def event_payload_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 QUARANTINE_COLUMNS = [*ENVELOPE_COLUMNS, "source_file"]
 
 
-def quarantine_reason(key_ok: Column, value_ok: Column, parsed: Column) -> Column:
+def quarantine_reason(key_ok: Column, value_ok: Column, is_object: Column) -> Column:
     """The first failed check of an envelope, or NULL when it passes them all."""
     return (
         F.when(F.col("key").isNull() | ~key_ok, "bad_key")
         .when(F.col("value").isNull(), "null_value")
         .when(~value_ok, "bad_base64")
-        .when(parsed[CORRUPT].isNotNull(), "bad_json")
+        .when(~is_object, "bad_json")
     )
 
 
@@ -267,8 +255,7 @@ def checked_envelopes(raw: DataFrame) -> DataFrame:
     """Every envelope with ``reason`` (NULL when it passes) and, for good ones, the
     decoded key and typed payload.
 
-    Each check runs once: the base64 checks are one projection, the decode and parse the
-    next, and the reason and outputs a third that reads those results. Spark does not
+    Each check runs once: the base64 checks are one projection, the decode the next, and the reason and outputs a third that reads those results. Spark does not
     inline an expensive expression that a later projection reads twice.
     """
     flags = raw.select(
@@ -278,9 +265,9 @@ def checked_envelopes(raw: DataFrame) -> DataFrame:
     )
     parsed = flags.select(
         *QUARANTINE_COLUMNS, "__key_ok", "__value_ok",
-        parsed_payload(F.when(F.col("__value_ok"), F.unbase64("value").cast("string"))).alias("__parsed"),
+        F.when(F.col("__value_ok"), F.unbase64("value").cast("string")).alias("__text"),
     )
-    reason = quarantine_reason(F.col("__key_ok"), F.col("__value_ok"), F.col("__parsed"))
+    reason = quarantine_reason(F.col("__key_ok"), F.col("__value_ok"), is_json_object("__text"))
     checked = parsed.select("*", reason.alias("reason"))
     good = F.col("reason").isNull()
     return checked.select(
@@ -288,7 +275,7 @@ def checked_envelopes(raw: DataFrame) -> DataFrame:
         *[F.when(~good, F.col(c)).alias(c) if c in ("key", "value", "source_file") else F.col(c) for c in QUARANTINE_COLUMNS],
         "reason",
         F.when(good, F.unbase64("key").cast("string")).alias("decoded_key"),
-        F.when(good, typed_value(F.col("__parsed"))).alias("typed_value"),
+        F.when(good, typed_payload(F.col("__text"))).alias("typed_value"),
     )
 
 
@@ -310,8 +297,7 @@ def events_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None
     """
     root = out_dir or workspace(spark, "events", "checked")
     checked = checked_envelopes(envelopes(spark, source_dir, ("source_file",)))
-    checked.write.mode("overwrite").partitionBy("quality").parquet(root)
-    _, bad = split_quarantine(spark.read.parquet(root))
+    _, bad = split_quarantine(write_and_read(checked, root, ["quality"]))
     return bad
 
 

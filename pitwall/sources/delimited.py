@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -25,6 +26,8 @@ from pitwall.sources.files import file_inventory
 
 FILE_PATH = "_file_path"
 FILE_MODIFIED = "_file_modified"
+CORRUPT = "_corrupt_record"
+BLANK_NAME = re.compile(r"_c[0-9]+")
 
 # The header reader runs in Python workers, which may not have this package installed:
 # its functions are shipped with the task instead of imported there.
@@ -43,10 +46,10 @@ def _open(uri: str):
     return filesystem.open_input_stream(inner)
 
 
-def _first_line(uri: str, limit: int = 1 << 20) -> str:
+def _first_line(uri: str) -> str:
     buf = b""
     with _open(uri) as stream:
-        while b"\n" not in buf and len(buf) < limit:
+        while b"\n" not in buf:
             chunk = stream.read(65536)
             if not chunk:
                 break
@@ -83,25 +86,39 @@ def list_files(spark: SparkSession, path: str | Sequence[str], glob: str | None
     return sorted(found)
 
 
-def read_delimited_groups(
-    spark: SparkSession, files: Sequence[str], sep: str = ","
-) -> list[tuple[tuple[str, ...], DataFrame]]:
-    """``(header names, DataFrame)`` per header group; all fields as text, plus
-    ``_file_path`` and ``_file_modified``.
+def escape_glob(path: str) -> str:
+    """``path`` with the characters that Spark takes for patterns made literal."""
+    return re.sub(r"([*?\[\]{}])", r"\\\1", path)
+
 
-    Column names are the header's names exactly (a blank name reads as ``_c<index>``).
+def read_delimited_groups(
+    spark: SparkSession,
+    files: Sequence[str],
+    sep: str = ",",
+    *,
+    header: bool = True,
+    quote: str = '"',
+    escape: str = '"',
+    multi_line: bool = True,
+) -> list[tuple[dict[str, str], DataFrame]]:
+    """``(names, DataFrame)`` per header group, every field as text.
+
+    The columns are ``__0``, ``__1`` ... and ``names`` gives each its name in the header, so
+    names that differ only in case stay apart. A blank name is ``_c<index>``, as are all names
+    without ``header``. A line with more fields than the header, or fewer, is also kept whole
+    under ``_corrupt_record``. By default quotes are doubled inside quoted fields, which may
+    hold line breaks. ``_file_path`` and ``_file_modified`` are added.
     """
+    groups = header_groups(spark, files, sep) if header else [((), list(files))]
     out = []
-    for names, group in header_groups(spark, files, sep):
-        df = spark.read.csv(list(group), sep=sep, header=True, inferSchema=False, mode="PERMISSIVE")
-        out.append(
-            (
-                names,
-                df.select(
-                    *[df[c] for c in df.columns],
-                    F.col("_metadata.file_path").alias(FILE_PATH),
-                    F.col("_metadata.file_modification_time").alias(FILE_MODIFIED),
-                ),
-            )
-        )
+    for found, group in groups:
+        paths = [escape_glob(p) for p in group]
+        options = {"sep": sep, "header": header, "quote": quote, "escape": escape, "multiLine": multi_line}
+        if not header:
+            found = [""] * (len(spark.read.options(**options).csv(paths).columns))
+        names = {f"__{i}": name if name.strip() else f"_c{i}" for i, name in enumerate(found)}
+        fields = ", ".join(f"{c} STRING" for c in [*names, CORRUPT])
+        df = spark.read.options(**options, columnNameOfCorruptRecord=CORRUPT).schema(fields).csv(paths)
+        lineage = [F.col("_metadata.file_path").alias(FILE_PATH), F.col("_metadata.file_modification_time").alias(FILE_MODIFIED)]
+        out.append((names | {CORRUPT: CORRUPT}, df.select(*names, CORRUPT, *lineage)))
     return out

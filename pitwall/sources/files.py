@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 
 def csv_with_header(spark: SparkSession, path: str | Sequence[str], schema: str, sep: str = ",") -> DataFrame:
-    """CSV files with a header line, fields bound to ``schema`` by position."""
-    return spark.read.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE")
+    """CSV files with a header line, which must name the columns of ``schema`` in its order.
+
+    A file with another header fails the read instead of putting values in the wrong columns.
+    """
+    return spark.read.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE", enforceSchema=False)
 
 
 def csv_headerless(spark: SparkSession, path: str | Sequence[str], schema: str, sep: str = ",") -> DataFrame:

@@ -8,7 +8,7 @@ never lost: they land in the rescue column as text, keyed by their name in the f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.rescue import RESCUED_COLUMN, FILE_PATH_KEY, as_struct_type, convert_text, rescue_cast
-from pitwall.sources.delimited import FILE_MODIFIED, FILE_PATH, list_files, read_delimited_groups
+from pitwall.sources.delimited import (
+    BLANK_NAME,
+    CORRUPT,
+    FILE_MODIFIED,
+    FILE_PATH,
+    escape_glob,
+    list_files,
+    read_delimited_groups,
+)
 from pitwall.sources.files import local_path
 
-_INT = r"^[+-]?[0-9]+$"
-_DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INT = r"^[+-]?[0-9]+\z"
+_DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 FORMATS = {".csv": "csv", ".tsv": "csv", ".txt": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet"}
 
@@ -104,13 +112,15 @@ def read_files(
     file_path_root: str | None = None,
     glob: str | None = None,
     files: Sequence[str] | None = None,
+    csv_options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Read CSV (with header), JSON Lines or Parquet files into typed columns with rescue.
 
     Without ``schema`` the types are inferred from the data and the rescue column is
     always added; with a declared schema it is added when ``rescued_column`` is given.
     ``file_path_root`` makes the rescued ``_file_path`` and ``_file_path`` column
-    relative to that folder. ``files`` skips the listing (used by incremental reads).
+    relative to that folder. ``files`` skips the listing (used by incremental reads). ``csv_options`` are ``header``, ``quote``, ``escape`` and
+    ``multi_line`` of :func:`read_delimited_groups`.
     """
     files = list(files) if files is not None else list_files(spark, path, glob)
     if not files:
@@ -119,7 +129,7 @@ def read_files(
     declared = as_struct_type(schema) if schema is not None else None
     rescue_name = rescued_column or RESCUED_COLUMN
     if fmt == "csv":
-        df = _read_csv(spark, files, sep, declared, schema_hints, rescue_name, file_path_root)
+        df = _read_csv(spark, files, sep, declared, schema_hints, rescue_name, file_path_root, csv_options or {})
     elif fmt == "json":
         df = _read_json(spark, files, declared, schema_hints, rescue_name, file_path_root)
     elif fmt == "parquet":
@@ -131,36 +141,38 @@ def read_files(
     return df
 
 
-def _read_csv(spark, files, sep, declared, hints, rescue_name, root) -> DataFrame:
-    groups = read_delimited_groups(spark, files, sep)
+def _read_csv(spark, files, sep, declared, hints, rescue_name, root, options) -> DataFrame:
+    groups = read_delimited_groups(spark, files, sep, **options)
     if declared is None:
         # Named columns in order of first appearance; blank header names are not columns.
         names: list[str] = []
-        for header, df in groups:
-            for raw, col in zip(header, df.columns):
-                if raw.strip() and col not in names:
-                    names.append(col)
+        for header, _ in groups:
+            for name in header.values():
+                if not BLANK_NAME.fullmatch(name) and name != CORRUPT and name.lower() not in [n.lower() for n in names]:
+                    names.append(name)
         text = reduce(
             lambda a, b: a.unionByName(b, allowMissingColumns=True),
-            [df.select(*[c for c in df.columns if c in names]) for _, df in groups],
+            [df.select(*[F.col(c).alias(n) for c, n in header.items() if n in names]) for header, df in groups],
         )
         declared = infer_text_types(text, names)
     declared = apply_hints(declared, hints)
     typed = []
-    for _, df in groups:
+    for header, df in groups:
         df = df.withColumn(FILE_PATH, relative_path(F.col(FILE_PATH), root))
         typed.append(
-            rescue_cast(df, declared, FILE_PATH, passthrough=[FILE_PATH, FILE_MODIFIED], rescued_column=rescue_name)
+            rescue_cast(
+                df, declared, FILE_PATH, passthrough=[FILE_PATH, FILE_MODIFIED], rescued_column=rescue_name, header=header
+            )
         )
     return reduce(DataFrame.unionByName, typed)
 
 
 def _read_json(spark, files, declared, hints, rescue_name, root) -> DataFrame:
     if declared is None:
-        declared = spark.read.json(list(files)).schema
+        declared = spark.read.json([escape_glob(f) for f in files]).schema
         declared = T.StructType([f for f in declared.fields if f.name != "_corrupt_record"])
     declared = apply_hints(declared, hints)
-    lines = spark.read.text(list(files)).select(
+    lines = spark.read.text([escape_glob(f) for f in files]).select(
         "value",
         relative_path(F.col("_metadata.file_path"), root).alias(FILE_PATH),
         F.col("_metadata.file_modification_time").alias(FILE_MODIFIED),
@@ -171,7 +183,7 @@ def _read_json(spark, files, declared, hints, rescue_name, root) -> DataFrame:
     out, failed = [], []
     for f in declared.fields:
         text = F.col("__m")[f.name]
-        value = convert_text(text, f.dataType)
+        value = convert_text(text, f.dataType, exponents=True)
         out.append(value.alias(f.name))
         if not isinstance(f.dataType, T.StringType):
             failed.append(F.struct(F.lit(f.name).alias("k"), F.when(text.isNotNull() & value.isNull(), text).alias("v")))
@@ -190,16 +202,26 @@ def _read_json(spark, files, declared, hints, rescue_name, root) -> DataFrame:
 
 
 def _read_parquet(spark, files, declared, hints, rescue_name, root) -> DataFrame:
-    df = spark.read.parquet(*files)
-    if declared is None:
-        declared = df.schema
-    declared = apply_hints(declared, hints)
+    """All files' columns together. Only those declared with another type go through text."""
+    df = spark.read.option("mergeSchema", True).parquet(*map(escape_glob, files))
+    declared = apply_hints(declared if declared is not None else df.schema, hints)
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    same = [f.name for f in declared.fields if stored.get(f.name) == f.dataType]
+    nested = (T.StructType, T.ArrayType, T.MapType)
     text = df.select(
         *[
-            (F.to_json(df[f.name]) if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) else df[f.name].cast("string")).alias(f.name)
-            for f in df.schema.fields
+            (F.to_json(df[name]) if isinstance(kind, nested) else df[name].cast("string")).alias(name)
+            for name, kind in stored.items()
+            if name not in same
         ],
+        *[df[name].alias(f"__same_{name}") for name in same],
         relative_path(F.col("_metadata.file_path"), root).alias(FILE_PATH),
         F.col("_metadata.file_modification_time").alias(FILE_MODIFIED),
     )
-    return rescue_cast(text, declared, FILE_PATH, passthrough=[FILE_PATH, FILE_MODIFIED], rescued_column=rescue_name)
+    kept = [f"__same_{name}" for name in same]
+    others = T.StructType([f for f in declared.fields if f.name not in same])
+    typed = rescue_cast(
+        text, others, FILE_PATH, passthrough=[*kept, FILE_PATH, FILE_MODIFIED], rescued_column=rescue_name
+    )
+    columns = [F.col(f"__same_{f.name}").alias(f.name) if f.name in same else F.col(f.name) for f in declared.fields]
+    return typed.select(*columns, rescue_name, FILE_PATH, FILE_MODIFIED)

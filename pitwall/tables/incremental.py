@@ -4,8 +4,7 @@ A source file is identified by its path. Each run loads the rows of every file t
 earlier run loaded, and records those paths in the same version as the rows, so one
 audit row publishes both: a failed run records nothing, and a rerun over unchanged input
 inserts nothing. The new files' paths are gathered while their rows are written, so the
-new rows are read once. The loaded-paths set grows with the number of files, not rows;
-it is broadcast into the anti join only while its counted size stays under a bound.
+new rows are read once. The loaded-paths set grows with the number of files, not rows.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 
 from pitwall.tables.versioned import VersionedTable, evolve_schema
 
-LOADED_FILES_BROADCAST_MAX = 5_000_000
-
 
 def copy_into(
     table: VersionedTable,
@@ -36,8 +33,6 @@ def copy_into(
     ``num_inserted_rows`` and ``num_skipped_corrupt_files``.
     """
     loaded = table.loaded_files()
-    if table.loaded_file_count() <= LOADED_FILES_BROADCAST_MAX:
-        loaded = F.broadcast(loaded)
     new_rows = source.join(loaded, source[file_column] == loaded["path"], "left_anti")
     columns = list(columns) if columns is not None else [c for c in source.columns if c != file_column]
     data = new_rows.select(*columns)

@@ -8,11 +8,11 @@ whose condition holds. Identical source rows count once. Two different source ro
 would change the same target row make the whole merge fail before anything is written.
 
 Plan. The change set is usually far smaller than the target, so the work is arranged to
-scan the target twice and never shuffle it when the change set is small:
+scan the target twice:
 
-1. ``pairs``: target rows joined with the de-duplicated source on the keys. The source
-   is broadcast when its counted size is below ``broadcast_max_rows``; otherwise both
-   sides are shuffled on the keys. Each pair gets the index of the clause that applies
+1. ``pairs``: target rows joined with the de-duplicated source on the keys. Spark
+   sends the smaller side to every task if its bytes allow it, and shuffles both on the
+   keys otherwise. Each pair gets the index of the clause that applies
    and the new values. ``pairs`` is written once to the table's work folder, so the
    checks and the rewrite read it back without recomputing the join.
 2. Checks and counters come from ``pairs`` alone.
@@ -37,7 +37,6 @@ from pitwall.tables.versioned import SchemaMismatchError, TableError, VersionedT
 
 ROW_ID = "__row_id"
 ACTION = "__clause"
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 class MergeConflictError(TableError):
@@ -91,13 +90,9 @@ def merge_into(
     not_matched: Sequence[WhenNotMatched] = (),
     evolve_schema: bool = False,
     parameters: Mapping[str, str] | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-    source_rows: int | None = None,
 ) -> dict:
     """Apply ``source`` to ``table`` and write the result as a new version.
 
-    ``source_rows`` is an upper bound on the source's row count when the caller already
-    knows one; otherwise the source is counted before deciding to broadcast it.
     Returns the counters: ``num_affected_rows`` (= updated + deleted + inserted),
     ``num_updated_rows``, ``num_deleted_rows``, ``num_inserted_rows`` and ``version``.
     """
@@ -123,8 +118,6 @@ def merge_into(
     out_schema = T.StructType([*schema.fields, *new_fields])
 
     src = source.dropDuplicates()
-    src_rows = source_rows if source_rows is not None else src.count()
-    src_side = F.broadcast(src) if src_rows <= broadcast_max_rows else src
     target = table.read()
     has_data = bool(entry.data_dirs)
     if has_data:
@@ -134,7 +127,7 @@ def merge_into(
     for f in new_fields:
         target = target.withColumn(f.name, F.lit(None).cast(f.dataType))
 
-    t, s = target.alias("t"), src_side.alias("s")
+    t, s = target.alias("t"), src.alias("s")
     join_cond = None
     for k in on:
         c = F.col(f"t.{k}") == F.col(f"s.{k}")
@@ -178,14 +171,13 @@ def merge_into(
 
     # 3a. Rows of the touched files after updates and deletes; other files are reused.
     touched = sorted(set(stats["files"] or []))
-    applied_side = F.broadcast(applied) if sum(per_clause.values()) <= broadcast_max_rows else applied
     old = _with_row_id(spark.read.schema(schema).parquet(*[_plain(f) for f in touched])) if touched else None
     if old is not None:
         for f in new_fields:
             old = old.withColumn(f.name, F.lit(None).cast(f.dataType))
-        joined = old.join(applied_side, ROW_ID, "left")
+        joined = old.join(applied, ROW_ID, "left")
     else:
-        joined = target.limit(0).join(applied_side, ROW_ID, "left")
+        joined = target.limit(0).join(applied, ROW_ID, "left")
     delete_ids = [i for i, k in kinds.items() if k == "delete"]
     if delete_ids:
         joined = joined.where(F.col(ACTION).isNull() | ~F.col(ACTION).isin(delete_ids))
@@ -200,8 +192,6 @@ def merge_into(
 
     # 3b. Inserts: source rows that matched no target row.
     matched_keys = pairs.select(*[F.col(f"__key_{k}").alias(k) for k in on]).distinct()
-    if src_rows <= broadcast_max_rows:
-        matched_keys = F.broadcast(matched_keys)
     unmatched = src.join(matched_keys, list(on), "left_anti")
     inserts = None
     if not_matched:

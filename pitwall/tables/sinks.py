@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and its path class."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    return hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration()), hadoop.Path
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the dataset at ``path`` (all partitions), one folder per partition value.
 
-    Spark's file committer only publishes task output when the job succeeds, so readers
-    never see a half-written dataset from a failed job.
+    The new dataset is written beside the old one and takes its place when complete, so a
+    failed write leaves the old one readable. What was replaced is kept, under
+    ``<path>.replaced-<id>``, for the owner to delete.
     """
-    writer = df.write.mode("overwrite")
+    path, run = path.rstrip("/"), uuid.uuid4().hex
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}.new-{run}")
+    files, at = file_system(df.sparkSession, path)
+    if files.exists(at(path)) and not files.rename(at(path), at(f"{path}.replaced-{run}")):
+        raise OSError(f"cannot move the old dataset away from {path}")
+    if not files.rename(at(f"{path}.new-{run}"), at(path)):
+        raise OSError(f"cannot move the new dataset to {path}")
+    df.sparkSession.catalog.refreshByPath(path)
     return path
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite ``path`` and return the dataset as read back, in the written column order."""
+    """Overwrite ``path`` and return the dataset as read back, in the written column order.
+
+    The schema is that of ``df``, so an empty dataset reads back as one.
+    """
     overwrite_parquet(df, path, partition_by)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---- Catalog tables -----------------------------------------------------------------

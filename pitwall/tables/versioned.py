@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.tables.sinks import file_system
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.TimestampType()),
@@ -98,11 +100,22 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/_history")
 
     def _entries(self) -> list[Row]:
-        # One small row per version: metadata only.
-        if self._cache is None:
+        # One small row per version: metadata only. Another writer may have added versions.
+        if self._cache is None or len(self._cache) != self._stored_versions():
             self._cache = sorted(self.history().collect(), key=lambda r: r.version)
         return self._cache
 
+    def _stored_versions(self) -> int:
+        files, at = file_system(self.spark, self.root)
+        if not files.exists(at(f"{self.root}/_history")):
+            return 0
+        return sum(self._is_written(v.getPath()) for v in files.listStatus(at(f"{self.root}/_history")) if v.isDirectory())
+
+    def _is_written(self, folder) -> bool:
+        """Whether an audit folder holds its row; a run that broke off may leave one without."""
+        files, _ = file_system(self.spark, self.root)
+        return any(f.getPath().getName().startswith("part-") for f in files.listStatus(folder))
+
     def _entry(self, version: int | None = None) -> Row:
         entries = self._entries()
         if not entries:
@@ -177,12 +190,11 @@ class VersionedTable:
             list(file_dirs),
             num_files,
         )
-        (
-            self.spark.createDataFrame([row], HISTORY_SCHEMA)
-            .coalesce(1)
-            .write.mode("error")
-            .parquet(f"{self.root}/_history/version={version}")
-        )
+        folder = f"{self.root}/_history/version={version}"
+        files, at = file_system(self.spark, folder)
+        if files.exists(at(folder)) and self._is_written(at(folder)):
+            raise TableError(f"version {version} already exists at {self.root}")
+        self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
         names = ["version", *HISTORY_SCHEMA.fieldNames()]
         entries.append(Row(**dict(zip(names, (version, *row)))))
         return version
@@ -242,13 +254,13 @@ class VersionedTable:
             return list(paths)
         out: list[str] = []
         for p in paths:
-            n = _norm(p)
+            n = _without_scheme(p)
             if n in drop:
                 continue
             if any(d.startswith(n + "/") for d in drop):
                 # With the schema given, listing the folder reads no file footers.
                 listed = self.spark.read.schema(schema or self.schema()).parquet(p).inputFiles()
-                out += [f for f in listed if _norm(f) not in drop]
+                out += [f for f in map(_norm, listed) if f not in drop]
             else:
                 out.append(p)
         return out
@@ -278,8 +290,11 @@ class VersionedTable:
 
 
 def _norm(path: str) -> str:
-    """A path or file URI in one comparable form: decoded, without a 'file:' scheme."""
-    p = urllib.parse.unquote(path)
+    """A file URI, as Spark lists files, as the plain path that Spark reads."""
+    return _without_scheme(urllib.parse.unquote(path))
+
+
+def _without_scheme(p: str) -> str:
     if p.startswith("file:"):
         p = p[len("file:"):]
         while p.startswith("//"):
