@@ -20,6 +20,9 @@ SLICE_BYTES = 1 << 20
 SPACES = np.zeros(256, np.uint8)
 SPACES[[9, 10, 11, 12, 13, 32]] = 1
 
+LETTERS = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
+MARKS = np.array([32 < c < 127 and not chr(c).isalnum() and chr(c) != "'" for c in range(256)])
+
 # White space outside ASCII: texts that hold any are tokenized in one piece.
 WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
@@ -204,14 +207,14 @@ piece_ids = lru_cache(maxsize=2)(PieceIds)
 def token_ids(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of every text, each followed by ``end_id``, and where each text's ids begin.
 
-    No token spans the start of a run of white space, so texts are cut there and each distinct
-    piece is encoded once. The ids equal those of encoding whole texts.
+    No token spans the start of a run of white space, or the end of a word that a punctuation
+    mark follows, so texts are cut there and each distinct piece is encoded once. The ids equal those of encoding whole texts.
     """
     data, begins = buffers(texts)
     rows = len(begins) - 1
     space = SPACES[data].astype(bool)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = space[1:] & ~space[:-1]
+    cut[1:-1] = space[1:] & ~space[:-1] | LETTERS[data[:-1]] & MARKS[data[1:]]
     for row in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, WIDE_SPACE), False).to_numpy(zero_copy_only=False)):
         cut[begins[row] : begins[row + 1]] = False
     cut[begins] = True
