@@ -218,7 +218,7 @@ def main_text(page: str | None) -> str:
     none = ("", 0, 0, OPEN)
     kept = []
     for before, (text, words, linked, place), after in zip([none, *blocks], blocks, [*blocks[1:], none], strict=False):
-        density = lambda b: min(1.0, b[2] / b[1]) if b[1] else 0.0
+        density = lambda b: min(1.0, b[2] / b[1]) if b[1] else 0.0
         row = (words, min(1.0, linked / words), before[1], density(before), after[1], density(after), OUTSIDE if has_main and place == OPEN else place)
         if decide(block_tree(), row):
             kept.append(text)

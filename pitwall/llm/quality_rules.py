@@ -34,7 +34,7 @@ COMMON_WORDS = [
     "der", "die", "und", "das", "den", "zu", "nicht", "mit",
     "le", "la", "les", "et", "des", "une", "que", "dans",
     "el", "los", "las", "por", "con", "una", "se", "y",
-]
+]
 
 
 def repeated_words(grams: Column) -> Column:
@@ -47,7 +47,7 @@ def repeated_words(grams: Column) -> Column:
     )
     starts = F.array_sort(F.array_distinct(F.flatten(neighbours)))
     first = F.struct(F.lit(0).alias("covered"), F.lit(-WINDOW).alias("last"))
-    step = lambda so_far, at: F.struct((so_far.covered + F.least(F.lit(WINDOW), at - so_far["last"])).alias("covered"), at.alias("last"))
+    step = lambda so_far, at: F.struct((so_far.covered + F.least(F.lit(WINDOW), at - so_far["last"])).alias("covered"), at.alias("last"))
     covered = F.aggregate(starts, first, step, lambda done: done.covered)
     return F.when(F.size(F.array_distinct(grams)) == F.size(grams), 0).otherwise(covered)
 
@@ -60,7 +60,7 @@ def distance(counts: Column, reference: Column) -> Column:
         return F.transform(array, lambda n: F.try_divide(n.cast("double"), total))
 
     def term(p: Column, q: Column) -> Column:
-        part = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
+        part = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
         return F.when(p.isNotNull() & q.isNotNull(), part(p) + part(q))
 
     terms = F.zip_with(shares(counts), shares(reference), term)
@@ -86,19 +86,19 @@ def measure(documents: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         grams.alias("grams"), lines.alias("lines"), common.alias("common"),
         F.array(*[a - b for a, b in zip(sizes, sizes[1:], strict=False)], sizes[-1]).alias("class_counts"),
-    )
+    )
     found = [(F.size("common") - F.size(F.array_remove("common", word))).cast("bigint") for word in COMMON_WORDS]
     return parts.select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("grams")).cast("bigint").alias("n_repeat_words"),
         "class_counts", F.array(*found, F.col("n_words") - F.size("common")).alias("word_counts"),
-    )
+    )
 
 
 def references(measured: DataFrame) -> DataFrame:
     """Summed counts of each language's documents: lang and two arrays."""
-    sums = lambda name, size: F.array(*[F.sum(F.col(name)[k]) for k in range(size)])
+    sums = lambda name, size: F.array(*[F.sum(F.col(name)[k]) for k in range(size)])
     return measured.groupBy(F.col("lang").alias("reference_lang")).agg(
         sums("class_counts", len(CLASSES) + 1).alias("class_reference"),
         sums("word_counts", len(COMMON_WORDS) + 1).alias("word_reference"),
@@ -145,4 +145,4 @@ def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge(documents).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "class_distance", "word_distance",
-    )
+    )

@@ -123,11 +123,11 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int
     and rows without a label or id, link with nothing. Rows with one id and equal vectors count
     as one vector.
     """
-    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     usable = (
         F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0)
-    )
+    )
     key = F.struct(F.xxhash64("label", "embedding").alias("x"), F.xxhash64("embedding", F.lit(SEED), "label").alias("y"))
     rows = vectors.select(
         F.col("vec_id").cast("bigint"), F.col("label").cast("bigint"), F.col("embedding").cast("array<float>")

@@ -11,7 +11,7 @@ from pitwall.llm.text_arrays import hash_shingles, hash_words, load_tokenizer, s
 TEXTS = [
     "", None, " ", "one", "two words", "a b c d e", "a b c d e f", "A b c d e f", "don't  stop\n\n\nnow", "x\r\n",
     "<|endoftext|> stays text", "wide   space", "İstanbul ́e ß", "\ttab", "word " * 3000,
-]
+]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
