@@ -104,7 +104,7 @@ def test_product_prices(spark):
     assert found == [
         ('A "b",\nc', 3.5, 3.5, False, "f 1.csv"), (None, None, 1234.5, True, "f 1.csv"), (" x ", None, None, True, "f 1.csv"),
         (None, None, None, False, "f 1.csv"), ("n", None, None, True, "f 1.csv"),
-    ]
+    ]
 
 
 def test_an_open_table_sees_versions_of_others(spark, scratch_dir):
