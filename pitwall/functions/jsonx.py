@@ -30,3 +30,14 @@ def json_object_or_null(c: Column | str) -> Column:
     """The text itself when it is a JSON object, else NULL."""
     c = _col(c)
     return F.when(is_json_object(c), c)
+
+
+def is_json_array(c: Column | str) -> Column:
+    """True when the text is well-formed JSON whose top-level value is an array.
+
+    The text is checked as the only field of an object, which must stay its only field.
+    """
+    c = _col(c)
+    wrapped = F.concat(F.lit('{"a":'), c, F.lit("}"))
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("a"))
+    return F.coalesce(c.rlike(r"^\s*\[") & is_json_object(wrapped) & alone, F.lit(False))

@@ -8,7 +8,7 @@ one account that sends a tenth of all records never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall import schemas
@@ -385,6 +385,61 @@ GROUP BY ALL
 """
 
 
+SESSION_GAP_MINUTES = 30
+
+
+def sessions(clicks: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Visits of each ``user_id``: events with no pause longer than the gap between them.
+
+    ``clicks`` has ``user_id``, ``at`` (microseconds), ``purchase`` (boolean) and ``revenue``.
+    Events within one slot as long as the gap always share a visit, so they are first summed per
+    user and slot. Only these sums are put in order, and a user has no more of them than slots
+    passed, however many events one account sends.
+    """
+    gap = gap_minutes * 60_000_000
+    # Rounds down for times before 1970 too.
+    slot = F.expr(f"at div {gap} - if(at % {gap} < 0, 1, 0)")
+    slots = clicks.groupBy("user_id", slot.alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.count_if("purchase").alias("purchases"), F.sum(F.when(F.col("purchase"), F.col("revenue"))).alias("revenue"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.try_subtract(F.col("first"), F.lag("last").over(in_order))
+    # No pause is known for the first slot, nor for one too long for a BIGINT.
+    opened = slots.withColumn("opens", F.coalesce(pause > gap, F.lit(True)))
+    numbered = opened.withColumn("visit", F.count_if("opens").over(in_order))
+    return numbered.groupBy("user_id", "visit").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"), F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("events").alias("events"), F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    ).drop("visit")
+
+
+def user_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each user's visits with length, events, purchases and revenue; redelivered envelopes count once."""
+    clicks = events_struct(spark, source_dir).select(
+        *DELIVERY_KEY, F.col("value.user_id").alias("user_id"), F.col("value.event_timestamp").alias("at"),
+        F.coalesce(F.col("value.event_name") == F.lit(FINALIZE), F.lit(False)).alias("purchase"),
+        F.col("value.ecommerce.purchase_revenue_in_usd").alias("revenue"),
+    )
+    known = clicks.dropDuplicates(DELIVERY_KEY).where(F.col("user_id").isNotNull() & F.col("at").isNotNull())
+    return sessions(known, gap_minutes)
+
+
+USER_SESSIONS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") value.user_id AS user_id, value.event_timestamp AS t,
+         coalesce(value.event_name = 'finalize', false) AS purchase, value.ecommerce.purchase_revenue_in_usd AS revenue
+  FROM ({EVENTS_STRUCT_SQL}) WHERE value.user_id IS NOT NULL AND value.event_timestamp IS NOT NULL),
+o AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 1800000000, true) AS opens FROM c),
+n AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY t) AS visit FROM o)
+SELECT user_id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t)) AS session_end,
+       count(*)::BIGINT AS events, count(*) FILTER (purchase)::BIGINT AS purchases,
+       coalesce(sum(revenue) FILTER (purchase), 0)::DOUBLE AS revenue
+FROM n GROUP BY user_id, visit
+"""
+
+
 # ---- Envelope files read straight from a landing folder -----------------------------
 
 def read_envelope_files(spark: SparkSession, path: str, landing_root: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall import schemas
@@ -152,3 +152,47 @@ SELECT r.driverId AS driver_id, count(DISTINCT r.resultId)::BIGINT AS starts,
        sum(r.points) AS total_points, count(DISTINCT ra.year)::BIGINT AS seasons
 FROM r LEFT JOIN races ra ON r.raceId = ra.raceId GROUP BY r.driverId
 """
+
+
+def stint_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Laps, mean and best lap time (ms) of each stint between a driver's pit stops.
+
+    A stop on a lap ends the stint with that lap. Lap times and stops are reduced to one row per
+    lap before the laps of a driver's race come together, so repeated lines never do.
+    """
+    key = ["raceId", "driverId", "lap"]
+    laps = read_landing(spark, source_dir, "lap_times", schemas.LAP_TIMES).select(
+        *key, "milliseconds", F.lit(True).alias("driven"), F.lit(False).alias("stopped")
+    )
+    stops = read_landing(spark, source_dir, "pit_stops", schemas.PIT_STOPS).select(
+        *key, F.lit(None).cast("int").alias("milliseconds"), F.lit(False).alias("driven"), F.lit(True).alias("stopped")
+    )
+    per_lap = (
+        laps.unionByName(stops)
+        .dropna(subset=key)
+        .groupBy(*key)
+        .agg(F.min("milliseconds").alias("ms"), F.max("driven").alias("driven"), F.max("stopped").alias("stopped"))
+    )
+    before = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    stint = F.coalesce(F.count_if("stopped").over(before), F.lit(0)) + 1
+    return (
+        per_lap.withColumn("stint", stint.cast("int"))
+        .where("driven")
+        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stint")
+        .agg(
+            F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count(F.lit(1)).alias("laps"),
+            F.avg("ms").alias("mean_ms"), F.min("ms").alias("best_ms"),
+        )
+    )
+
+
+STINT_PACE_SQL = """
+WITH l AS (SELECT raceId, driverId, lap, min(milliseconds) AS ms FROM lap_times
+           WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL GROUP BY ALL),
+s AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+n AS (SELECT l.*, (SELECT count(*) FROM s WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap < l.lap) + 1 AS stint
+      FROM l)
+SELECT raceId AS race_id, driverId AS driver_id, stint::INTEGER AS stint, min(lap) AS first_lap, max(lap) AS last_lap,
+       count(*)::BIGINT AS laps, avg(ms) AS mean_ms, min(ms) AS best_ms
+FROM n GROUP BY raceId, driverId, stint
+"""

@@ -15,6 +15,7 @@ from pitwall import schemas
 from pitwall.session import workspace
 from pitwall.sources.landing import read_landing
 from pitwall.tables.merge import WhenMatched, WhenNotMatched, merge_into
+from pitwall.tables.sinks import create_table, drop_table, insert_rows, replace_table, write_and_read
 from pitwall.tables.versioned import SchemaMismatchError, VersionedTable
 
 MEMBER_COLUMNS = ["id", "first_name", "email", "sign_up_date", "status"]
@@ -134,3 +135,31 @@ def member_merge_strict(spark: SparkSession, source_dir: str, out_dir: str | Non
     if table.latest_version() != before:
         raise RuntimeError("a refused merge added a version")
     return table.read().select(*MEMBER_COLUMNS)
+
+
+FEED_COLUMNS = (
+    "id BIGINT, first_name STRING, email STRING, sign_up_date DATE, status STRING, country STRING, batch INT"
+)
+
+
+def member_feed_table(spark: SparkSession, source_dir: str, name: str = "member_feed_rows") -> DataFrame:
+    """Keep the whole feed in the catalog table ``name``, every distinct row once.
+
+    The table starts anew, takes each batch with its dates as text, and is then replaced by its
+    own rows without repeats. These are written first, since a table can't be overwritten while
+    it is read. Each run has its own folders, so an earlier run's files are never in the way.
+    """
+    feed = _feed(spark, source_dir).withColumn("sign_up_date", F.col("sign_up_date").cast("string"))
+    columns = [c.split()[0] for c in FEED_COLUMNS.split(", ")]
+    drop_table(spark, name)
+    create_table(spark, name, FEED_COLUMNS, workspace(spark, "catalog", name))
+    for row in feed.select("batch").distinct().orderBy("batch").collect():
+        insert_rows(spark, name, feed.where(F.col("batch").eqNullSafe(F.lit(row.batch))).select(*columns), columns)
+    once = write_and_read(spark.table(name).distinct(), workspace(spark, "catalog", "distinct"))
+    replace_table(once, name, workspace(spark, "catalog", name))
+    return spark.table(name)
+
+
+MEMBER_FEED_TABLE_SQL = """
+SELECT DISTINCT id, first_name, email, sign_up_date, status, country, batch FROM member_feed
+"""

@@ -9,7 +9,7 @@ The ``*_SQL`` constants state the same results in SQL over the raw tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall import schemas
@@ -306,3 +306,66 @@ FROM w LEFT JOIN races r ON w.raceId = r.raceId
 LEFT JOIN drivers d ON w.driverId = d.driverId
 LEFT JOIN constructors k ON w.constructorId = k.constructorId
 """
+
+
+def championship_after_round(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The drivers' table after every round: running points and wins, and the rank by both.
+
+    A driver stands in the table from the first round with a result of theirs on. Results are
+    reduced to one row per driver and round first; a season's rounds, which are few, then fill
+    the rounds that a driver missed, so no more rows are made than are returned.
+    """
+    results = read_landing(spark, source_dir, "results", schemas.RESULTS).select(
+        "resultId", "raceId", F.col("driverId").alias("driver_id"), "points", "position"
+    )
+    races = read_landing(spark, source_dir, "races", schemas.RACES).select(
+        "raceId", F.col("year").alias("race_year"), "round"
+    ).where(F.col("race_year").isNotNull() & F.col("round").isNotNull())
+    scored = (
+        results.dropDuplicates(["resultId"])
+        .join(races, "raceId")
+        .groupBy("race_year", "round", "driver_id")
+        .agg(
+            F.sum(F.coalesce("points", F.lit(0)).cast("decimal(20,6)")).alias("points"),
+            F.count_if(F.col("position") == F.lit("1")).alias("wins"),
+        )
+    )
+    rounds = scored.groupBy("race_year").agg(F.collect_set("round").alias("rounds"))
+    debuts = scored.groupBy("race_year", "driver_id").agg(F.min("round").alias("debut"))
+    listed = debuts.join(rounds, "race_year").select(
+        "race_year",
+        F.explode(F.filter("rounds", lambda r: r >= F.col("debut"))).alias("round"),
+        "driver_id",
+        F.lit(0).cast("decimal(20,6)").alias("points"),
+        F.lit(0).cast("bigint").alias("wins"),
+    )
+    per_round = scored.unionByName(listed).groupBy("race_year", "round", "driver_id").agg(
+        F.sum("points").alias("points"), F.sum("wins").alias("wins")
+    )
+    so_far = Window.partitionBy("race_year", "driver_id").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    table = per_round.select(
+        "race_year", "round", "driver_id", F.col("points").cast("double").alias("round_points"),
+        F.sum("points").over(so_far).alias("total"), F.sum("wins").over(so_far).alias("wins"),
+    )
+    ahead = Window.partitionBy("race_year", "round").orderBy(F.desc("total"), F.desc("wins"))
+    return table.select(
+        "race_year", "round", "driver_id", "round_points", F.col("total").cast("double").alias("total_points"),
+        "wins", F.rank().over(ahead).alias("rank"),
+    )
+
+
+CHAMPIONSHIP_AFTER_ROUND_SQL = """
+WITH scored AS (
+  SELECT ra.year AS race_year, ra.round AS round, r.driverId AS driver_id,
+         sum(coalesce(r.points, 0)::DECIMAL(20, 6)) AS points, count(*) FILTER (r.position = '1') AS wins
+  FROM (SELECT DISTINCT ON (resultId) * FROM results) r JOIN races ra ON r.raceId = ra.raceId
+  WHERE ra.year IS NOT NULL AND ra.round IS NOT NULL GROUP BY ALL),
+so_far AS (
+  SELECT k.race_year, k.round, s.driver_id, coalesce(sum(s.points) FILTER (s.round = k.round), 0) AS round_points,
+         sum(s.points) AS total_points, sum(s.wins)::BIGINT AS wins
+  FROM (SELECT DISTINCT race_year, round FROM scored) k
+  JOIN scored s ON s.race_year = k.race_year AND s.round <= k.round GROUP BY ALL)
+SELECT race_year, round, driver_id, round_points::DOUBLE AS round_points, total_points::DOUBLE AS total_points, wins,
+       rank() OVER (PARTITION BY race_year, round ORDER BY total_points DESC, wins DESC)::INTEGER AS rank
+FROM so_far
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import schemas
+from pitwall.functions.jsonx import is_json_array
 from pitwall.functions.temporal import file_name
 from pitwall.operators.lineage import with_file_lineage
 from pitwall.operators.rescue import RESCUED_COLUMN, recover_rescued, repair_money, rescue_cast
@@ -22,7 +23,7 @@ from pitwall.sources.delimited import FILE_MODIFIED, FILE_PATH
 from pitwall.sources.landing import read_landing
 from pitwall.sources.read_files import read_files
 from pitwall.streaming.file_table import StreamingFileTable
-from pitwall.tables.sinks import write_and_read
+from pitwall.tables.sinks import overwrite_parquet, write_and_read
 
 LINEAGE = ["source_file", "file_modified"]
 SALES_COLUMNS = [f.split()[0] for f in schemas.SALES.split(", ")]
@@ -68,6 +69,55 @@ def repair_rescued_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+ORDER_ITEMS = (
+    "ARRAY<STRUCT<coupon: STRING, item_id: STRING, item_name: STRING, price_in_usd: DOUBLE, quantity: BIGINT>>"
+)
+ORDER_COLUMNS = [
+    "order_id", "email", "transaction_time", "total_item_quantity", "purchase_revenue_in_usd", "unique_items",
+    "coupon_code", "items",
+]
+
+
+def order_lines(bronze: DataFrame) -> DataFrame:
+    """Bronze sales lines repaired: typed time and items, revenue and coupon out of the rescued data."""
+    repaired = repair_money(F.get_json_object(RESCUED_COLUMN, "$.purchase_revenue_in_usd"))
+    return bronze.select(
+        "order_id", "email", F.timestamp_micros("transactions_timestamp").alias("transaction_time"),
+        "total_item_quantity", F.coalesce("purchase_revenue_in_usd", repaired).alias("purchase_revenue_in_usd"),
+        "unique_items", recover_rescued("coupon_code").alias("coupon_code"),
+        F.when(is_json_array("items"), F.from_json("items", ORDER_ITEMS)).alias("items"),
+        F.col("_path").alias("source_file"),
+    )
+
+
+def check_orders(lines: DataFrame) -> DataFrame:
+    """One row per order number: the ``order`` if all its lines agree, else ``conflict``.
+
+    Lines agree when the smallest equals the largest, so each task keeps two lines of an order
+    at most, however often one is repeated.
+    """
+    line = F.struct(*ORDER_COLUMNS)
+    ends = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min(line).alias("low"), F.max(line).alias("high"))
+    return ends.select(F.col("low").alias("order"), (~F.col("low").eqNullSafe(F.col("high"))).alias("conflict"))
+
+
+def sales_orders(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean orders, one row each, and the quarantine of lines that give none.
+
+    Under the output folder, ``checked/conflict=false`` holds the orders and ``quarantine`` every
+    line without an order number ('no_order_id') or at odds with another of its order ('conflict').
+    """
+    root = out_dir or workspace(spark, "sales", "orders")
+    lines = order_lines(sales_bronze_frame(spark, source_dir))
+    flat = check_orders(lines).select("order.*", "conflict")
+    checked = write_and_read(flat, f"{root}/checked", ["conflict"])
+    at_odds = checked.where("conflict").select("order_id", "conflict")
+    reason = F.when(F.col("order_id").isNull(), "no_order_id").when(F.col("conflict"), "conflict")
+    aside = lines.join(at_odds, "order_id", "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+    overwrite_parquet(aside.drop("conflict"), f"{root}/quarantine")
+    return checked.where(~F.col("conflict")).select(*ORDER_COLUMNS)
+
+
 def rescued_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed sales file: rows, rows with rescued values and rows with a type fault."""
     bronze = sales_bronze_frame(spark, source_dir, fault_column="_type_fault")
@@ -130,6 +180,20 @@ SELECT path AS file_path, count(*)::BIGINT AS rows, count(_rescued_data)::BIGINT
 FROM ({SALES_TYPED_SQL}) GROUP BY path
 """
 
+_ITEMS_DUCK = '[{"coupon":"VARCHAR","item_id":"VARCHAR","item_name":"VARCHAR","price_in_usd":"DOUBLE","quantity":"BIGINT"}]'
+SALES_ORDERS_SQL = f"""
+WITH b AS (SELECT *, json_extract_string(_rescued_data, '$.purchase_revenue_in_usd') AS t FROM ({SALES_TYPED_SQL})),
+o AS (
+  SELECT DISTINCT order_id, email, make_timestamp(transactions_timestamp) AS transaction_time, total_item_quantity,
+         coalesce(purchase_revenue_in_usd, CASE WHEN regexp_full_match(t, '{_MONEY}')
+                  THEN replace(replace(t, '$', ''), ',', '')::DOUBLE END) AS purchase_revenue_in_usd,
+         unique_items, json_extract_string(_rescued_data, '$.coupon_code') AS coupon_code,
+         CASE WHEN CASE WHEN json_valid(items) THEN json_type(items) END = 'ARRAY'
+              THEN from_json(items, '{_ITEMS_DUCK}') END AS items
+  FROM b WHERE order_id IS NOT NULL)
+SELECT * FROM o QUALIFY count(*) OVER (PARTITION BY order_id) = 1
+"""
+
 
 # ---- Sales files read straight from a landing folder --------------------------------
 

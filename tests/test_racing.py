@@ -30,6 +30,8 @@ CASES = [
     (laps.lap_time_stats, laps.LAP_TIME_STATS_SQL),
     (laps.qualifying_best_times, laps.QUALIFYING_BEST_TIMES_SQL),
     (laps.driver_career_wins, laps.DRIVER_CAREER_WINS_SQL),
+    (laps.stint_pace, laps.STINT_PACE_SQL),
+    (racing.championship_after_round, racing.CHAMPIONSHIP_AFTER_ROUND_SQL),
 ]
 
 
