@@ -444,7 +444,7 @@ FROM n GROUP BY user_id, visit
 
 def read_envelope_files(spark: SparkSession, path: str, landing_root: str | None = None) -> DataFrame:
     """Envelope JSON files with an inferred schema and a rescue column (empty on clean input)."""
-    df = read_files(spark, path, "json", file_path_root=landing_root)
+    df = read_files(spark, path, "json", schema_hints=schemas.ENVELOPE, file_path_root=landing_root)
     return df.select(*ENVELOPE_COLUMNS, RESCUED_COLUMN)
 
 
@@ -472,4 +472,4 @@ DECODED_SCHEMA = (
 
 def read_decoded_events(spark: SparkSession, root: str) -> DataFrame:
     """The rows committed so far to the streaming decoded-events table at ``root``."""
-    return spark.read.schema(DECODED_SCHEMA).parquet(f"{root}/data")
+    return spark.read.schema(DECODED_SCHEMA).parquet(f"{root}/data").drop("batch")

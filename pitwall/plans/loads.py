@@ -7,11 +7,13 @@ twice over the same input: the second run finds nothing new and inserts nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.session import workspace
 from pitwall.sources.landing import read_landing
-from pitwall.tables.incremental import copy_into
+from pitwall.tables.incremental import copy_into, load_folder
 from pitwall.tables.versioned import SchemaMismatchError, VersionedTable
 
 USER_TARGET = "user_id STRING, user_first_touch_timestamp BIGINT"
@@ -24,6 +26,18 @@ def load_users(table: VersionedTable, users: DataFrame) -> dict:
     return copy_into(table, users, "source_file", columns=USER_COLUMNS, merge_schema=True)
 
 
+def load_user_files(table: VersionedTable, folder: str, skip_corrupt_files: bool = False) -> dict:
+    """One load run over a folder of user files: new files only, ``email`` added by schema merge."""
+    return load_folder(table, folder, USER_COLUMNS, merge_schema=True, skip_corrupt_files=skip_corrupt_files)
+
+
+def load_report(spark: SparkSession, runs: Sequence[dict]) -> DataFrame:
+    """The counters of successive load runs, one row each."""
+    counters = ["num_affected_rows", "num_inserted_rows", "num_skipped_corrupt_files"]
+    rows = [(i, *[run[c] for c in counters]) for i, run in enumerate(runs, 1)]
+    return spark.createDataFrame(rows, "run INT, " + ", ".join(f"{c} BIGINT" for c in counters))
+
+
 def load_envelopes(table: VersionedTable, envelopes: DataFrame) -> dict:
     """One load run of landed envelope rows (raw, not decoded): new files only."""
     return copy_into(table, envelopes, "source_file", columns=ENVELOPE_COLUMNS)

@@ -17,12 +17,12 @@ from pitwall import schemas
 from pitwall.functions.jsonx import is_json_array
 from pitwall.functions.temporal import file_name
 from pitwall.operators.lineage import with_file_lineage
-from pitwall.operators.rescue import RESCUED_COLUMN, recover_rescued, repair_money, rescue_cast
+from pitwall.operators.rescue import RESCUED_COLUMN, as_struct_type, recover_rescued, repair_money, rescue_cast
 from pitwall.session import workspace
 from pitwall.sources.delimited import FILE_MODIFIED, FILE_PATH
 from pitwall.sources.landing import read_landing
 from pitwall.sources.read_files import read_files
-from pitwall.streaming.file_table import StreamingFileTable
+from pitwall.streaming.file_table import StreamingFileTable, kept_schema
 from pitwall.tables.sinks import overwrite_parquet, write_and_read
 
 LINEAGE = ["source_file", "file_modified"]
@@ -198,7 +198,8 @@ SELECT * FROM o QUALIFY count(*) OVER (PARTITION BY order_id) = 1
 # ---- Sales files read straight from a landing folder --------------------------------
 
 def read_sales_files(
-    spark: SparkSession, path: str | None, files=None, landing_root: str | None = None, schema: str | None = schemas.SALES
+    spark: SparkSession, path: str | None, files=None, landing_root: str | None = None,
+    schema: T.StructType | str | None = schemas.SALES,
 ) -> DataFrame:
     """Pipe-separated sales files, each bound by its own header, typed with rescue."""
     return read_files(
@@ -209,7 +210,7 @@ def read_sales_files(
 def recover_blank_header(spark: SparkSession, path: str, landing_root: str | None = None) -> DataFrame:
     """Sales files whose first header name is blank: that column is not a named column,
     so it is rescued under ``_c0`` and recovered here as a typed ``order_id``."""
-    df = read_files(spark, path, "csv", sep="|", file_path_root=landing_root)
+    df = read_files(spark, path, "csv", sep="|", schema_hints="email STRING", file_path_root=landing_root)
     return df.select(
         recover_rescued("_c0", "bigint").alias("order_id"),
         F.col("email").cast("string").alias("email"),
@@ -237,15 +238,32 @@ def read_with_schema_hints(
     return df.withColumn("source_file", file_name(FILE_PATH)).drop(FILE_PATH, FILE_MODIFIED)
 
 
-def sales_stream_schema() -> T.StructType:
+def sales_stream_schema(declared: T.StructType | str = schemas.SALES) -> T.StructType:
     """Columns of the sales streaming table: the declared sales columns plus the rescue."""
     return T.StructType(
-        [*T.StructType.fromDDL(schemas.SALES).fields, T.StructField(RESCUED_COLUMN, T.StringType())]
+        [*as_struct_type(declared).fields, T.StructField(RESCUED_COLUMN, T.StringType())]
     )
 
 
+def inferred_sales_schema(spark: SparkSession, landing: str, root: str) -> T.StructType:
+    """Columns and types of the sales files at hand when the table at ``root`` is first opened.
+
+    They are kept: what later files have beyond them, or of another type, is rescued.
+    """
+
+    def infer() -> T.StructType:
+        found = read_sales_files(spark, landing, schema=None)
+        return found.drop(RESCUED_COLUMN, FILE_PATH, FILE_MODIFIED).schema
+
+    return kept_schema(spark, root, infer)
+
+
 def sales_streaming_table(
-    spark: SparkSession, landing: str, root: str, max_files_per_refresh: int | None = None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    max_files_per_refresh: int | None = None,
+    declared: T.StructType | str = schemas.SALES,
 ) -> StreamingFileTable:
     """The sales streaming table over a landing folder of pipe-separated files.
 
@@ -253,10 +271,10 @@ def sales_streaming_table(
     relative to the landing folder.
     """
 
-    schema = sales_stream_schema()
+    schema = sales_stream_schema(declared)
 
     def load(session: SparkSession, paths) -> DataFrame:
-        return read_sales_files(session, None, files=paths, landing_root=landing).select(*schema.fieldNames())
+        return read_sales_files(session, None, files=paths, landing_root=landing, schema=declared).select(*schema.fieldNames())
 
     return StreamingFileTable(
         spark, root, landing, load, schema, max_files_per_refresh=max_files_per_refresh,

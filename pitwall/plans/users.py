@@ -11,10 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall import schemas
 from pitwall.functions.temporal import micros_to_date
 from pitwall.operators.lineage import with_file_lineage
+from pitwall.operators.rescue import RESCUED_COLUMN
 from pitwall.session import workspace
 from pitwall.sources.landing import read_landing
+from pitwall.sources.read_files import read_files
 from pitwall.tables.sinks import write_and_read
 
 BRONZE_COLUMNS = [
@@ -34,6 +37,15 @@ def users_bronze(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     return write_and_read(users_bronze_frame(spark, source_dir), out_dir or workspace(spark, "bronze", "users"))
 
 
+def read_user_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of Parquet user files as one table, with every column that any file has.
+
+    ``email`` is NULL for files without it, and there even if no file has it.
+    """
+    found = read_files(spark, path, "parquet", schema_hints=schemas.USERS)
+    return found.select("user_id", "user_first_touch_timestamp", "email", RESCUED_COLUMN)
+
+
 def rows_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per source file name in the users bronze table."""
     return users_bronze_frame(spark, source_dir).groupBy("source_file").agg(F.count(F.lit(1)).alias("total"))

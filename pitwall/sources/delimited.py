@@ -34,21 +34,22 @@ BLANK_NAME = re.compile(r"_c[0-9]+")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _open(uri: str):
+def open_file(uri: str):
+    """A stored file, opened in a task through pyarrow's file systems."""
     from pyarrow import fs
 
     if uri.startswith("file:"):
         path = uri[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
-        return fs.LocalFileSystem().open_input_stream(path)
+        return fs.LocalFileSystem().open_input_file(path)
     filesystem, inner = fs.FileSystem.from_uri(uri)
-    return filesystem.open_input_stream(inner)
+    return filesystem.open_input_file(inner)
 
 
 def _first_line(uri: str) -> str:
     buf = b""
-    with _open(uri) as stream:
+    with open_file(uri) as stream:
         while b"\n" not in buf:
             chunk = stream.read(65536)
             if not chunk:

@@ -119,10 +119,17 @@ def read_files(
     Without ``schema`` the types are inferred from the data and the rescue column is
     always added; with a declared schema it is added when ``rescued_column`` is given.
     ``file_path_root`` makes the rescued ``_file_path`` and ``_file_path`` column
-    relative to that folder. ``files`` skips the listing (used by incremental reads). ``csv_options`` are ``header``, ``quote``, ``escape`` and
-    ``multi_line`` of :func:`read_delimited_groups`.
+    relative to that folder. ``files`` skips the listing (used by incremental reads).
+    ``csv_options`` are ``header``, ``quote``, ``escape`` and ``multi_line`` of
+    :func:`read_delimited_groups`. A folder without files gives no rows, with the declared or
+    hinted columns, and is refused if there are none.
     """
     files = list(files) if files is not None else list_files(spark, path, glob)
+    if not files and (schema is not None or schema_hints):
+        known = apply_hints(as_struct_type(schema if schema is not None else schema_hints), schema_hints)
+        lineage = f"{rescued_column or RESCUED_COLUMN} STRING, {FILE_PATH} STRING, {FILE_MODIFIED} TIMESTAMP"
+        empty = spark.createDataFrame([], T.StructType([*known.fields, *as_struct_type(lineage).fields]))
+        return empty.drop(RESCUED_COLUMN) if schema is not None and rescued_column is None else empty
     if not files:
         raise ValueError(f"no data files under {path}")
     fmt = (format or detect_format(files)).lower()

@@ -5,6 +5,7 @@
     data/batch=<id>/        rows appended by micro-batch <id>
     _checkpoint/            the stream's progress: which files were already read
     _refresh_history/       one row per refresh (file, rows, status)
+    _after_drop/<n>/        the same again for the table made after the n-th drop
 
 A refresh is one ``availableNow`` run of a Structured Streaming query over the landing
 folder: it reads only files the checkpoint has not seen, then stops. The stream carries
@@ -17,6 +18,7 @@ replayed after a failure rewrites the same folder, so a restart never adds a row
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.sources.read_files import relative_path
+from pitwall.tables.sinks import file_system
 
 HISTORY = T.StructType(
     [
@@ -65,6 +68,24 @@ class StreamingFileTable:
         self.max_files = max_files_per_refresh
         self.landing_root = landing_root
 
+    def _home(self) -> str:
+        """The folder of the table's data and state: a new one after each drop."""
+        drops = self._drops()
+        return f"{self.root}/_after_drop/{drops}" if drops else self.root
+
+    def _drops(self) -> int:
+        files, at = file_system(self.spark, self.root)
+        dropped = at(f"{self.root}/_after_drop")
+        return len(files.listStatus(dropped)) if files.exists(dropped) else 0
+
+    def drop(self) -> None:
+        """Forget the table's rows, history and progress: the next refresh reads every file again.
+
+        The files stay in place for their owner to delete.
+        """
+        files, at = file_system(self.spark, self.root)
+        files.mkdirs(at(f"{self.root}/_after_drop/{self._drops() + 1}"))
+
     def _stream(self) -> DataFrame:
         reader = (
             self.spark.readStream.format("binaryFile")
@@ -78,17 +99,18 @@ class StreamingFileTable:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.load(self.landing).select("path")
 
-    def _append_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _append_batch(self, batch: DataFrame, batch_id: int) -> int:
+        """Append the files of one micro-batch; returns their number."""
         # Only file names reach the driver; the rows are read by the batch reader.
         paths = sorted(r.path for r in batch.select("path").distinct().collect())
         if not paths:
-            return
+            return 0
         rows = self.load(self.spark, paths)
         written = Observation(f"batch_{uuid.uuid4().hex}")
         (
             rows.observe(written, F.count(F.lit(1)).alias("n"))
             .write.mode("overwrite")
-            .parquet(f"{self.root}/data/batch={batch_id}")
+            .parquet(f"{self._home()}/data/batch={batch_id}")
         )
         shown = (
             self.spark.createDataFrame([(p,) for p in paths], "p STRING")
@@ -99,6 +121,7 @@ class StreamingFileTable:
             batch_id, shown[0].p if len(shown) == 1 else None, len(paths), int(written.get["n"]), "COMPLETED",
             key=f"batch={batch_id}",
         )
+        return len(paths)
 
     def _log(self, batch_id, file_path, num_files, rows, status, key) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -106,7 +129,7 @@ class StreamingFileTable:
             self.spark.createDataFrame([(batch_id, now, file_path, num_files, rows, status)], HISTORY)
             .coalesce(1)
             .write.mode("overwrite")
-            .parquet(f"{self.root}/_refresh_history/{key}")
+            .parquet(f"{self._home()}/_refresh_history/{key}")
         )
 
     def refresh(self) -> int:
@@ -114,33 +137,34 @@ class StreamingFileTable:
 
         A refresh that finds no new file still logs a row, with no file and 0 rows.
         """
+        appended: list[int] = []
         query = (
             self._stream()
-            .writeStream.foreachBatch(self._append_batch)
-            .option("checkpointLocation", f"{self.root}/_checkpoint")
+            .writeStream.foreachBatch(lambda batch, batch_id: appended.append(self._append_batch(batch, batch_id)))
+            .option("checkpointLocation", f"{self._home()}/_checkpoint")
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
-        ran = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+        ran = sum(1 for files in appended if files)
         if ran == 0:
             self._log(None, None, 0, 0, "COMPLETED", key=f"empty-{uuid.uuid4().hex}")
         return ran
 
     def read(self) -> DataFrame:
         """The table's rows (empty with the table schema before the first refresh)."""
-        try:
-            df = self.spark.read.schema(self.schema).parquet(f"{self.root}/data")
-            return df.select(*self.schema.fieldNames())
-        except Exception:
+        files, at = file_system(self.spark, self.root)
+        data = f"{self._home()}/data"
+        if not files.exists(at(data)):
             return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(data).select(*self.schema.fieldNames())
 
     def history(self) -> DataFrame:
         """One row per refresh in order: ``refresh`` (1, 2, ...), file, rows, status."""
         log = (
             self.spark.read.schema(HISTORY)
             .option("recursiveFileLookup", True)
-            .parquet(f"{self.root}/_refresh_history")
+            .parquet(f"{self._home()}/_refresh_history")
         )
         # The log has one small row per refresh, so one ordered window is cheap.
         order = Window.orderBy("completed_at", F.coalesce("batch_id", F.lit(1 << 62)))
@@ -149,21 +173,33 @@ class StreamingFileTable:
         )
 
 
-def stream_files_to_parquet(
-    spark: SparkSession,
-    source: DataFrame,
-    root: str,
-) -> int:
-    """Run a streaming DataFrame once over everything available into a Parquet file sink.
+def stream_files_to_parquet(spark: SparkSession, source: DataFrame, root: str) -> int:
+    """Append everything that a streaming DataFrame has to read to the Parquet data at ``root``.
 
-    The file sink's own commit log makes each micro-batch's files visible exactly once.
-    Returns the number of input rows of this run.
+    Each micro-batch overwrites its own folder, so one that is replayed adds nothing twice.
+    Returns the number of rows of this run.
     """
+    appended: list[int] = []
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        written = Observation(f"batch_{uuid.uuid4().hex}")
+        batch.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{root}/data/batch={batch_id}")
+        appended.append(int(written.get["n"]))
+
     query = (
-        source.writeStream.format("parquet")
+        source.writeStream.foreachBatch(append)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
-        .start(f"{root}/data")
+        .start()
     )
     query.awaitTermination()
-    return sum(p.get("numInputRows", 0) for p in query.recentProgress)
+    return sum(appended)
+
+
+def kept_schema(spark: SparkSession, root: str, infer: Callable[[], T.StructType]) -> T.StructType:
+    """The schema kept at ``root``; the first call infers and writes it."""
+    files, at = file_system(spark, root)
+    path = f"{root.rstrip('/')}/_schema"
+    if not files.exists(at(f"{path}/_SUCCESS")):
+        spark.createDataFrame([(infer().json(),)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
+    return T.StructType.fromJson(json.loads(spark.read.text(path).first().value))

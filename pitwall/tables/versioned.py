@@ -152,7 +152,7 @@ class VersionedTable:
         e = self._entry()
         if not e.file_dirs:
             return self.spark.createDataFrame([], "path STRING")
-        return self.spark.read.schema("path STRING").parquet(*e.file_dirs)
+        return self.spark.read.schema("path STRING").parquet(*e.file_dirs).select("path")
 
     # ---- writing -----------------------------------------------------------------------
 
@@ -199,45 +199,35 @@ class VersionedTable:
         entries.append(Row(**dict(zip(names, (version, *row)))))
         return version
 
+    def write_paths(self, paths: DataFrame) -> tuple[str, int]:
+        """Write the distinct source files of ``paths`` (column ``path``); their folder and number."""
+        seen, folder = Observation(f"paths_{uuid.uuid4().hex}"), self.new_dir("files")
+        paths.distinct().observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(folder)
+        return folder, int(seen.get["n"])
+
     def append(
         self,
         df: DataFrame,
         operation: str = "WRITE",
         merge_schema: bool = False,
-        file_column: str | None = None,
+        file_dir: str | None = None,
+        new_files: int = 0,
         parameters: Mapping[str, str] | None = None,
     ) -> dict:
         """Append ``df`` as a new version.
 
-        With ``file_column``, that column names each row's source file: it is not stored
-        with the rows, and the distinct paths are recorded as loaded files in the same
-        version. The paths are gathered while the rows are written (an observed metric),
-        so the new rows are read once. Columns the table lacks are refused unless
+        ``file_dir`` holds the paths of the ``new_files`` source files that the rows come from;
+        the same version records them as loaded. Columns the table lacks are refused unless
         ``merge_schema``; a table without columns takes the schema of ``df``.
         """
         e = self._entry()
-        rows = df.drop(file_column) if file_column else df
-        schema = evolve_schema(T.StructType.fromJson(json.loads(e.schema_json)), rows.schema, merge_schema)
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if file_column:
-            metrics.append(F.collect_set(F.col(file_column).cast("string")).alias("files"))
-        obs = Observation(f"append_{uuid.uuid4().hex}")
-        observed = df.observe(obs, *metrics)
-        data_dir = self.new_dir("data")
-        align(observed.drop(file_column) if file_column else observed, schema).write.mode("error").parquet(data_dir)
-        inserted = int(obs.get["rows"])
-        file_dirs = list(e.file_dirs)
-        num_files = e.num_files
-        if file_column:
-            # File names only: one small row per loaded file.
-            paths = sorted(obs.get["files"] or [])
-            file_dir = self.new_dir("files")
-            self.spark.createDataFrame([(p,) for p in paths], "path STRING").write.mode("error").parquet(file_dir)
-            file_dirs.append(file_dir)
-            num_files += len(paths)
+        schema = evolve_schema(T.StructType.fromJson(json.loads(e.schema_json)), df.schema, merge_schema)
+        written = Observation(f"append_{uuid.uuid4().hex}")
+        data_dir = self.write_data(align(df.observe(written, F.count(F.lit(1)).alias("rows")), schema))
+        inserted = int(written.get["rows"])
         version = self._commit(
-            operation, schema, [*e.data_dirs, data_dir], file_dirs, e.rows_after + inserted,
-            inserted=inserted, parameters=parameters, num_files=num_files,
+            operation, schema, [*e.data_dirs, data_dir], [*e.file_dirs, *([file_dir] if file_dir else [])],
+            e.rows_after + inserted, inserted=inserted, parameters=parameters, num_files=e.num_files + new_files,
         )
         return {"version": version, "num_affected_rows": inserted, "num_inserted_rows": inserted}
 

@@ -69,3 +69,28 @@ def test_decoded_events_stream_restarts(spark, scratch_dir):
     rows = {r.offset: r for r in events.read_decoded_events(spark, root).collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[2].decoded_value is None and rows[1].decoded_key == "u1"
+
+
+def test_dropping_a_table_drops_its_state(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    _write(f"{landing}/000.csv", HEADER + "\n1|a@x|10|1|5.5|1|[]\n")
+    table = sales.sales_streaming_table(spark, landing, root)
+    assert table.refresh() == 1
+    table.drop()
+    assert table.read().count() == 0
+    assert sales.sales_streaming_table(spark, landing, root).refresh() == 1
+    assert (table.read().count(), table.history().count()) == (1, 1)
+
+
+def test_an_inferred_schema_is_kept(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    _write(f"{landing}/000.csv", "order_id|email\n1|a@x\n")
+    schema = sales.inferred_sales_schema(spark, landing, root)
+    assert schema.simpleString() == "struct<order_id:int,email:string>"
+    _write(f"{landing}/001.csv", "order_id|email|coupon\nx2|b@x|SAVE\n")
+    assert sales.inferred_sales_schema(spark, landing, root) == schema
+    table = sales.sales_streaming_table(spark, landing, root, declared=schema)
+    table.refresh()
+    rows = {r.email: r for r in table.read().collect()}
+    assert rows["a@x"].order_id == 1 and rows["b@x"].order_id is None
+    assert "x2" in rows["b@x"]._rescued_data and "SAVE" in rows["b@x"]._rescued_data

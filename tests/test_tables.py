@@ -217,3 +217,26 @@ def test_failed_write_adds_no_version_and_records_no_file(spark, scratch_dir):
     assert fresh.latest_version() == 1
     assert [r.a for r in fresh.read().collect()] == ["x"]
     assert [r.path for r in fresh.loaded_files().collect()] == ["f1"]
+
+
+def test_a_folder_is_loaded_once(spark, scratch_dir):
+    from pitwall.tables.incremental import CorruptFileError, load_folder
+
+    landing = f"{scratch_dir}/in %20"
+    spark.createDataFrame([("x",), ("y",)], "a string").coalesce(1).write.parquet(f"{landing}/1")
+    t = VersionedTable.create(spark, f"{scratch_dir}/table")
+    assert load_folder(t, landing)["num_inserted_rows"] == 2
+    loaded = t.loaded_files().first().path
+    # Made-up damage: the loaded file is not opened again, and a new one is no Parquet file.
+    with open(loaded.removeprefix("file:"), "wb") as out:
+        out.write(b"PAR1")
+    assert load_folder(t, landing) == {"num_affected_rows": 0, "num_inserted_rows": 0, "num_skipped_corrupt_files": 0}
+    with open(f"{landing}/broken.parquet", "wb") as out:
+        out.write(b"PAR1 but nothing more PAR1")
+    spark.createDataFrame([("z", 1)], "a string, b int").coalesce(1).write.parquet(f"{landing}/2")
+    with pytest.raises(CorruptFileError):
+        load_folder(t, landing, merge_schema=True)
+    assert t.latest_version() == 1 and t.loaded_files().count() == 1
+    found = load_folder(t, landing, merge_schema=True, skip_corrupt_files=True)
+    assert (found["num_inserted_rows"], found["num_skipped_corrupt_files"]) == (1, 1)
+    assert t.schema().simpleString() == "struct<a:string,b:int>" and t.loaded_files().count() == 2
