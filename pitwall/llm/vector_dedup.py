@@ -1,7 +1,8 @@
-"""Near-duplicate embeddings: neighbours in several random sort orders, verified by cosine."""
+"""Near-duplicate embeddings: all pairs of small labels, and of random buckets of large ones."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,9 @@ from pitwall.llm.staging import stage
 from pitwall.sources.landing import read_landing
 
 MIN_COSINE = 0.93
-PASSES = 10
-NEIGHBOURS = 16  # rows compared after each one in a sort order
-BITS = 62  # random hyperplanes whose sides make up a sort key
+BUCKET = 1024  # vectors of a large label that share a bucket on average, at most
+WHOLE = 4 * BUCKET  # labels and buckets up to this size are compared in one task
+MISSED = 0.01  # chance that a pair at the least cosine shares no bucket in any pass
 BLOCK = 1024  # vectors of a component compared at a time
 SEED = 11
 
@@ -38,52 +39,83 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def near_pairs(nodes: DataFrame, min_cosine: float, passes: int, neighbours: int) -> DataFrame:
-    """Pairs ``a, b`` of ``nodes`` (node, label, embedding) whose cosine is ``min_cosine`` or more.
+def passes_needed(bits: int, min_cosine: float) -> int:
+    """Passes after which a pair at ``min_cosine`` has shared a bucket, but for a chance of ``MISSED``.
 
-    Each pass sorts all vectors by label and by the sides of random hyperplanes that they lie
-    on, and compares each with those that follow. Similar vectors share long key prefixes in
-    some pass. Passes are sorted together, as one table.
+    A random hyperplane leaves a pair at angle x on one side with probability 1 - x / pi.
     """
+    together = (1 - math.acos(min_cosine) / math.pi) ** bits
+    return 1 if together == 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
+def spanning_edges(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect the rows which the symmetric matrix ``near`` connects, one per row at most."""
+    root = np.full(len(near), -1)
+    for first in np.flatnonzero(near.any(axis=1)):
+        if root[first] < 0:
+            reached = np.array([first])
+            while len(reached):
+                root[reached] = first
+                reached = np.flatnonzero(near[reached].any(axis=0) & (root < 0))
+    at = np.flatnonzero((root >= 0) & (root != np.arange(len(root))))
+    return root[at], at
+
+
+def near_pairs(nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """Edges ``a, b`` that connect ``nodes`` (node, label, embedding) whose cosine is ``min_cosine`` or more.
+
+    In a label of up to ``WHOLE`` vectors all pairs are compared. The vectors of a larger one are
+    dealt into buckets by the sides of random hyperplanes that they lie on, and all pairs of a
+    bucket are compared. The number of hyperplanes grows with the label, and with it the number
+    of passes, so that as few pairs are missed in a large label as in a small one. A bucket of
+    more than ``WHOLE`` vectors is dealt into blocks, and each pair of blocks is a task of its own.
+    """
+    bits = F.when(F.col("n") > WHOLE, F.ceil(F.log2(F.col("n") / BUCKET))).otherwise(0).cast("int")
+    labels = nodes.groupBy("label").agg(F.count("*").alias("n")).select("label", bits.alias("bits"))
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            sizes = batch.column(2).value_lengths().to_numpy()
-            for size in np.unique(sizes):  # vectors of other lengths never match
-                part = batch.filter(pa.array(sizes == size))
-                matrix = unit_vectors(part.column(2))
-                for number in range(passes):
-                    planes = np.random.default_rng([SEED, number, size]).standard_normal((size, BITS))
-                    key = (matrix @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64))
-                    columns = [pa.array(np.full(len(key), number, np.int64)), pa.array(np.full(len(key), size, np.int64)), part.column(1), pa.array(key), part.column(0), part.column(2)]
-                    yield pa.RecordBatch.from_arrays(columns, ["pass", "size", "label", "key", "node", "embedding"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch] if tail is None else [tail, batch]).combine_chunks()
-            rows = table.to_batches()[0]
-            kind = np.stack([rows.column(k).to_numpy().astype(np.int64) for k in range(3)], axis=1)
-            node, edges = rows.column(4).to_numpy(), np.flatnonzero(np.diff(kind[:, 1], prepend=-1, append=-1))
-            found = []
-            for low, high in zip(edges, edges[1:], strict=False):
-                matrix = unit_vectors(rows.column(5).slice(low, high - low))
-                for step in range(1, min(neighbours, high - low - 1) + 1):
-                    same = (kind[low : high - step] == kind[low + step : high]).all(axis=1)
-                    near = same & (np.einsum("ij,ij->i", matrix[:-step], matrix[step:]) >= min_cosine)
-                    at = np.flatnonzero(near) + low
-                    found.append(np.stack([node[at], node[at + step]]))
-            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1) if found else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-            tail = rows.slice(max(0, len(node) - neighbours))
-
-    keyed = nodes.select("node", "label", "embedding").mapInArrow(add_keys, "pass bigint, size bigint, label bigint, key bigint, node bigint, embedding array<float>")
-    order = ["pass", "size", "label", "key", "node"]
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a bigint, b bigint").distinct()
+            sizes, planes = batch.column(2).value_lengths().to_numpy(), batch.column(3).to_numpy()
+            for size, count in np.unique(np.stack([sizes, planes]), axis=1).T.tolist():
+                part = batch.filter(pa.array((sizes == size) & (planes == count)))
+                passes = passes_needed(count, min_cosine)
+                normals = np.random.default_rng([SEED, size, count]).standard_normal((size, passes * count))
+                sides = (unit_vectors(part.column(2)) @ normals > 0).reshape(len(part), passes, count)
+                keys = (sides @ (1 << np.arange(count, dtype=np.int64))).astype(np.int64).ravel()
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * passes), pa.array(keys))
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], lists], ["node", "label", "embedding", "keys"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("block")
+        matrix, node, block = unit_vectors(group["embedding"].combine_chunks()), group["node"].to_numpy(), group["block"].to_numpy()
+        near = np.zeros((len(node), len(node)), bool)
+        cut = int(np.searchsorted(block, block[0], "right")) if group["low"][0] != group["high"][0] else 0
+        for row in range(0, cut or len(node), BLOCK):
+            rows = slice(row, min(row + BLOCK, cut or len(node)))
+            near[rows, cut:] = matrix[rows] @ matrix[cut:].T >= min_cosine
+        if cut:
+            near[cut:, :cut] = near[:cut, cut:].T
+        else:
+            np.fill_diagonal(near, False)
+        a, b = spanning_edges(near)
+        return pa.table({"a": node[a], "b": node[b]})
+
+    keyed = nodes.select("node", "label", "embedding").join(labels, "label").select("node", "label", "embedding", "bits")
+    keyed = keyed.mapInArrow(add_keys, "node bigint, label bigint, embedding array<float>, keys array<bigint>")
+    bucket = ["label", "size", "pass", "key"]
+    keyed = keyed.select("node", "label", "embedding", F.size("embedding").alias("size"), F.posexplode("keys").alias("pass", "key"))
+    crowded = keyed.groupBy(*bucket).agg(F.count("*").alias("n")).where(F.col("n") > WHOLE)
+    crowded = crowded.select(*bucket, F.ceil(F.col("n") / WHOLE * 2).alias("blocks"))
+    dealt = deal(keyed.join(F.broadcast(crowded), bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("bigint"))))
+    columns = [*bucket, "low", "high"]
+    return dealt.select(*columns, "block", "node", "embedding").groupBy(*columns).applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def deal(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` (node, blocks, others) into blocks, and repeat each for every pair ``low, high`` that its block is in."""
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
 
 def count_links(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -94,10 +126,7 @@ def count_links(members: DataFrame, min_cosine: float) -> DataFrame:
     that counts are whole and memory is bounded.
     """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = members.join(sizes, "component").withColumn("block", block)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    dealt = deal(members.join(sizes, "component"))
 
     def count(group: pa.Table) -> pa.Table:
         matrix, node = unit_vectors(group["embedding"].combine_chunks()), group["node"].to_numpy()
@@ -115,7 +144,7 @@ def count_links(members: DataFrame, min_cosine: float) -> DataFrame:
     return parts.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
-def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, neighbours: int = NEIGHBOURS) -> DataFrame:
+def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Link ``vectors`` (vec_id, embedding, label) of one label that are nearly parallel.
 
     Returns per row ``vec_id, n_links, component_id, kept``. Equal vectors are grouped first
@@ -133,7 +162,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int
         F.col("vec_id").cast("bigint"), F.col("label").cast("bigint"), F.col("embedding").cast("array<float>")
     ).withColumns({"usable": F.coalesce(usable, F.lit(False)), "key": key})
     nodes = stage(distinct_vectors(rows), "vectors")
-    components = stage(connected_components(near_pairs(nodes, min_cosine, passes, neighbours)), "vector-components")
+    components = stage(connected_components(near_pairs(nodes, min_cosine)), "vector-components")
     members = nodes.join(components, "node")
     linked = count_links(members.select("component", "node", "embedding", "copies"), min_cosine)
     found = nodes.select("key", "node", "copies").join(components, "node", "left").join(linked, "node", "left")

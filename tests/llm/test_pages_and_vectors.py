@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 
 from pitwall.llm import vector_dedup, warc
 from pitwall.llm.main_text import extract, main_text
@@ -58,5 +59,25 @@ def test_links_match_brute_force(spark):
     assert sum(found[k] == want[k] for k in want) >= 0.99 * len(want)
 
 
+def test_pairs_of_a_large_label_are_found(spark):
+    rng = np.random.default_rng(7)
+    first, other = (rng.standard_normal((30_000, 32)) for _ in range(2))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (first * other).sum(axis=1, keepdims=True) * first
+    second = 0.932 * first + (1 - 0.932**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = pa.array(np.concatenate([first, second]).astype(np.float32).tolist(), pa.list_(pa.float32()))
+    table = pa.table({"vec_id": np.arange(60_000), "embedding": vectors, "label": np.zeros(60_000, np.int64)})
+    found = vector_dedup.link_vectors(spark.createDataFrame(table))
+    assert found.where("vec_id >= 30000 and component_id = vec_id - 30000 and n_links = 1").count() >= 0.985 * 30_000
+
+
+def test_a_crowded_bucket_is_compared_whole(spark):
+    rng = np.random.default_rng(8)
+    near = rng.standard_normal(16) + 0.01 * rng.standard_normal((5000, 16))
+    rows = pa.table({"vec_id": np.arange(5000), "embedding": pa.array(near.tolist(), pa.list_(pa.float32())), "label": np.zeros(5000, np.int64)})
+    found = vector_dedup.link_vectors(spark.createDataFrame(rows))
+    assert found.where("component_id = 0 and n_links = 4999").count() == 5000
+
+
 def test_no_vectors(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
