@@ -13,7 +13,8 @@ from pitwall.llm.text_arrays import LOWER_VALUES, WORDS, buffers, find_runs, has
 from pitwall.sources.landing import read_landing
 
 MIN_UNIT_WORDS = 4  # shorter units are only compared together with a neighbour
-MIN_PASSAGE_WORDS = 30
+MIN_PASSAGE_WORDS = 24  # whole units; the ends of a passage mostly lie in units that are cut
+PLAIN_WORDS = 6  # after so many words without another sign, hashes begin units
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
@@ -21,9 +22,10 @@ class Units:
     """The lines, sentences and capitalised phrases of texts, as spans of their bytes.
 
     A unit begins with a text's or line's first word, after a full stop, question or exclamation
-    mark, and at a capital letter (ASCII or Latin-1). One word in 32, picked by its hash, begins
-    one too, which cuts text without punctuation. These places show in the words around them
-    alone, so a passage has the same units wherever it stands. The digest of a short unit also
+    mark, and at a capital letter (ASCII or Latin-1). Where ``PLAIN_WORDS`` words go by without such
+    a sign, one word in four, picked by its hash, begins one too, which cuts text without
+    punctuation. These places show in the words just before them, so a passage has the same units
+    wherever it stands, but for its first words. The digest of a short unit also
     covers the unit before it, or after it at the beginning of a text.
     """
 
@@ -38,9 +40,11 @@ class Units:
             second = self.data[np.minimum(starts + 1, len(self.data) - 1)]
             capital = (initial >= 65) & (initial <= 90) | (initial == 0xC3) & (second >= 0x80) & (second <= 0x9E)
             first[1:] = (lines[starts[1:]] > lines[ends[:-1]]) | SENTENCE_ENDS[self.data[ends[:-1] - 1]] | capital[1:]
-            first |= words % np.uint64(32) == 0
             text_words = np.searchsorted(starts, self.begins[:-1])
             first[text_words[text_words < len(starts)]] = True
+            places = np.arange(len(starts))
+            plain = places - np.maximum.accumulate(np.where(first, places, 0)) >= PLAIN_WORDS
+            first |= plain & (words % np.uint64(4) == 0)
         at = np.flatnonzero(first)
         after = np.append(at[1:], len(starts)) if len(at) else at
         self.sizes = after - at

@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings: all pairs of small labels, and of random buckets of large ones."""
+"""Near-duplicate embeddings: neighbours in several sorted orders are compared, and what is close is united."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
@@ -15,12 +15,14 @@ from pitwall.llm.staging import stage
 from pitwall.sources.landing import read_landing
 
 MIN_COSINE = 0.93
-BUCKET = 1024  # vectors of a large label that share a bucket on average, at most
-WHOLE = 4 * BUCKET  # labels and buckets up to this size are compared in one task
-MISSED = 0.01  # chance that a pair at the least cosine shares no bucket in any pass
+WINDOW = 256  # vectors before and after each in sorted order that it is compared with, at least
+KEY_BITS = 40  # random hashes to a sort key; enough to tell a billion vectors apart
+MISSED = 0.005  # chance that a pair at the least cosine is not met in any pass
 BLOCK = 1024  # vectors of a component compared at a time
 SEED = 11
 
+ROWS = "size int, label bigint, pass int, key bigint, node bigint, embedding array<float>"
+
 
 def unit_vectors(column: pa.ListArray) -> np.ndarray:
     """The rows as a matrix of length-1 vectors in double precision."""
@@ -39,13 +41,15 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def passes_needed(bits: int, min_cosine: float) -> int:
-    """Passes after which a pair at ``min_cosine`` has shared a bucket, but for a chance of ``MISSED``.
+def passes_needed(rows: Column, min_cosine: float) -> Column:
+    """Sorted orders after which a pair at ``min_cosine`` among ``rows`` vectors has been met, but for a chance of ``MISSED``.
 
-    A random hyperplane leaves a pair at angle x on one side with probability 1 - x / pi.
+    A random hyperplane leaves a pair at angle x on one side with probability 1 - x / pi. As many vectors
+    as a window holds share their first log2(rows / ``WINDOW``) hashes, so a pair that shares these is met.
     """
-    together = (1 - math.acos(min_cosine) / math.pi) ** bits
-    return 1 if together == 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
+    hashes = F.greatest(F.log2(rows / WINDOW), F.lit(0.0))
+    met = F.pow(F.lit(1 - math.acos(min_cosine) / math.pi), hashes)
+    return F.when(hashes == 0, 1).otherwise(F.ceil(math.log(MISSED) / F.log1p(-met))).cast("int")
 
 
 def spanning_edges(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,54 +65,81 @@ def spanning_edges(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return root[at], at
 
 
+def close_edges(rows: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect the ``rows`` of one label and pass whose cosine is ``min_cosine`` or more."""
+    found = [(np.zeros(0, np.int64),) * 2]
+    size, node = rows["size"].to_numpy(), rows["node"].to_numpy()
+    label, number = rows["label"].to_numpy(), rows["pass"].to_numpy()
+    cuts = np.flatnonzero(np.diff(size)) + 1
+    for first, last in zip([0, *cuts], [*cuts, len(size)], strict=True):
+        part = slice(first, last)
+        matrix = unit_vectors(rows["embedding"].slice(first, last - first).combine_chunks())
+        near = matrix @ matrix.T >= min_cosine
+        near &= (label[part, None] == label[part]) & (number[part, None] == number[part])
+        np.fill_diagonal(near, False)
+        a, b = spanning_edges(near)
+        found.append((node[part][a], node[part][b]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def near_pairs(nodes: DataFrame, min_cosine: float) -> DataFrame:
     """Edges ``a, b`` that connect ``nodes`` (node, label, embedding) whose cosine is ``min_cosine`` or more.
 
-    In a label of up to ``WHOLE`` vectors all pairs are compared. The vectors of a larger one are
-    dealt into buckets by the sides of random hyperplanes that they lie on, and all pairs of a
-    bucket are compared. The number of hyperplanes grows with the label, and with it the number
-    of passes, so that as few pairs are missed in a large label as in a small one. A bucket of
-    more than ``WHOLE`` vectors is dealt into blocks, and each pair of blocks is a task of its own.
+    In each pass the vectors of a label are sorted by the sides of random hyperplanes that they lie
+    on, one hyperplane after another, and each is compared with its neighbours in this order. The
+    number of passes grows with the label, so that as few pairs are missed in a large label as in a small one.
+    Tasks take stretches of the sorted rows, of even size however alike the vectors are. The ends
+    of a stretch are compared with the beginning of the next one afterwards.
     """
-    bits = F.when(F.col("n") > WHOLE, F.ceil(F.log2(F.col("n") / BUCKET))).otherwise(0).cast("int")
-    labels = nodes.groupBy("label").agg(F.count("*").alias("n")).select("label", bits.alias("bits"))
+    labels = nodes.groupBy("label").agg(passes_needed(F.count("*"), min_cosine).alias("passes"))
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, planes = batch.column(2).value_lengths().to_numpy(), batch.column(3).to_numpy()
-            for size, count in np.unique(np.stack([sizes, planes]), axis=1).T.tolist():
-                part = batch.filter(pa.array((sizes == size) & (planes == count)))
-                passes = passes_needed(count, min_cosine)
-                normals = np.random.default_rng([SEED, size, count]).standard_normal((size, passes * count))
-                sides = (unit_vectors(part.column(2)) @ normals > 0).reshape(len(part), passes, count)
-                keys = (sides @ (1 << np.arange(count, dtype=np.int64))).astype(np.int64).ravel()
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * passes), pa.array(keys))
+            sizes, passes = batch.column(2).value_lengths().to_numpy(), batch.column(3).to_numpy()
+            for size, count in np.unique(np.stack([sizes, passes]), axis=1).T.tolist():
+                part = batch.filter(pa.array((sizes == size) & (passes == count)))
+                normals = np.random.default_rng([SEED, size]).standard_normal((count * KEY_BITS, size))
+                sides = (unit_vectors(part.column(2)) @ normals.T > 0).reshape(len(part), count, KEY_BITS)
+                keys = (sides @ (1 << np.arange(KEY_BITS, dtype=np.int64)[::-1])).ravel()
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * count), pa.array(keys))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], lists], ["node", "label", "embedding", "keys"])
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        task, seen, held = TaskContext.get().partitionId(), 0, None
+        for batch in batches:
+            for row in range(0, len(batch), WINDOW):
+                new = pa.Table.from_batches([batch.slice(row, WINDOW)])
+                if seen < WINDOW:
+                    yield from with_edges(new.slice(0, WINDOW - seen), task - 1)
+                seen += len(new)
+                held = new if held is None else pa.concat_tables([held, new])
+                yield from with_edges(held.slice(0, 0), None, *close_edges(held, min_cosine))
+                held = held.slice(max(0, len(held) - WINDOW))
+        if held is not None:
+            yield from with_edges(held, task)
+
+    def with_edges(ends: pa.Table, border: int | None, a: np.ndarray = (), b: np.ndarray = ()) -> list[pa.RecordBatch]:
+        """Rows of edges, or of the vectors next to a border between tasks."""
+        count = len(ends) + len(a)
+        columns = [pa.array(x, pa.int64()) if len(x) else pa.nulls(count, pa.int64()) for x in (a, b)]
+        columns.append(pa.array([border] * count, pa.int32()))
+        columns += [pa.nulls(count, c.type) if len(a) else c.combine_chunks() for c in ends.columns]
+        return pa.Table.from_arrays(columns, ["a", "b", "border", *ends.column_names]).to_batches()
+
     def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by("block")
-        matrix, node, block = unit_vectors(group["embedding"].combine_chunks()), group["node"].to_numpy(), group["block"].to_numpy()
-        near = np.zeros((len(node), len(node)), bool)
-        cut = int(np.searchsorted(block, block[0], "right")) if group["low"][0] != group["high"][0] else 0
-        for row in range(0, cut or len(node), BLOCK):
-            rows = slice(row, min(row + BLOCK, cut or len(node)))
-            near[rows, cut:] = matrix[rows] @ matrix[cut:].T >= min_cosine
-        if cut:
-            near[cut:, :cut] = near[:cut, cut:].T
-        else:
-            np.fill_diagonal(near, False)
-        a, b = spanning_edges(near)
-        return pa.table({"a": node[a], "b": node[b]})
+        a, b = close_edges(group.sort_by([(name, "ascending") for name in order]), min_cosine)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    keyed = nodes.select("node", "label", "embedding").join(labels, "label").select("node", "label", "embedding", "bits")
+    order = ["size", "label", "pass", "key", "node"]
+    keyed = nodes.select("node", "label", "embedding").join(labels, "label").select("node", "label", "embedding", "passes")
     keyed = keyed.mapInArrow(add_keys, "node bigint, label bigint, embedding array<float>, keys array<bigint>")
-    bucket = ["label", "size", "pass", "key"]
-    keyed = keyed.select("node", "label", "embedding", F.size("embedding").alias("size"), F.posexplode("keys").alias("pass", "key"))
-    crowded = keyed.groupBy(*bucket).agg(F.count("*").alias("n")).where(F.col("n") > WHOLE)
-    crowded = crowded.select(*bucket, F.ceil(F.col("n") / WHOLE * 2).alias("blocks"))
-    dealt = deal(keyed.join(F.broadcast(crowded), bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("bigint"))))
-    columns = [*bucket, "low", "high"]
-    return dealt.select(*columns, "block", "node", "embedding").groupBy(*columns).applyInArrow(compare, "a bigint, b bigint").distinct()
+    keyed = keyed.select(F.size("embedding").alias("size"), "label", F.posexplode("keys").alias("pass", "key"), "node", "embedding")
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stage(ordered.mapInArrow(scan, f"a bigint, b bigint, border int, {ROWS}"), "vector-neighbours")
+    borders = found.where("border is not null").drop("a", "b").groupBy("border").applyInArrow(compare, "a bigint, b bigint")
+    return found.where("a is not null").select("a", "b").union(borders).distinct()
 
 
 def deal(rows: DataFrame) -> DataFrame:

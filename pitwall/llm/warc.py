@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -54,6 +56,7 @@ def header(fields: dict[str, object]) -> bytes:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages (see :func:`with_revisits`) as WARC files into ``folder``; returns their paths.
 
+    Each record is a gzip member of its own, so that other tools can read it by its position.
     Each task writes its own files under fresh names. Only the files of tasks that succeeded
     are listed, so those of a lost or repeated attempt are never read. Line breaks in a URL
     are percent-encoded.
@@ -68,8 +71,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 if out is None or written > FILE_BYTES:
                     if out:
                         out.close()
-                    paths.append(f"{uuid.uuid4().hex}.warc")
-                    out, written = store.open_output_stream(f"{root}/{paths[-1]}"), 0
+                    paths.append(f"{uuid.uuid4().hex}.warc.gz")
+                    out, written = store.open_output_stream(f"{root}/{paths[-1]}", compression=None), 0
                 revisit = refers_to.is_valid
                 payload = memoryview(b"") if revisit else memoryview(html.as_buffer())
                 url = (url.as_py() or "urn:unknown").replace("\r", "%0D").replace("\n", "%0A")
@@ -85,10 +88,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     "Content-Type": "text/html; charset=utf-8",
                     "Content-Length": len(payload),
                 })
-                out.write(head)
-                for at in range(0, len(payload), CHUNK_BYTES):
-                    out.write(payload[at : at + CHUNK_BYTES])
-                out.write(b"\r\n\r\n")
+                packer = zlib.compressobj(wbits=31)
+                parts = (payload[at : at + CHUNK_BYTES] for at in range(0, len(payload), CHUNK_BYTES))
+                for part in (head, *parts, b"\r\n\r\n"):
+                    out.write(packer.compress(part))
+                out.write(packer.flush())
                 written += len(head) + len(payload) + 4
         if out:
             out.close()
@@ -106,17 +110,19 @@ def records(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[tuple]:
         while (line := stream.readline()) not in (b"\r\n", b""):
             name, _, value = line.decode().partition(":")
             fields[name.lower()] = value.strip()
-        left, number, digest = int(fields["content-length"]), 0, hashlib.sha1()
+        left, number, seen, digest = int(fields["content-length"]), 0, 0, hashlib.sha1()
+        referred = int(fields["x-payload-length"]) if fields["warc-type"] == "revisit" else None
         while True:
             data = stream.read(min(left, chunk_bytes))
             if left and not data:
                 raise EOFError(f"record {fields['warc-record-id']} is cut short")
             digest.update(data)
             left -= len(data)
+            seen += len(data)
             yield (
                 fields["warc-record-id"], number, not left, fields["warc-type"], fields.get("warc-refers-to"),
                 fields.get("warc-payload-digest", "").rpartition(":")[2] or None,
-                int(fields["x-payload-length"]) if "x-payload-length" in fields else None, digest.hexdigest(), data,
+                seen if referred is None else referred, digest.hexdigest(), data,
             )
             number += 1
             if not left:
@@ -129,7 +135,8 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
     Rows are keyed by ``record_id`` and ``chunk_no``. ``sha1_so_far`` is the digest of the
     payload up to the end of the chunk, so that the row marked ``last`` has the digest of all
-    of it. A record without payload has one empty chunk.
+    of it. ``payload_bytes`` likewise counts the bytes up to there; a revisit has the size of the
+    payload that it refers to. A record without payload has one empty chunk. There are as many tasks as files.
     """
     names = [field.split()[0] for field in CHUNKS.split(", ")]
     types = [pa.string(), pa.int64(), pa.bool_(), *[pa.string()] * 3, pa.int64(), pa.string(), pa.binary()]
@@ -142,7 +149,7 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
             store, inner = fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
             with store.open_input_file(inner) as raw:
                 rows, held = [], 0
-                for row in records(io.BufferedReader(raw, CHUNK_BYTES), chunk_bytes):
+                for row in records(io.BufferedReader(gzip.GzipFile(fileobj=raw), CHUNK_BYTES), chunk_bytes):
                     rows.append(row)
                     held += len(row[-1])
                     if held >= 4 * CHUNK_BYTES or len(rows) >= 5000:
@@ -151,7 +158,7 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
                 if rows:
                     yield as_batch(rows)
 
-    return files.repartition(F.col("path")).mapInArrow(read, CHUNKS)
+    return files.repartition(max(1, files.count())).mapInArrow(read, CHUNKS)
 
 
 def page_number(record_id: str) -> Column:

@@ -61,6 +61,24 @@ def test_repeated_passages_are_cut_where_they_come_again(spark):
     assert rows[1][1][span.start : span.end].strip() == passage
 
 
+@pytest.mark.parametrize("prose", [False, True])
+def test_passages_of_51_words_are_found_in_any_text(spark, prose):
+    rng = np.random.default_rng(6)
+
+    def words(count, sentences=False):
+        drawn = [f"w{k:x}" for k in rng.integers(0, 4000, count)]
+        return [w.capitalize() if sentences and k % 9 == 0 else w + "." if sentences and k % 9 == 8 else w for k, w in enumerate(drawn)]
+
+    rows = []
+    for k in range(300):
+        passage = words(51)
+        rows += [(2 * k + j, " ".join(words(50 + k % 90, prose) + passage + words(40 + k % 70, prose))) for j in (0, 1)]
+    found = {r.doc_id: r for r in line_dedup.deduplicate(docs(spark, rows)).collect()}
+    cut = [len(text.split()) - len(found[k].text.split()) for k, text in rows]
+    assert not any(cut[::2])
+    assert np.mean(np.array(cut[1::2]) > 25) >= 0.95 and max(cut) <= 51
+
+
 def test_one_id_twice_is_one_document(spark):
     passage = " ".join(PROSE[:5])
     assert {r.text for r in line_dedup.deduplicate(docs(spark, [(1, passage)] * 2)).collect()} == {passage}

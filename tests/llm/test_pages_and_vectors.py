@@ -1,5 +1,6 @@
 """Page and embedding operators on small tables made up for the tests."""
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -42,6 +43,17 @@ def test_archives_round_trip(spark, scratch_dir):
     assert rows.sha1_so_far["<urn:page:2>"] == rows.payload_digest["<urn:page:1>"] == hashlib.sha1(big.encode()).hexdigest()
     own = chunks[chunks.record_id == "<urn:page:2>"].sort_values("chunk_no")
     assert len(own) == 4 and b"".join(own.data) == big.encode()
+    assert rows.payload_bytes.to_dict() == {f"<urn:page:{k}>": len((page or "").encode()) for k, _, page in pages}
+
+
+def test_archives_of_every_task_are_read_in_parallel(spark, scratch_dir):
+    pages = spark.range(40, numPartitions=5).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 9) as html")
+    files = warc.write_archives(warc.with_revisits(pages).repartition(5), scratch_dir)
+    assert warc.read_chunks(files).rdd.getNumPartitions() == files.count() == 5
+    with gzip.open(files.first().path) as archive:
+        assert archive.readline() == b"WARC/1.1\r\n"
+    assert warc.read_chunks(files).count() == 40
+    assert warc.read_chunks(warc.write_archives(warc.with_revisits(pages.limit(0)), scratch_dir)).count() == 0
 
 
 def test_links_match_brute_force(spark):
