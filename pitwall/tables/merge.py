@@ -5,26 +5,17 @@ never match); for each match the first matched clause whose condition holds appl
 (update the listed columns, or delete); a matched row with no applicable clause is kept
 as it is. A source row that matches nothing is inserted by the first not-matched clause
 whose condition holds. Identical source rows count once. Two different source rows that
-would change the same target row make the whole merge fail before anything is written.
-
-Plan. The change set is usually far smaller than the target, so the work is arranged to
-scan the target twice:
-
-1. ``pairs``: target rows joined with the de-duplicated source on the keys. Spark
-   sends the smaller side to every task if its bytes allow it, and shuffles both on the
-   keys otherwise. Each pair gets the index of the clause that applies
-   and the new values. ``pairs`` is written once to the table's work folder, so the
-   checks and the rewrite read it back without recomputing the join.
-2. Checks and counters come from ``pairs`` alone.
-3. Copy-on-write at file level: only the data files that hold a changed row are read
-   again, joined to the applied pairs by a stable row identity (file path and row index
-   within the file) and rewritten together with the inserts. Every other file is reused
-   by the new version as it is, so the cost follows the change set, not the table.
+would change the same target row make the whole merge fail, and no version is added.
+
+Plan. The source rows that change something are reduced to one row per key, with their number
+for the conflict check. One left join brings them to the target, and Spark sends the smaller side to
+every task or shuffles both on the keys. The result is written as the whole new version, with all
+counters taken on the way, and published only if no row had a conflict. Keys that occur in both
+are found by a join of the keys alone, and decide which source rows are inserted.
 """
 
 from __future__ import annotations
 
-import urllib.parse
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -35,8 +26,7 @@ from pyspark.sql import types as T
 
 from pitwall.tables.versioned import SchemaMismatchError, TableError, VersionedTable
 
-ROW_ID = "__row_id"
-ACTION = "__clause"
+CLAUSE, CHANGE, CHANGES = "__clause", "__change", "__changes"
 
 
 class MergeConflictError(TableError):
@@ -45,7 +35,7 @@ class MergeConflictError(TableError):
 
 @dataclass
 class WhenMatched:
-    """``action`` is 'update' or 'delete'; ``condition`` and values are SQL over ``t`` and ``s``."""
+    """``action`` is 'update' or 'delete'; ``condition`` is SQL over ``s``, the values of ``set`` over ``t`` and ``s``."""
 
     action: str
     condition: str | None = None
@@ -60,17 +50,6 @@ class WhenNotMatched:
     condition: str | None = None
 
 
-def _with_row_id(df: DataFrame) -> DataFrame:
-    """A stable identity for each stored row: its file and its index within the file."""
-    return df.withColumn(
-        ROW_ID, F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
-    )
-
-
-def _plain(uri: str) -> str:
-    return urllib.parse.unquote(uri)
-
-
 def _cond(text: str | None) -> Column:
     return F.lit(True) if text is None else F.coalesce(F.expr(text), F.lit(False))
 
@@ -96,8 +75,6 @@ def merge_into(
     Returns the counters: ``num_affected_rows`` (= updated + deleted + inserted),
     ``num_updated_rows``, ``num_deleted_rows``, ``num_inserted_rows`` and ``version``.
     """
-    spark = table.spark
-    entry = table._entry()
     schema = table.schema()
     target_cols = [f.name for f in schema.fields]
     for m in matched:
@@ -117,110 +94,58 @@ def merge_into(
         new_fields = [T.StructField(f.name, f.dataType, True) for f in types.fields]
     out_schema = T.StructType([*schema.fields, *new_fields])
 
-    src = source.dropDuplicates()
+    rows = source.dropDuplicates().alias("s")
+    kinds = [m.action for m in matched]
+
+    # At most one change per key; the number of changes tells a conflict.
+    change = rows.withColumn(CLAUSE, _first_clause([_cond(m.condition) for m in matched])).where(F.col(CLAUSE).isNotNull())
+    per_key = change.groupBy(*[F.col(f"s.{k}").alias(f"__{k}") for k in on]).agg(
+        F.count(F.lit(1)).alias(CHANGES), F.min(CLAUSE).alias(CLAUSE), F.first(F.struct("s.*")).alias("s")
+    )
     target = table.read()
-    has_data = bool(entry.data_dirs)
-    if has_data:
-        target = _with_row_id(target)
-    else:
-        target = target.withColumn(ROW_ID, F.lit(None).cast("struct<f:string,i:bigint>"))
     for f in new_fields:
         target = target.withColumn(f.name, F.lit(None).cast(f.dataType))
-
-    t, s = target.alias("t"), src.alias("s")
-    join_cond = None
-    for k in on:
-        c = F.col(f"t.{k}") == F.col(f"s.{k}")
-        join_cond = c if join_cond is None else join_cond & c
-
-    # 1. Matched pairs with the clause that applies and the new values.
-    conds = [_cond(m.condition) for m in matched]
-    set_cols = []
-    for i, m in enumerate(matched):
-        for c, e in m.set.items():
-            set_cols.append(F.expr(e).cast(out_schema[c].dataType).alias(f"__set_{i}_{c}"))
-    pairs = t.join(s, join_cond, "inner").select(
-        F.col(f"t.{ROW_ID}").alias(ROW_ID),
-        *[F.col(f"s.{k}").alias(f"__key_{k}") for k in on],
-        _first_clause(conds).alias(ACTION),
-        *set_cols,
-    )
-    # Written once to the table's work folder, so the checks and the rewrite read it back
-    # instead of recomputing the join (and lineage is cut for retries).
-    pairs_dir = table.new_dir("_work")
-    pairs.write.mode("error").parquet(pairs_dir)
-    pairs = spark.read.parquet(pairs_dir)
-
-    # 2. Checks and counters, in one aggregation over the (small) checkpointed pairs.
-    applied = pairs.where(F.col(ACTION).isNotNull())
-    kinds = {i: m.action for i, m in enumerate(matched)}
-    per_row = applied.groupBy(ROW_ID).agg(F.count(F.lit(1)).alias("n"), F.min(ACTION).alias("a"))
-    stats = per_row.agg(
-        F.coalesce(F.max("n"), F.lit(0)).alias("most"),
-        *[F.count_if(F.col("a") == i).alias(f"c{i}") for i in kinds],
-        # Names of the data files holding a changed row: metadata, bounded by the file count.
-        F.collect_set(F.col(ROW_ID)["f"]).alias("files"),
-    ).first()
-    if stats["most"] > 1:
-        raise MergeConflictError(
-            "merge refused: several source rows would change the same target row; nothing was written"
-        )
-    per_clause = {i: stats[f"c{i}"] for i in kinds}
-    updated = sum(n for i, n in per_clause.items() if kinds[i] == "update")
-    deleted = sum(n for i, n in per_clause.items() if kinds[i] == "delete")
-
-    # 3a. Rows of the touched files after updates and deletes; other files are reused.
-    touched = sorted(set(stats["files"] or []))
-    old = _with_row_id(spark.read.schema(schema).parquet(*[_plain(f) for f in touched])) if touched else None
-    if old is not None:
-        for f in new_fields:
-            old = old.withColumn(f.name, F.lit(None).cast(f.dataType))
-        joined = old.join(applied, ROW_ID, "left")
-    else:
-        joined = target.limit(0).join(applied, ROW_ID, "left")
-    delete_ids = [i for i, k in kinds.items() if k == "delete"]
-    if delete_ids:
-        joined = joined.where(F.col(ACTION).isNull() | ~F.col(ACTION).isin(delete_ids))
-    kept_cols = []
+    changed = target.alias("t").join(per_key, [F.col(f"t.{k}") == F.col(f"__{k}") for k in on], "left")
+    columns = []
     for f in out_schema.fields:
-        value = F.col(f.name)
+        value = F.col(f"t.{f.name}")
         for i, m in enumerate(matched):
-            if m.action == "update" and f.name in m.set:
-                value = F.when(F.col(ACTION) == i, F.col(f"__set_{i}_{f.name}")).otherwise(value)
-        kept_cols.append(value.cast(f.dataType).alias(f.name))
-    kept = joined.select(*kept_cols)
-
-    # 3b. Inserts: source rows that matched no target row.
-    matched_keys = pairs.select(*[F.col(f"__key_{k}").alias(k) for k in on]).distinct()
-    unmatched = src.join(matched_keys, list(on), "left_anti")
-    inserts = None
-    if not_matched:
-        ins_conds = [_cond(n.condition) for n in not_matched]
-        u = unmatched.alias("s").withColumn(ACTION, _first_clause(ins_conds)).where(F.col(ACTION).isNotNull())
-        cols = []
-        for f in out_schema.fields:
-            value = F.lit(None).cast(f.dataType)
-            for i, n in enumerate(not_matched):
-                if f.name in n.values:
-                    value = F.when(F.col(ACTION) == i, F.expr(n.values[f.name])).otherwise(value)
-            cols.append(value.cast(f.dataType).alias(f.name))
-        inserts = u.select(*cols)
-
-    # One write: the insert count is observed while the new version is written.
-    observed = Observation(f"merge_{uuid.uuid4().hex}")
-    if inserts is None:
-        result = kept.observe(observed, F.lit(0).cast("bigint").alias("n"))
-    else:
-        result = kept.unionByName(inserts.observe(observed, F.count(F.lit(1)).alias("n")))
-    # Rewritten rows are few compared with the table; a rebalance sizes their files so
-    # that each merge adds a handful of files rather than one per input task.
-    data_dir = table.write_data(result.hint("rebalance"))
-    inserted = int(observed.get.get("n", 0) or 0)
-    rows_after = entry.rows_after - deleted + inserted
-    kept_paths = table.paths_without(list(entry.data_dirs), touched, schema)
+            if f.name in m.set:
+                value = F.when(F.col(CLAUSE) == i, F.expr(m.set[f.name])).otherwise(value)
+        columns.append(value.cast(f.dataType).alias(f.name))
+    kind = F.get(F.array(*[F.lit(k) for k in kinds] or [F.lit(None).cast("string")]), F.col(CLAUSE))
+    seen = Observation(f"merge_{uuid.uuid4().hex}")
+    kept = changed.select(*columns, kind.alias(CHANGE), CHANGES).observe(
+        seen,
+        F.count(F.lit(1)).alias("before"),
+        F.count_if(F.col(CHANGE) == "update").alias("updated"),
+        F.count_if(F.col(CHANGE) == "delete").alias("deleted"),
+        F.count_if(F.col(CHANGES) > 1).alias("conflicts"),
+    )
+    kept = kept.where(F.coalesce(F.col(CHANGE) != "delete", F.lit(True))).drop(CHANGE, CHANGES)
+
+    # Inserts: source rows whose key is not in the target.
+    shared = table.read().select(*on).join(source.select(*on), list(on), "left_semi").distinct()
+    unmatched = rows.join(shared, list(on), "left_anti").select("s.*").alias("s")
+    unmatched = unmatched.withColumn(CLAUSE, _first_clause([_cond(n.condition) for n in not_matched])).where(F.col(CLAUSE).isNotNull())
+    columns = []
+    for f in out_schema.fields:
+        value = F.lit(None).cast(f.dataType)
+        for i, n in enumerate(not_matched):
+            if f.name in n.values:
+                value = F.when(F.col(CLAUSE) == i, F.expr(n.values[f.name])).otherwise(value)
+        columns.append(value.cast(f.dataType).alias(f.name))
+    added = Observation(f"merge_{uuid.uuid4().hex}")
+    inserts = unmatched.select(*columns).observe(added, F.count(F.lit(1)).alias("inserted"))
+
+    data_dir = table.write_data(kept.unionByName(inserts).hint("rebalance"))
+    counted = {"before": 0, "updated": 0, "deleted": 0, "conflicts": 0, "inserted": 0} | {k: v or 0 for k, v in (seen.get | added.get).items()}
+    if counted["conflicts"]:
+        raise MergeConflictError("merge refused: several source rows would change the same target row; no version was added")
+    updated, deleted, inserted = (counted[k] for k in ("updated", "deleted", "inserted"))
     version = table.commit_data(
-        "MERGE", out_schema, [*kept_paths, data_dir], rows_after, inserted=inserted, updated=updated,
-        deleted=deleted, parameters=parameters,
+        "MERGE", out_schema, [data_dir], counted["before"] - deleted + inserted, inserted=inserted,
+        updated=updated, deleted=deleted, parameters=parameters,
     )
     return {
         "version": version,

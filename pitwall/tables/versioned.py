@@ -9,17 +9,14 @@ Layout under the table's root folder::
 
 A write first puts its data in a fresh folder and only then appends the audit row, so a
 failed job leaves nothing visible: readers follow audit rows only. A version lists the
-folders and files that make it up, and versions share them: an append lists the previous
-paths plus its own folder, and a merge lists every file it did not touch plus the folder
-of rewritten rows. Every older version stays readable without copies. One writer at a
-time is assumed.
+folders that make it up: an append lists the previous ones plus its own, and a merge lists
+the one that it wrote the whole table to. Every older version stays readable. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import urllib.parse
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -231,30 +228,6 @@ class VersionedTable:
         )
         return {"version": version, "num_affected_rows": inserted, "num_inserted_rows": inserted}
 
-    def paths_without(
-        self, paths: Sequence[str], files: Sequence[str], schema: T.StructType | None = None
-    ) -> list[str]:
-        """``paths`` (folders or files) with the given data files left out.
-
-        A folder holding none of ``files`` is kept whole; a folder holding some is replaced
-        by its remaining files. Only file names are handled, never rows.
-        """
-        drop = {_norm(f) for f in files}
-        if not drop:
-            return list(paths)
-        out: list[str] = []
-        for p in paths:
-            n = _without_scheme(p)
-            if n in drop:
-                continue
-            if any(d.startswith(n + "/") for d in drop):
-                # With the schema given, listing the folder reads no file footers.
-                listed = self.spark.read.schema(schema or self.schema()).parquet(p).inputFiles()
-                out += [f for f in map(_norm, listed) if f not in drop]
-            else:
-                out.append(p)
-        return out
-
     def write_data(self, df: DataFrame) -> str:
         """Write ``df`` to a fresh data folder (not yet visible to readers)."""
         data_dir = self.new_dir("data")
@@ -279,19 +252,6 @@ class VersionedTable:
         )
 
 
-def _norm(path: str) -> str:
-    """A file URI, as Spark lists files, as the plain path that Spark reads."""
-    return _without_scheme(urllib.parse.unquote(path))
-
-
-def _without_scheme(p: str) -> str:
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-    return p.rstrip("/")
-
-
 def evolve_schema(target: T.StructType, incoming: T.StructType, merge_schema: bool) -> T.StructType:
     """The target schema extended by the incoming columns it lacks (names compared exactly)."""
     if not target.fields:

@@ -23,25 +23,22 @@ def _merge(t, src, **kw):
     return merge_into(t, src, ["id"], members.MATCHED, members._inserts(False), **kw)
 
 
-def test_merge_scenario(spark, scratch_dir):
+def test_merge_in_two_steps(spark, scratch_dir):
+    """Made-up members; the second batch changes what the first one left."""
     import datetime as dt
 
-    d = dt.date(2024, 1, 1)
-    t = _table(spark, scratch_dir, [(i, f"n{i}", f"e{i}", d, "current") for i in range(1, 5)])
-    src = _members(
-        spark,
-        [(1, "n1", "e1", d, "delete"), (2, "n2", "new2", d, "update"), (5, "n5", "e5", d, "new"),
-         (6, "n6", "e6", d, "new"), (6, "n6", "e6", d, "new")],
-    )
-    m = _merge(t, src)
-    assert (m["num_updated_rows"], m["num_deleted_rows"], m["num_inserted_rows"], m["num_affected_rows"]) == (1, 1, 2, 4)
-    rows = {r.id: r for r in t.read().collect()}
-    assert sorted(rows) == [2, 3, 4, 5, 6]
-    assert rows[2].email == "new2" and rows[2].status == "update" and rows[2].first_name == "n2"
-    assert sorted(r.id for r in t.read(1).collect()) == [1, 2, 3, 4]
-    h = t.history().orderBy("version").collect()
-    assert [r.operation for r in h] == ["CREATE TABLE", "WRITE", "MERGE"]
-    assert [r.rows_after for r in h] == [0, 4, 5]
+    d = dt.date(2025, 7, 9)
+    person = lambda i, status, mail=None: (i, f"p{i}", mail or f"p{i}@x", d, status)
+    t = _table(spark, scratch_dir, [person(i, "current") for i in (10, 20, 30, 30, 40, 50, 60)])
+    first = _merge(t, _members(spark, [person(30, "update", "both@x"), person(70, "new"), person(60, "delete"), person(10, "delete"), person(80, "delete")]))
+    assert [first[f"num_{k}_rows"] for k in ("updated", "deleted", "inserted", "affected")] == [2, 2, 1, 5]
+    second = _merge(t, _members(spark, [person(70, "delete"), person(10, "new"), person(20, "new"), person(40, "update", "m@x")]))
+    assert [second[f"num_{k}_rows"] for k in ("updated", "deleted", "inserted", "affected")] == [1, 1, 1, 3]
+    emails = lambda version: sorted((r.id, r.email) for r in t.read(version).collect())
+    assert emails(1) == [(i, f"p{i}@x") for i in (10, 20, 30, 30, 40, 50, 60)]
+    assert emails(2) == [(20, "p20@x"), (30, "both@x"), (30, "both@x"), (40, "p40@x"), (50, "p50@x"), (70, "p70@x")]
+    assert emails(None) == [(10, "p10@x"), (20, "p20@x"), (30, "both@x"), (30, "both@x"), (40, "m@x"), (50, "p50@x")]
+    assert [r.rows_after for r in t.history().orderBy("version").collect()] == [0, 7, 6, 6]
 
 
 def test_merge_edge_rows(spark, scratch_dir):
@@ -181,26 +178,6 @@ def test_member_jobs(spark, data_root, folder, scratch_dir):
     assert strict.count() == first
 
 
-def test_merge_rewrites_only_touched_files(spark, scratch_dir):
-    import datetime as dt
-
-    d = dt.date(2024, 1, 1)
-    t = VersionedTable.create(spark, scratch_dir, MEMBER_DDL)
-    t.append(_members(spark, [(1, "a", "e1", d, "current"), (2, "b", "e2", d, "current")]))
-    t.append(_members(spark, [(3, "c", "e3", d, "current")]))
-    untouched = t._entry().data_dirs[1]
-    m = _merge(t, _members(spark, [(1, "a", "new", d, "update"), (9, "z", "e9", d, "new")]))
-    assert (m["num_updated_rows"], m["num_inserted_rows"]) == (1, 1)
-    paths = t._entry().data_dirs
-    # The folder without changed rows is reused whole; the other keeps its untouched files.
-    assert untouched in paths
-    assert not any(p.endswith(".parquet") and "part-" in p and p in t._entries()[2].data_dirs for p in paths)
-    assert sorted((r.id, r.email) for r in t.read().collect()) == [(1, "new"), (2, "e2"), (3, "e3"), (9, "e9")]
-    assert sorted(r.id for r in t.read(2).collect()) == [1, 2, 3]
-    m = _merge(t, _members(spark, [(3, "c", "x", d, "delete")]))
-    assert m["num_deleted_rows"] == 1 and sorted(r.id for r in t.read().collect()) == [1, 2, 9]
-
-
 def test_failed_write_adds_no_version_and_records_no_file(spark, scratch_dir):
     from pyspark.sql import functions as F
 
