@@ -32,16 +32,20 @@ GAPS = frozenset(["br", "td", "th", "img", "option", "input"])
 EMPTY = frozenset(["hr"])  # blocks without an end tag
 SELF_CLOSING = frozenset(["p", "li", "dt", "dd", "tr", "h1", "h2", "h3", "h4", "h5", "h6"])  # often left open
 
-# Where a block stands.
-BESIDE, OUTSIDE, OPEN, INSIDE = -1, 0, 1, 2
+# Where a block stands, by its tags and class names. What is wrapped in a name of the page's margins
+# may still be the article; text in margin tags and readers' comments is not.
+APART, BESIDE, OUTSIDE, OPEN, INSIDE = -2, -1, 0, 1, 2
 MAIN_TAGS = frozenset(["article", "main"])
 SIDE_TAGS = frozenset(["aside", "dialog", "fieldset", "footer", "form", "head", "menu", "nav"])
-SIDE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo"
-    " cookie cookies disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter"
-    " notice notification pager pagination popup promo promoted promotion related replies reply respond search share"
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+SIDE_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs consent contentinfo"
+    " cookie cookies disclaimer footer gdpr header login masthead menu modal nav navbar navigation newsletter"
+    " notice notification pager pagination popup promo promoted promotion related search share"
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# A name of several parts, such as cookie-box, is one of the margins if all of them are, but for these.
+PLAIN_PARTS = frozenset("area articles bar block bottom box buttons form icons left links list message right section site top wrap wrapper".split())
 
 # words, share of words in links, the same of the block before and the one after, place; 1 for main text.
 LABELLED_BLOCKS = """
@@ -55,24 +59,52 @@ LABELLED_BLOCKS = """
    25 0.5     1 0.0    7 0.0   2 1
     7 0.0    25 0.5    9 0.0   2 1
     3 1.0    40 0.0   70 0.0   2 1
+   12 1.0    30 0.0   20 0.0   2 1
+    3 1.0    70 0.0   45 0.0   2 1
+    5 1.0    90 0.0   60 0.0   2 1
+    2 1.0    25 0.0   30 0.0   2 1
     6 0.0     3 1.0    3 0.0   2 1
     2 0.0     4 1.0    0 0.0   2 1
    11 0.0     0 0.0    5 1.0   2 1
+   40 0.0     3 1.0    2 1.0   2 1
   400 0.0     6 0.0    5 0.2   2 1
-    2 1.0     3 1.0    2 1.0  -1 0
-    1 1.0     0 0.0    1 1.0  -1 0
+    3 1.0    40 0.0    4 1.0   2 0
+    4 1.0     3 1.0    5 1.0   2 0
+    5 1.0     4 1.0   40 0.0   2 0
+    2 1.0     2 1.0    0 0.0   2 0
+    9 1.0    70 0.0    8 1.0   2 0
+    8 0.9     9 1.0    6 1.0   2 0
+    2 1.0     3 1.0    2 1.0  -2 0
+    1 1.0     0 0.0    1 1.0  -2 0
+    1 1.0     0 0.0   70 0.0  -2 0
+    3 1.0    90 0.0   45 0.0  -2 0
+    8 0.0     1 1.0   10 0.0  -2 0
+   45 0.0    60 0.0    9 0.0  -2 0
+  120 0.0    90 0.0   80 0.0  -2 0
+  200 0.0   150 0.0  140 0.0  -2 0
+    6 0.3    90 0.0    0 0.0  -2 0
     8 0.0     1 1.0   10 0.0  -1 0
-   45 0.0    60 0.0    9 0.0  -1 0
-  120 0.0    30 0.0   80 0.0  -1 0
-    6 0.3    90 0.0    0 0.0  -1 0
+    3 1.0     4 1.0    3 1.0  -1 0
+    1 1.0     0 0.0   20 0.0  -1 0
+    2 1.0     0 0.0  130 0.0  -1 0
+    3 1.0    70 0.0   40 0.0  -1 0
    20 0.1     5 1.0   70 0.0  -1 0
    10 0.0    12 0.0   15 0.0  -1 0
+   45 0.0     9 0.0   60 0.0  -1 0
+   60 0.0     2 1.0    9 0.0  -1 0
+  130 0.0    90 0.0  110 0.0  -1 1
+  160 0.0     9 0.0  140 0.0  -1 1
+  110 0.1   130 0.0    4 0.0  -1 1
     4 0.5     2 1.0    9 0.0   0 0
    14 0.0     4 1.0    9 0.0   0 0
    35 0.0     2 1.0   12 0.0   0 0
-   90 0.1    25 0.0    3 0.0   0 0
+   40 0.2    25 0.0    3 0.0   0 0
     5 0.0   140 0.0    2 1.0   0 0
     1 1.0     1 1.0    1 1.0   0 0
+    2 1.0    70 0.0   30 0.0   0 0
+    2 1.0     0 0.0   60 0.0   0 0
+  120 0.0     8 0.0  105 0.0   0 1
+  140 0.1   110 0.0   90 0.0   0 1
    70 0.0     8 0.0   55 0.0   1 1
    55 0.1    70 0.0   90 0.0   1 1
    24 0.0    45 0.0   18 0.0   1 1
@@ -112,7 +144,7 @@ def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
     return table[:, :-1], table[:, -1].astype(int)
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6):
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 8):
     """A binary tree of (feature, threshold, tree up to it, tree beyond it) with labels as leaves.
 
     Each split is the one with the least Gini impurity; ties go to the first feature and value.
@@ -146,20 +178,22 @@ def decide(tree, row: tuple) -> int:
     return tree
 
 
+def is_side_name(name: str, inside: bool) -> bool:
+    """Whether a class name, id or role as a whole stands for a margin of the page; an article may have a header."""
+    parts = set(re.split(r"[^a-z]+", name)) - {""}
+    sides = parts & SIDE_NAMES
+    return bool(sides) and parts <= sides | PLAIN_PARTS and not (inside and sides == {"header"})
+
+
 def place_of(tag: str, attributes: str, inside: bool) -> int | None:
     """What a tag says about the text in it; None if nothing."""
-    names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes)).lower() if attributes else ""
-    if tag in MAIN_TAGS:
-        return BESIDE if {"comment", "comments", "reply"} & set(names.split()) else INSIDE
-    if tag in SIDE_TAGS or tag == "header" and not inside:
+    names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes)).lower().split() if attributes else []
+    side = [name for name in names if is_side_name(name, inside)] if tag not in ("html", "body") else []
+    if any(COMMENT_NAMES & set(re.split(r"[^a-z]+", name)) for name in side) or tag in SIDE_TAGS or tag == "header" and not inside:
+        return APART
+    if side:
         return BESIDE
-    if names and tag not in ("html", "body"):
-        words = set(re.split(r"[^a-z]+", names)) - ({"header"} if inside else set())
-        if words & SIDE_NAMES:
-            return BESIDE
-        if "main" in names.split():
-            return INSIDE
-    return None
+    return INSIDE if tag in MAIN_TAGS or "main" in names and tag != "body" else None
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
@@ -202,7 +236,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
                     stack.pop()
                 inside = place == INSIDE
                 stack.append((tag, place_of(tag, found[4], inside)))
-            place = next((p for _, p in reversed(stack) if p is not None), OPEN)
+            said = [p for _, p in stack if p is not None]
+            place = APART if APART in said else said[-1] if said else OPEN
     add(page[at:])
     close()
     return blocks
@@ -214,12 +249,13 @@ def main_text(page: str | None) -> str:
     A null or empty page, and one without main text, gives an empty text.
     """
     blocks = text_blocks(page or "")
-    has_main = any(place == INSIDE for *_, place in blocks)
+    held = lambda where: sum(words - linked for _, words, linked, place in blocks if place == where)
+    marked = held(INSIDE) > held(OPEN)  # whether the main tags hold the page's text, or a teaser only
     none = ("", 0, 0, OPEN)
     kept = []
     for before, (text, words, linked, place), after in zip([none, *blocks], blocks, [*blocks[1:], none], strict=False):
         density = lambda b: min(1.0, b[2] / b[1]) if b[1] else 0.0
-        row = (words, min(1.0, linked / words), before[1], density(before), after[1], density(after), OUTSIDE if has_main and place == OPEN else place)
+        row = (words, min(1.0, linked / words), before[1], density(before), after[1], density(after), OUTSIDE if marked and place == OPEN else place)
         if decide(block_tree(), row):
             kept.append(text)
     return "\n\n".join(kept)

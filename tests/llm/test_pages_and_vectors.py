@@ -25,6 +25,37 @@ def test_main_text_without_article_tags():
     assert main_text(f"<div class=menu><a>One</a></div><div><p>{prose}</p><p>{prose}</p></div><div id='footer'>{prose}</div>") == f"{prose}\n\n{prose}"
 
 
+STORY = [" ".join(f"{word}{k}" for k in range(n)) + "." for word, n in (("alpha", 70), ("beta", 12), ("gamma", 45))]
+PARAGRAPHS = "".join(f"<p>{text}</p>" for text in STORY)
+
+
+def test_a_wrapper_named_after_its_sidebar_is_no_sidebar():
+    assert main_text(f"<body><nav><a>Home</a></nav><div class='has-sidebar'>{PARAGRAPHS}</div>") == "\n\n".join(STORY)
+
+
+def test_a_class_name_counts_as_a_whole():
+    page = f"<article>{PARAGRAPHS}<p class='share-price'>The shares cost 12 today.</p><div class='share-buttons'>Send Pin</div></article>"
+    assert main_text(page) == "\n\n".join([*STORY, "The shares cost 12 today."])
+
+
+def test_links_in_a_row_are_no_text_and_a_single_one_is():
+    links = "".join(f"<li><a href='/{k}'>Another story {k}</a></li>" for k in range(5))
+    page = f"<article><p>{STORY[0]}</p><p><a href='/x'>The full report</a></p><p>{STORY[2]}</p><ul>{links}</ul></article>"
+    assert main_text(page) == "\n\n".join([STORY[0], "The full report", STORY[2]])
+
+
+def test_a_teaser_in_an_article_tag_does_not_hide_the_story():
+    text = main_text(f"<div>{PARAGRAPHS}</div><article><p>Read more tomorrow.</p></article>")
+    assert text.startswith("\n\n".join(STORY))
+
+
+def test_long_text_in_a_widget_is_kept_and_long_comments_are_not():
+    long = [" ".join(f"{word}{k}" for k in range(150)) for word in ("one", "two", "three")]
+    paragraphs = "".join(f"<p>{text}</p>" for text in long)
+    assert main_text(f"<div class='widget'>{paragraphs}</div>") == "\n\n".join(long)
+    assert main_text(f"<div class='widget'><div id='comment-list'>{paragraphs}</div></div><aside>{paragraphs}</aside>") == ""
+
+
 def test_odd_pages_give_texts(spark):
     pages = [(1, None, "a"), (2, "", "b"), (3, "<" * 3000, "c"), (4, "<p a='>'", "d"), (4, "<!-- open", "e")]
     found = extract(spark.createDataFrame(pages, "page_id int, html string, url string")).collect()
