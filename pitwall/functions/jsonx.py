@@ -10,20 +10,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_CORRUPT = "_corrupt_record"
+_END = "end of text"  # a key that follows the checked text
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the text is well-formed JSON whose top-level value is an object.
+def is_json(c: Column | str) -> Column:
+    """True when the text is one well-formed JSON value with nothing but white space around it.
 
-    ``get_json_object`` and ``json_tuple`` answer a truncated document with NULLs rather
-    than an error. Parsing with a schema that holds only the corrupt-record field checks
-    the whole document in one streaming pass without building any value: the field is
-    set for truncated text, arrays and scalars.
+    ``from_json``, ``parse_json``, ``get_json_object`` and ``json_tuple`` ignore what follows the first value, and
+    the last two answer a truncated document with NULLs. So the text is checked as a field of an object that
+    another field follows: both must be there, and no more. The check reads the text once and builds no value.
     """
-    c = _col(c)
-    parsed = F.from_json(c, f"{_CORRUPT} STRING", {"columnNameOfCorruptRecord": _CORRUPT})
-    return F.coalesce(c.rlike(r"^\s*\{") & parsed[_CORRUPT].isNull(), F.lit(False))
+    wrapped = F.concat(F.lit('{"value":'), _col(c), F.lit(f',"{_END}":0}}'))
+    return F.coalesce(F.json_object_keys(wrapped) == F.array(F.lit("value"), F.lit(_END)), F.lit(False))
+
+
+def is_json_object(c: Column | str) -> Column:
+    """True when the text is JSON (see :func:`is_json`) whose value is an object."""
+    return F.coalesce(_col(c).rlike(r"^\s*\{"), F.lit(False)) & is_json(c)
 
 
 def json_object_or_null(c: Column | str) -> Column:
@@ -33,11 +36,5 @@ def json_object_or_null(c: Column | str) -> Column:
 
 
 def is_json_array(c: Column | str) -> Column:
-    """True when the text is well-formed JSON whose top-level value is an array.
-
-    The text is checked as the only field of an object, which must stay its only field.
-    """
-    c = _col(c)
-    wrapped = F.concat(F.lit('{"a":'), c, F.lit("}"))
-    alone = F.json_object_keys(wrapped) == F.array(F.lit("a"))
-    return F.coalesce(c.rlike(r"^\s*\[") & is_json_object(wrapped) & alone, F.lit(False))
+    """True when the text is JSON (see :func:`is_json`) whose value is an array."""
+    return F.coalesce(_col(c).rlike(r"^\s*\["), F.lit(False)) & is_json(c)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.functions.codecs import is_strict_base64, strict_base64_text
-from pitwall.functions.jsonx import is_json_object
+from pitwall.functions.jsonx import is_json, is_json_object
 from pitwall.functions.temporal import micros_to_date
 from pitwall.session import workspace
 from pitwall.operators.rescue import RESCUED_COLUMN
@@ -26,7 +26,6 @@ ENVELOPE_COLUMNS = ["key", "offset", "partition", "timestamp", "topic", "value"]
 DECODED_ENVELOPE = ["decoded_key", "offset", "partition", "timestamp", "topic"]
 # Redelivered envelopes repeat the same queue position.
 DELIVERY_KEY = ["topic", "partition", "offset"]
-CORRUPT = "_corrupt_record"
 
 
 def envelopes(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -72,18 +71,14 @@ FLATTENED_FIELDS = ["device", "traffic_source", "geo", "items"]
 def flatten_payload(decoded: DataFrame) -> DataFrame:
     """Envelope plus top-level payload fields as text (objects and arrays as JSON text).
 
-    One parse gives both the fields and the validity: text fields of ``from_json`` keep
-    nested values as JSON text, and the corrupt-record field marks a payload that is not
-    a JSON object. The parse is its own projection, read twice by the next one.
+    Text fields of ``from_json`` keep nested values as JSON text. The check and the parse are
+    their own projection, read by the next one.
     """
-    ddl = ", ".join(f"{f} STRING" for f in FLATTENED_FIELDS) + f", {CORRUPT} STRING"
+    ddl = ", ".join(f"{f} STRING" for f in FLATTENED_FIELDS)
     parsed = decoded.select(
-        *DECODED_ENVELOPE,
-        F.col("decoded_value").rlike(r"^\s*\{").alias("__object"),
-        F.from_json("decoded_value", ddl, {"columnNameOfCorruptRecord": CORRUPT}).alias("__fields"),
+        *DECODED_ENVELOPE, is_json_object("decoded_value").alias("__object"), F.from_json("decoded_value", ddl).alias("__fields")
     )
-    ok = F.col("__object") & F.col(f"__fields.{CORRUPT}").isNull()
-    return parsed.select(*DECODED_ENVELOPE, *[F.when(ok, F.col(f"__fields.{f}")).alias(f) for f in FLATTENED_FIELDS])
+    return parsed.select(*DECODED_ENVELOPE, *[F.when(F.col("__object"), F.col(f"__fields.{f}")).alias(f) for f in FLATTENED_FIELDS])
 
 
 def events_flattened(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,7 +171,7 @@ FROM ({EVENTS_STRUCT_SQL}) WHERE value.items IS NULL OR len(value.items) = 0
 
 def parse_variant(decoded: DataFrame) -> DataFrame:
     """Envelope plus the payload as VARIANT; NULL when the text is not valid JSON."""
-    return decoded.select(*DECODED_ENVELOPE, F.try_parse_json("decoded_value").alias("json_variant_value"))
+    return decoded.select(*DECODED_ENVELOPE, F.when(is_json("decoded_value"), F.try_parse_json("decoded_value")).alias("json_variant_value"))
 
 
 def events_variant(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -222,7 +217,7 @@ def event_payload_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     sample document, the payload of the topic's earliest queue position.
     """
     decoded = _decoded(spark, source_dir)
-    variant = F.try_parse_json("decoded_value")
+    variant = F.when(is_json("decoded_value"), F.try_parse_json("decoded_value"))
     return (
         decoded.where(variant.isNotNull())
         .groupBy("topic")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,30 @@ from pitwall.functions.temporal import lap_time_millis
 from pitwall.sources.landing import read_landing
 
 
+SLOWEST_PIT_STOPS_SQL = """
+WITH stops AS (
+  SELECT * EXCLUDE ("time", duration), milliseconds / 1000 AS seconds,
+         milliseconds / (SELECT avg(milliseconds) FROM pit_stops) AS times_mean
+  FROM pit_stops WHERE milliseconds IS NOT NULL)
+SELECT * FROM stops ORDER BY milliseconds DESC, raceId, driverId, stop, lap LIMIT 50
+"""
+
+
+def slowest_pit_stops(spark: SparkSession, source_dir: str, rows: int = 50) -> DataFrame:
+    """The longest pit stops of all races, in seconds and as a multiple of the mean stop."""
+    view = f"pit_stops_{uuid.uuid4().hex}"
+    read_landing(spark, source_dir, "pit_stops", schemas.PIT_STOPS).createOrReplaceTempView(view)
+    try:
+        return spark.sql(f"""
+            SELECT * EXCEPT (time, duration), milliseconds / 1000 AS seconds,
+                   (SELECT avg(milliseconds) / 1000 FROM {view}) AS mean, seconds / mean AS times_mean
+            FROM {view} WHERE milliseconds IS NOT NULL
+            ORDER BY milliseconds DESC, raceId, driverId, stop, lap LIMIT {int(rows)}
+        """).drop("mean")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def pit_stop_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop count, total and longest stop (ms) per race and driver."""
     stops = read_landing(spark, source_dir, "pit_stops", schemas.PIT_STOPS)

@@ -21,8 +21,8 @@ from pitwall.operators.rescue import RESCUED_COLUMN, as_struct_type, recover_res
 from pitwall.session import workspace
 from pitwall.sources.delimited import FILE_MODIFIED, FILE_PATH
 from pitwall.sources.landing import read_landing
-from pitwall.sources.read_files import read_files
-from pitwall.streaming.file_table import StreamingFileTable, kept_schema
+from pitwall.sources.read_files import read_files, rescue_json
+from pitwall.streaming.file_table import MAX_FILE_AGE, StreamingFileTable, kept_schema, stream_files_to_parquet
 from pitwall.tables.sinks import overwrite_parquet, write_and_read
 
 LINEAGE = ["source_file", "file_modified"]
@@ -280,3 +280,35 @@ def sales_streaming_table(
         spark, root, landing, load, schema, max_files_per_refresh=max_files_per_refresh,
         landing_root=landing,
     )
+
+
+QUANTITIES = "order_id STRING, transactions_timestamp BIGINT, total_item_quantity BIGINT"
+
+
+def read_quantities(spark: SparkSession, path: str) -> DataFrame:
+    """Order quantities from Parquet files that may store a column in different types.
+
+    ``rescued_timestamp`` is a stored text that is no whole number.
+    """
+    rows = read_files(spark, path, "parquet", schema=QUANTITIES)
+    return rows.select(
+        "order_id", "transactions_timestamp", "total_item_quantity",
+        recover_rescued("transactions_timestamp").alias("rescued_timestamp"),
+    )
+
+
+def refresh_json_sales(spark: SparkSession, landing: str, root: str) -> int:
+    """Append the sales of JSON files that are new in ``landing`` to the streaming table at ``root``.
+
+    The files are read as a stream of lines, typed and rescued in the stream itself, so
+    no file names pass the driver program. Returns the number of rows added.
+    """
+    lines = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE).text(landing)
+    rows = rescue_json(lines, schemas.SALES, root=landing).select(*sales_stream_schema().fieldNames())
+    return stream_files_to_parquet(spark, rows, root)
+
+
+def read_json_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the streaming table that :func:`refresh_json_sales` fills."""
+    schema = sales_stream_schema()
+    return spark.read.schema(schema).parquet(f"{root}/data").select(*schema.fieldNames())

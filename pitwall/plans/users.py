@@ -16,9 +16,10 @@ from pitwall.functions.temporal import micros_to_date
 from pitwall.operators.lineage import with_file_lineage
 from pitwall.operators.rescue import RESCUED_COLUMN
 from pitwall.session import workspace
+from pitwall.sources.files import path_query
 from pitwall.sources.landing import read_landing
 from pitwall.sources.read_files import read_files
-from pitwall.tables.sinks import write_and_read
+from pitwall.tables.sinks import create_table_as, drop_table, write_and_read
 
 BRONZE_COLUMNS = [
     "user_id", "user_first_touch_timestamp", "email", "first_touch_date",
@@ -93,3 +94,14 @@ LANDED_FILE_INVENTORY_SQL = "\nUNION ALL\n".join(
     f"count(*)::BIGINT AS row_count FROM {table} GROUP BY source_file"
     for name, table in LANDINGS.items()
 )
+
+
+def users_table_from_path(spark: SparkSession, folder: str, name: str = "users_from_path") -> DataFrame:
+    """Create the catalog table ``name`` from a query over the Parquet files in ``folder``.
+
+    A table of that name is dropped first. The new one has its own copy of the rows, in a
+    folder of this run, so later changes in ``folder`` do not show.
+    """
+    drop_table(spark, name)
+    create_table_as(path_query(spark, "parquet", folder), name, workspace(spark, "catalog", name))
+    return spark.table(name)

@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.sources.files import file_inventory
+from pitwall.sources.files import escape_glob, file_inventory, plain_path, with_line_breaks
 
 FILE_PATH = "_file_path"
 FILE_MODIFIED = "_file_modified"
@@ -34,28 +34,32 @@ BLANK_NAME = re.compile(r"_c[0-9]+")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def open_file(uri: str):
-    """A stored file, opened in a task through pyarrow's file systems."""
+def stored(uri: str):
+    """The pyarrow file system of a stored file, and its path there."""
     from pyarrow import fs
 
     if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return fs.LocalFileSystem().open_input_file(path)
-    filesystem, inner = fs.FileSystem.from_uri(uri)
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
+    return fs.FileSystem.from_uri(uri)
+
+
+def open_file(uri: str):
+    """A stored file, opened in a task for reading at any position."""
+    filesystem, inner = stored(uri)
     return filesystem.open_input_file(inner)
 
 
 def _first_line(uri: str) -> str:
+    """The header line, without a byte-order mark; compressed files are decoded by their suffix."""
+    filesystem, inner = stored(uri)
     buf = b""
-    with open_file(uri) as stream:
+    with filesystem.open_input_stream(inner, compression="detect") as stream:
         while b"\n" not in buf:
             chunk = stream.read(65536)
             if not chunk:
                 break
             buf += chunk
-    return buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", errors="replace")
+    return buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig", errors="replace")
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,11 +91,6 @@ def list_files(spark: SparkSession, path: str | Sequence[str], glob: str | None
     return sorted(found)
 
 
-def escape_glob(path: str) -> str:
-    """``path`` with the characters that Spark takes for patterns made literal."""
-    return re.sub(r"([*?\[\]{}])", r"\\\1", path)
-
-
 def read_delimited_groups(
     spark: SparkSession,
     files: Sequence[str],
@@ -100,7 +99,7 @@ def read_delimited_groups(
     header: bool = True,
     quote: str = '"',
     escape: str = '"',
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> list[tuple[dict[str, str], DataFrame]]:
     """``(names, DataFrame)`` per header group, every field as text.
 
@@ -108,18 +107,23 @@ def read_delimited_groups(
     names that differ only in case stay apart. A blank name is ``_c<index>``, as are all names
     without ``header``. A line with more fields than the header, or fewer, is also kept whole
     under ``_corrupt_record``. By default quotes are doubled inside quoted fields, which may
-    hold line breaks. ``_file_path`` and ``_file_modified`` are added.
+    hold line breaks: files where one does are parsed by one task each, and all others are split.
+    ``multi_line`` states for all files whether any does, which saves looking. ``_file_path`` and
+    ``_file_modified`` are added.
     """
     groups = header_groups(spark, files, sep) if header else [((), list(files))]
+    broken = with_line_breaks(spark, [escape_glob(f) for f in files], quote, escape) if multi_line is None and files else set()
     out = []
     for found, group in groups:
-        paths = [escape_glob(p) for p in group]
-        options = {"sep": sep, "header": header, "quote": quote, "escape": escape, "multiLine": multi_line}
-        if not header:
-            found = [""] * (len(spark.read.options(**options).csv(paths).columns))
-        names = {f"__{i}": name if name.strip() else f"_c{i}" for i, name in enumerate(found)}
-        fields = ", ".join(f"{c} STRING" for c in [*names, CORRUPT])
-        df = spark.read.options(**options, columnNameOfCorruptRecord=CORRUPT).schema(fields).csv(paths)
-        lineage = [F.col("_metadata.file_path").alias(FILE_PATH), F.col("_metadata.file_modification_time").alias(FILE_MODIFIED)]
-        out.append((names | {CORRUPT: CORRUPT}, df.select(*names, CORRUPT, *lineage)))
+        for whole in (False, True):
+            paths = [escape_glob(p) for p in group if (plain_path(p) in broken if multi_line is None else multi_line) is whole]
+            if not paths:
+                continue
+            options = {"sep": sep, "header": header, "quote": quote, "escape": escape, "multiLine": whole}
+            columns = found if header else [""] * len(spark.read.options(**options).csv(paths).columns)
+            names = {f"__{i}": name if name.strip() else f"_c{i}" for i, name in enumerate(columns)}
+            fields = ", ".join(f"{c} STRING" for c in [*names, CORRUPT])
+            df = spark.read.options(**options, columnNameOfCorruptRecord=CORRUPT).schema(fields).csv(paths)
+            lineage = [F.col("_metadata.file_path").alias(FILE_PATH), F.col("_metadata.file_modification_time").alias(FILE_MODIFIED)]
+            out.append((names | {CORRUPT: CORRUPT}, df.select(*names, CORRUPT, *lineage)))
     return out

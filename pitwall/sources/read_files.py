@@ -8,6 +8,7 @@ never lost: they land in the rescue column as text, keyed by their name in the f
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -15,29 +16,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions.jsonx import is_json_object
 from pitwall.operators.rescue import RESCUED_COLUMN, FILE_PATH_KEY, as_struct_type, convert_text, rescue_cast
 from pitwall.sources.delimited import (
     BLANK_NAME,
     CORRUPT,
     FILE_MODIFIED,
     FILE_PATH,
-    escape_glob,
     list_files,
     read_delimited_groups,
 )
-from pitwall.sources.files import local_path
+from pitwall.sources.files import escape_glob, local_path
+from pitwall.sources.parquet_files import common_schema, read_by_columns, widens
 
 _INT = r"^[+-]?[0-9]+\z"
 _DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+COMPRESSED = re.compile(r"\.(gz|bz2|zst)$")
 FORMATS = {".csv": "csv", ".tsv": "csv", ".txt": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet"}
 
 
 def detect_format(files: Sequence[str]) -> str:
-    """The format named by the files' suffix (all files must agree)."""
+    """The format named by the files' suffix, before that of a compression (all files must agree)."""
     found = set()
     for f in files:
-        name = f.rsplit("/", 1)[-1].lower()
+        name = COMPRESSED.sub("", f.rsplit("/", 1)[-1].lower())
         hits = [fmt for suffix, fmt in FORMATS.items() if name.endswith(suffix)]
         found.add(hits[0] if hits else None)
     if len(found) != 1 or None in found:
@@ -179,25 +182,42 @@ def _read_json(spark, files, declared, hints, rescue_name, root) -> DataFrame:
         declared = spark.read.json([escape_glob(f) for f in files]).schema
         declared = T.StructType([f for f in declared.fields if f.name != "_corrupt_record"])
     declared = apply_hints(declared, hints)
-    lines = spark.read.text([escape_glob(f) for f in files]).select(
+    lines = spark.read.text([escape_glob(f) for f in files])
+    return rescue_json(lines, declared, rescue_name, root, exponents=True)
+
+
+def _as_written(name: str, text: Column) -> Column:
+    """A field's ``text`` with the digits that the line in ``value`` has, as parsing turns 9.50 into 9.5 and 1e3 into 1000.0."""
+    written = F.regexp_extract("value", f'"{re.escape(name)}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == text.try_cast("double")
+    return F.when(text.rlike("[.E]") & same, written).otherwise(text)
+
+
+def rescue_json(
+    lines: DataFrame, declared: T.StructType | str, rescue_name: str = RESCUED_COLUMN, root: str | None = None, exponents: bool = False
+) -> DataFrame:
+    """Typed columns and the rescue column from ``lines`` (value) of JSON files, read in a batch or as a stream.
+
+    Adds ``_file_path`` and ``_file_modified``. An empty text in a typed column is NULL and not
+    rescued. ``exponents`` accepts numbers such as 1e5.
+    """
+    declared = as_struct_type(declared)
+    lines = lines.select(
         "value",
         relative_path(F.col("_metadata.file_path"), root).alias(FILE_PATH),
         F.col("_metadata.file_modification_time").alias(FILE_MODIFIED),
     ).where(F.trim("value") != "")
-    fields = F.from_json("value", "map<string,string>")
-    lines = lines.withColumn("__m", fields)
+    lines = lines.withColumn("__m", F.when(is_json_object("value"), F.from_json("value", "map<string,string>")))
     names = [f.name for f in declared.fields]
     out, failed = [], []
     for f in declared.fields:
-        text = F.col("__m")[f.name]
-        value = convert_text(text, f.dataType, exponents=True)
+        text = _as_written(f.name, F.col("__m")[f.name]) if isinstance(f.dataType, T.NumericType) else F.col("__m")[f.name]
+        value = convert_text(text, f.dataType, exponents)
         out.append(value.alias(f.name))
         if not isinstance(f.dataType, T.StringType):
-            failed.append(F.struct(F.lit(f.name).alias("k"), F.when(text.isNotNull() & value.isNull(), text).alias("v")))
+            failed.append(F.struct(F.lit(f.name).alias("k"), F.when((text != "") & value.isNull(), text).alias("v")))
     failed_map = F.map_from_entries(F.filter(F.array(*failed), lambda e: e["v"].isNotNull())) if failed else None
-    extra = F.map_filter(
-        F.col("__m"), lambda k, v: ~F.array_contains(F.array(*[F.lit(n) for n in names]), k) & v.isNotNull()
-    )
+    extra = F.map_filter(F.col("__m"), lambda k, v: ~F.array_contains(F.array(*[F.lit(n) for n in names]), k) & (v != ""))
     found = extra if failed_map is None else F.map_concat(failed_map, extra)
     path_entry = F.create_map(F.lit(FILE_PATH_KEY), F.col(FILE_PATH))
     corrupt = F.create_map(F.lit("_corrupt_record"), F.col("value"))
@@ -209,11 +229,16 @@ def _read_json(spark, files, declared, hints, rescue_name, root) -> DataFrame:
 
 
 def _read_parquet(spark, files, declared, hints, rescue_name, root) -> DataFrame:
-    """All files' columns together. Only those declared with another type go through text."""
-    df = spark.read.option("mergeSchema", True).parquet(*map(escape_glob, files))
-    declared = apply_hints(declared if declared is not None else df.schema, hints)
+    """All files' columns together, whatever type each file stores them in."""
+    groups = read_by_columns(spark, files)
+    declared = apply_hints(declared if declared is not None else common_schema([g.schema for g in groups]), hints)
+    return reduce(DataFrame.union, [_typed_parquet(group, declared, rescue_name, root) for group in groups])
+
+
+def _typed_parquet(df: DataFrame, declared: T.StructType, rescue_name: str, root: str | None) -> DataFrame:
+    """Files of one schema as ``declared``. Only columns stored in a type that does not fit go through text."""
     stored = {f.name: f.dataType for f in df.schema.fields}
-    same = [f.name for f in declared.fields if stored.get(f.name) == f.dataType]
+    same = [f.name for f in declared.fields if f.name in stored and widens(stored[f.name], f.dataType)]
     nested = (T.StructType, T.ArrayType, T.MapType)
     text = df.select(
         *[
@@ -221,7 +246,7 @@ def _read_parquet(spark, files, declared, hints, rescue_name, root) -> DataFrame
             for name, kind in stored.items()
             if name not in same
         ],
-        *[df[name].alias(f"__same_{name}") for name in same],
+        *[df[name].cast(declared[name].dataType).alias(f"__same_{name}") for name in same],
         relative_path(F.col("_metadata.file_path"), root).alias(FILE_PATH),
         F.col("_metadata.file_modification_time").alias(FILE_MODIFIED),
     )

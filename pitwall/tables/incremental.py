@@ -9,14 +9,14 @@ inserts nothing. The loaded-paths set grows with the number of files, not rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.sources.delimited import escape_glob
 from pitwall.sources.files import file_inventory
-from pitwall.sources.parquet_files import with_readable
-from pitwall.tables.versioned import TableError, VersionedTable, evolve_schema
+from pitwall.sources.parquet_files import common_schema, read_by_columns, with_readable
+from pitwall.tables.versioned import TableError, VersionedTable, align, evolve_schema
 
 
 class CorruptFileError(TableError):
@@ -53,7 +53,9 @@ def load_folder(
         raise CorruptFileError(f"{len(bad)} files are no readable Parquet, such as {min(bad)}")
     if not good:
         return _counters(skipped=len(bad))
-    rows = spark.read.option("mergeSchema", True).parquet(*map(escape_glob, good))
+    groups = read_by_columns(spark, good)
+    united = common_schema([g.schema for g in groups])
+    rows = reduce(DataFrame.union, [align(g, united) for g in groups])
     if columns is not None:
         rows = rows.select(*[c for c in columns if c in rows.columns])
     result = table.append(

@@ -77,7 +77,7 @@ def test_is_json_object(spark):
     from pitwall.functions.jsonx import is_json_object
 
     # Made-up payload texts: an object, a truncated one, an array, scalars, blanks.
-    texts = ['{"a":1}', '{"a":{"b', "[1,2]", '"s"', "12", "  {\"x\": 1}  ", "", None, '{"a": [1, 2}']
+    texts = ['{"a":1}', '{"a":{"b', "[1,2]", '"s"', "12", "  {\"x\": 1}  ", "", None, '{"a": [1, 2}', '{"a":1} x', '{"a":1}}', '{"a":1},"b":{}']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.ok for r in df.select(is_json_object("t").alias("ok")).collect()]
-    assert got == [True, False, False, False, False, True, False, False, False]
+    assert got == [True, False, False, False, False, True, False, False, False, False, False, False]

@@ -1,6 +1,7 @@
 """Small made-up inputs with the results written out by hand."""
 
 import base64
+import gzip
 import json
 import os
 
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from pitwall.functions.codecs import strict_base64_text
 from pitwall.operators.rescue import repair_money
 from pitwall.operators.standings import season_rank, season_totals
-from pitwall.plans.events import checked_envelopes, decode_envelopes, parse_payload, split_quarantine
-from pitwall.plans.products import type_products
-from pitwall.sources.files import csv_with_header
+from pitwall.plans.events import checked_envelopes, decode_envelopes, flatten_payload, parse_payload, parse_variant, split_quarantine
+from pitwall.plans.products import land_products
+from pitwall.plans.sales import read_json_sales, refresh_json_sales
+from pitwall.plans.users import users_table_from_path
+from pitwall.sources.files import csv_with_header, with_line_breaks
 from pitwall.sources.read_files import read_files
 from pitwall.tables.sinks import overwrite_parquet, write_and_read
 from pitwall.tables.versioned import VersionedTable
@@ -31,13 +34,15 @@ def envelope(offset, payload):
 
 def test_one_odd_field_keeps_the_rest_of_a_payload(spark):
     odd = {"event_name": "finalize", "ecommerce": {"total_item_quantity": 1.5, "purchase_revenue_in_usd": 9.25}}
-    rows = [envelope(1, odd), envelope(2, '{"event_name": "fin'), envelope(3, "[1]")]
+    rows = [envelope(1, odd), envelope(2, '{"event_name": "fin'), envelope(3, "[1]"), envelope(4, '{"device": "d"} x')]
     raw = spark.createDataFrame(rows, "key string, offset bigint, partition bigint, timestamp bigint, topic string, value string, source_file string")
     values = {r.offset: r.value for r in parse_payload(decode_envelopes(raw)).collect()}
-    assert values[2] is None and values[3] is None
+    assert values[2] is None and values[3] is None and values[4] is None
+    assert {r.offset: r.device for r in flatten_payload(decode_envelopes(raw)).collect()}[4] is None
+    assert parse_variant(decode_envelopes(raw)).where("json_variant_value is not null").count() == 2
     assert (values[1].event_name, values[1].ecommerce.purchase_revenue_in_usd, values[1].ecommerce.total_item_quantity) == ("finalize", 9.25, None)
     good, bad = split_quarantine(checked_envelopes(raw))
-    assert {r.offset: r.reason for r in bad.collect()} == {2: "bad_json", 3: "bad_json"}
+    assert {r.offset: r.reason for r in bad.collect()} == {2: "bad_json", 3: "bad_json", 4: "bad_json"}
     assert [r.value.event_name for r in good.collect()] == ["finalize"]
 
 
@@ -49,7 +54,7 @@ def test_equal_totals_share_a_rank_in_any_order(spark):
 
 
 def write(folder, name, text):
-    os.makedirs(folder, exist_ok=True)
+    os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
     with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
         out.write(text)
 
@@ -97,14 +102,79 @@ def test_overwrites_replace_only_when_complete(spark, scratch_dir):
     assert write_and_read(spark.range(2).where("id > 5"), path).count() == 0
 
 
-def test_product_prices(spark):
-    lines = [("p1", 'A "b",\nc', " 3.5 "), ("p2", "", "$1,234.50"), ("p3", " x ", "12,5"), ("p4", None, ""), ("p5", "n", "  ")]
-    frame = spark.createDataFrame([(*x, "d/f 1.csv", None) for x in lines], "item_id string, name string, price string, source_file string, file_modified timestamp")
-    found = [(r.name, r.price, r.repaired_price, r._rescued_data is not None, r.source_file) for r in type_products(frame).orderBy("item_id").collect()]
-    assert found == [
-        ('A "b",\nc', 3.5, 3.5, False, "f 1.csv"), (None, None, 1234.5, True, "f 1.csv"), (" x ", None, None, True, "f 1.csv"),
-        (None, None, None, False, "f 1.csv"), ("n", None, None, True, "f 1.csv"),
+def test_product_prices(spark, scratch_dir):
+    """Made-up products; one name holds a comma, quotes and a line break."""
+    text = 'item_id,name,price\np1,"A ""b"",\nc", 3.5 \np2,"","$1,234.50"\np3," x ","12,5"\np4,,\np5,n,"  "\n'
+    write(scratch_dir, "in/d/f 1.csv", text)
+    found = land_products(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").orderBy("item_id").collect()
+    assert [(r.name, r.price, r.repaired_price, r.source_file) for r in found] == [
+        ('A "b",\nc', 3.5, 3.5, "f 1.csv"), (None, None, 1234.5, "f 1.csv"), (" x ", None, None, "f 1.csv"),
+        (None, None, None, "f 1.csv"), ("n", None, None, "f 1.csv"),
     ]
+    assert json.loads(found[1]._rescued_data) == {"price": "$1,234.50", "_file_path": "d/f 1.csv"}
+
+
+def test_compressed_and_marked_files_read_like_plain_ones(spark, scratch_dir):
+    text = 'id,name\n1,"two\nlines"\n2,é\n'
+    write(scratch_dir, "in/plain.csv", text)
+    write(scratch_dir, "in/marked.csv", "\ufeff" + text)
+    with gzip.open(f"{scratch_dir}/in/packed.csv.gz", "wt", encoding="utf-8") as packed:
+        packed.write(text)
+    for schema in (None, "id BIGINT, name STRING"):
+        rows = read_files(spark, f"{scratch_dir}/in", schema=schema).collect()
+        assert sorted((r.id, r.name, r._rescued_data) for r in rows) == [(1, "two\nlines", None)] * 3 + [(2, "é", None)] * 3
+
+
+def test_only_files_with_broken_lines_are_read_whole(spark, scratch_dir):
+    write(scratch_dir, "in/a.csv", 'id,name\n1,"x\ny"\n')
+    write(scratch_dir, "in/b c.csv", 'id,name\n' + '2,"quoted, but on one line"\n' * 4000)
+    assert {p.rsplit("/", 1)[1] for p in with_line_breaks(spark, f"{scratch_dir}/in")} == {"a.csv"}
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        rows = csv_with_header(spark, f"{scratch_dir}/in", "id INT, name STRING")
+        assert rows.rdd.getNumPartitions() > 3 and rows.count() == 4001
+        assert rows.where("id = 1").first().name == "x\ny"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_parquet_files_may_store_a_column_in_different_types(spark, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    for name, query in {"a": "1 as n, 'x' as t", "b": "cast(5000000000 as bigint) as n, 2 as t", "c": "'7' as n, 'y' as t", "d": "'no number' as n, 'z' as t"}.items():
+        spark.sql(f"select {query}").write.parquet(f"{folder}/{name}")
+    rows = read_files(spark, folder, "parquet", schema="n BIGINT, t STRING").orderBy("t").collect()
+    assert [(r.n, r.t) for r in rows] == [(5000000000, "2"), (1, "x"), (7, "y"), (None, "z")]
+    assert [json.loads(r._rescued_data)["n"] for r in rows if r._rescued_data] == ["no number"]
+    inferred = read_files(spark, [f"{folder}/a", f"{folder}/b"], "parquet")
+    assert dict(inferred.dtypes)["n"] == "bigint" and dict(inferred.dtypes)["t"] == "string"
+
+
+def test_a_json_stream_rescues_misfits(spark, scratch_dir):
+    """Made-up sales lines, in two arrivals."""
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    write(scratch_dir, "landing/a.json", '{"order_id": 1, "unique_items": "2"}\n{"order_id": "x1", "coupon_code": "C", "email": ""}\n')
+    assert refresh_json_sales(spark, landing, root) == 2
+    write(scratch_dir, "landing/b.json", '{"order_id": 3} and more\n{"order_id": 9.50}\n')
+    assert refresh_json_sales(spark, landing, root) == 2 and refresh_json_sales(spark, landing, root) == 0
+    rows = read_json_sales(spark, root).collect()
+    assert sorted((r.order_id or 0, r.unique_items) for r in rows) == [(0, None)] * 3 + [(1, 2)]
+    rescued = sorted((json.loads(r._rescued_data) for r in rows if r._rescued_data), key=str)
+    assert rescued == [
+        {"_corrupt_record": '{"order_id": 3} and more', "_file_path": "b.json"},
+        {"order_id": "9.50", "_file_path": "b.json"},
+        {"order_id": "x1", "coupon_code": "C", "_file_path": "a.json"},
+    ]
+
+
+def test_a_table_from_a_path_keeps_its_rows(spark, scratch_dir):
+    spark.range(3).write.parquet(f"{scratch_dir}/files")
+    for _ in range(2):
+        table = users_table_from_path(spark, f"{scratch_dir}/files", "from_path")
+        assert table.count() == 3
+    spark.range(5).write.mode("append").parquet(f"{scratch_dir}/files")
+    assert spark.table("from_path").count() == 3
+    spark.sql("DROP TABLE from_path")
 
 
 def test_an_open_table_sees_versions_of_others(spark, scratch_dir):

@@ -31,6 +31,7 @@ CASES = [
     (laps.qualifying_best_times, laps.QUALIFYING_BEST_TIMES_SQL),
     (laps.driver_career_wins, laps.DRIVER_CAREER_WINS_SQL),
     (laps.stint_pace, laps.STINT_PACE_SQL),
+    (laps.slowest_pit_stops, laps.SLOWEST_PIT_STOPS_SQL),
     (racing.championship_after_round, racing.CHAMPIONSHIP_AFTER_ROUND_SQL),
 ]
 

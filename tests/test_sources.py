@@ -125,14 +125,14 @@ def test_csv_raw_keeps_header_row(spark, scratch_dir):
 def test_bronze_landing_of_typed_csv(spark, scratch_dir):
     from pitwall.plans.bronze import land_files
 
-    # Made-up product rows: the last price carries a currency sign.
-    _write(f"{scratch_dir}/p/products.csv", "item_id,name,price\nM1,Mattress,100.5\nM2,Pillow,20\nM3,Duvet,$100.00\n")
+    # Made-up goods: one price is written out in words.
+    _write(f"{scratch_dir}/p/products.csv", "item_id,name,price\nK7,Kettle,31.9\nL2,Lamp,on request\n")
     df = land_files(spark, f"{scratch_dir}/p", f"{scratch_dir}/bronze", schema="item_id STRING, name STRING, price DOUBLE")
     rows = {r.item_id: r for r in df.collect()}
     assert df.columns == ["item_id", "name", "price", "_rescued_data", "file_modification_time", "source_file",
                           "ingestion_time"]
-    assert rows["M3"].price is None and json.loads(rows["M3"]._rescued_data)["price"] == "$100.00"
-    assert rows["M1"]._rescued_data is None and rows["M1"].source_file == "products.csv"
+    assert rows["L2"].price is None and json.loads(rows["L2"]._rescued_data)["price"] == "on request"
+    assert rows["K7"]._rescued_data is None and rows["K7"].source_file == "products.csv"
 
 
 def test_catalog_tables(spark, scratch_dir):
