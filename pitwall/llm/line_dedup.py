@@ -122,13 +122,15 @@ def deduplicate(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Dat
     out, as character offsets in the original text. Units are compared without regard to the
     case of A-Z or to white space. No row is dropped: a text that is repeated whole becomes
     empty, and null texts stay null. Rows with one id and equal texts count as one document. Of
-    documents without an id nothing is cut, and they come first in the order.
+    documents without an id nothing is cut, and they come first in the order. A column ``removed``
+    is replaced.
     """
+    documents = documents.drop("removed")
     units = repeated_units(documents).where(F.col("doc_id") != np.iinfo(np.int64).min)
-    repeats = units.groupBy(F.col("doc_id").alias("repeat_doc")).agg(
-        F.collect_list("unit").alias("repeat_units"), F.collect_list("digest").alias("repeat_digests")
+    repeats = units.groupBy(F.col("doc_id").alias("__repeat_doc")).agg(
+        F.collect_list("unit").alias("__repeat_units"), F.collect_list("digest").alias("__repeat_digests")
     )
-    joined = documents.join(repeats.hint("shuffle_hash"), documents.doc_id == repeats.repeat_doc, "left").drop("repeat_doc")
+    joined = documents.join(repeats.hint("shuffle_hash"), documents.doc_id == repeats.__repeat_doc, "left").drop("__repeat_doc")
     spans = "array<struct<start:bigint,end:bigint>>"
     schema = documents.select("*", F.array().cast(spans).alias("removed")).schema
     column = documents.columns.index("text")

@@ -262,7 +262,8 @@ def main_text(page: str | None) -> str:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """Add ``text`` to ``pages`` (html and any others)."""
+    """Add ``text`` to ``pages`` (html and any others). A column ``text`` is replaced; a null page has an empty text."""
+    pages = pages.drop("text")
     schema = pages.select("*", F.lit("").alias("text")).schema
     source = pages.columns.index("html")
 

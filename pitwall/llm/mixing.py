@@ -59,21 +59,22 @@ def mix(
     The number is read off the Poisson distribution at a point that a hash of ``seed``, the
     document's id and its text gives, so a rerun or a recomputed task repeats it. Adds
     ``copy_no`` (from 0) to the columns of ``documents`` (doc_id, source, text and any others).
-    Documents with equal ids and texts get equal numbers. Rows are dealt to partitions and
+    A column ``copy_no`` is replaced. Documents with equal ids and texts get equal numbers. Rows are dealt to partitions and
     ordered within them by another hash.
     """
 
     def with_steps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"mix_source": frame.source, "mix_steps": [poisson_steps(r) for r in frame.rate]})
+            yield pd.DataFrame({"__mix_source": frame.source, "__mix_steps": [poisson_steps(r) for r in frame.rate]})
 
+    documents = documents.drop("copy_no")
     rates = repetition_rates(documents, weights, smoothing)
-    steps = rates.select("source", "rate").mapInPandas(with_steps, "mix_source string, mix_steps array<double>")
+    steps = rates.select("source", "rate").mapInPandas(with_steps, "__mix_source string, __mix_steps array<double>")
     point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("mix_steps", lambda step: step <= F.col("mix_point")))
-    counted = documents.withColumn("mix_point", point).join(steps, documents.source.eqNullSafe(F.col("mix_source")))
-    repeated = counted.withColumn("mix_n", copies).where("mix_n > 0").select(
-        *[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(0), F.col("mix_n") - 1)).alias("copy_no")
+    copies = F.size(F.filter("__mix_steps", lambda step: step <= F.col("__mix_point")))
+    counted = documents.withColumn("__mix_point", point).join(steps, documents.source.eqNullSafe(F.col("__mix_source")))
+    repeated = counted.withColumn("__mix_n", copies).where("__mix_n > 0").select(
+        *[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(0), F.col("__mix_n") - 1)).alias("copy_no")
     )
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy_no", F.xxhash64("text"))
     return repeated.repartition(order).sortWithinPartitions(order)

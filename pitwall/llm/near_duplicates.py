@@ -283,9 +283,9 @@ def keep_first(documents: DataFrame) -> DataFrame:
     Of rows that share an id one stays.
     """
     linked = link_documents(documents)
-    kept = linked.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    joined = documents.join(kept.hint("shuffle_hash"), documents.doc_id == F.col("kept_id"), "left")
-    return joined.where("kept_id is not null or doc_id is null").drop("kept_id").dropDuplicates(["doc_id", "text"])
+    kept = linked.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("__kept_id")).distinct()
+    joined = documents.join(kept.hint("shuffle_hash"), documents.doc_id == F.col("__kept_id"), "left")
+    return joined.where("__kept_id is not null or doc_id is null").drop("__kept_id").dropDuplicates(["doc_id", "text"])
 
 
 def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:

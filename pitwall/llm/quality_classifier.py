@@ -104,12 +104,13 @@ def train(examples: DataFrame, passes: int = PASSES) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([model.weights().astype("<f8").tobytes()])], ["weights"])
 
     ordered = examples.select("key", "text", "label").repartition(1).sortWithinPartitions("key")
-    (row,) = ordered.mapInArrow(fit, "weights binary").collect()
-    return np.frombuffer(row.weights, "<f8")
+    found = ordered.mapInArrow(fit, "weights binary").collect()  # no task runs without rows
+    return np.frombuffer(found[0].weights, "<f8") if found else np.zeros(1 << FEATURE_BITS)
 
 
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add ``score``, from 0 to 1, to ``documents`` (text and any others)."""
+    """Add ``score``, from 0 to 1, to ``documents`` (text and any others). A column ``score`` is replaced."""
+    documents = documents.drop("score")
     shared = documents.sparkSession.sparkContext.broadcast(weights)  # 2 MB, whatever the corpus
     schema = documents.select("*", F.lit(0.0).alias("score")).schema
     text = documents.columns.index("text")
@@ -135,12 +136,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
 
     Uses at most ``rows`` labelled documents, picked by a hash of their id. Held-out documents
     and rows without an id or label are left out; of several labels for one id the lowest counts.
+    Documents of which none can be learnt from are refused; an empty table gives weights of 0.
     """
     known = labels.where("doc_id is not null and quality is not null").where(~held_out())
     chosen = known.groupBy("doc_id").agg(F.min("quality").alias("label"))
     chosen = chosen.withColumn("key", F.xxhash64("doc_id")).orderBy("key", "doc_id").limit(rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``rows`` rows
-    return train(texts)
+    weights = train(texts)
+    if not weights.any() and not documents.isEmpty():
+        raise ValueError("no labelled documents to learn quality from")
+    return weights
 
 
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:

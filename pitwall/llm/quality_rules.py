@@ -126,7 +126,8 @@ def judge(documents: DataFrame) -> DataFrame:
     repeated five-word windows. A longer text also fails if its shares of character classes,
     or of common words, are far from those of its language. These come from the documents that
     pass the base rules, once with all of them and once without those found strange. Texts
-    under the minimum lengths, and languages without a reference, skip these tests.
+    under the minimum lengths, and languages without a reference, skip these tests. Null texts are
+    empty, and other columns are ignored.
     """
     measured = measure(documents).withColumn(
         "base_failed",
