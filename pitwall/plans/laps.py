@@ -222,3 +222,38 @@ SELECT raceId AS race_id, driverId AS driver_id, stint::INTEGER AS stint, min(la
        count(*)::BIGINT AS laps, avg(ms) AS mean_ms, min(ms) AS best_ms
 FROM n GROUP BY raceId, driverId, stint
 """
+
+
+def race_lap_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each driver's elapsed time, place and gap to the leader after every lap of a race.
+
+    Repeated lines are reduced to one row per lap first. Without a time for every lap so far
+    there is no elapsed time, and no place.
+    """
+    key = ["raceId", "driverId", "lap"]
+    times = read_landing(spark, source_dir, "lap_times", schemas.LAP_TIMES).dropna(subset=key)
+    laps = times.groupBy(*key).agg(F.min("milliseconds").alias("ms"))
+    so_far = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    raced = F.when(F.col("lap") >= 1, F.col("ms"))
+    elapsed = F.when(F.count(raced).over(so_far) == F.col("lap"), F.sum(raced).over(so_far))
+    after_lap = Window.partitionBy("raceId", "lap")
+    timed = laps.withColumn("elapsed_ms", F.when(F.col("lap") >= 1, elapsed))
+    place = F.rank().over(after_lap.orderBy(F.asc_nulls_last("elapsed_ms")))
+    return timed.select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "elapsed_ms",
+        F.when(F.col("elapsed_ms").isNotNull(), place).alias("place"),
+        (F.col("elapsed_ms") - F.min("elapsed_ms").over(after_lap)).alias("gap_ms"),
+    )
+
+
+RACE_LAP_CHART_SQL = """
+WITH laps AS (SELECT raceId, driverId, lap, min(milliseconds) AS ms FROM lap_times
+              WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL GROUP BY ALL),
+timed AS (SELECT a.raceId, a.driverId, a.lap, CASE WHEN a.lap >= 1 AND count(b.ms) = a.lap THEN sum(b.ms)::BIGINT END AS elapsed_ms
+          FROM laps a LEFT JOIN laps b ON a.raceId = b.raceId AND a.driverId = b.driverId AND b.lap BETWEEN 1 AND a.lap
+          GROUP BY a.raceId, a.driverId, a.lap)
+SELECT raceId AS race_id, driverId AS driver_id, lap, elapsed_ms,
+       CASE WHEN elapsed_ms IS NOT NULL THEN rank() OVER (PARTITION BY raceId, lap ORDER BY elapsed_ms NULLS LAST) END::INTEGER AS place,
+       elapsed_ms - min(elapsed_ms) OVER (PARTITION BY raceId, lap) AS gap_ms
+FROM timed
+"""

@@ -36,6 +36,16 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     return path
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of the dataset at ``path`` that ``df`` has rows for, and no others.
+
+    Rows are gathered by partition first, so each has few files, and a large one is split over tasks.
+    """
+    rows = df.hint("rebalance", *partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    df.sparkSession.catalog.refreshByPath(path)
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite ``path`` and return the dataset as read back, in the written column order.
 

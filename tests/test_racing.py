@@ -1,7 +1,7 @@
 import pytest
 from expected import assert_same, duck
 
-from pitwall.plans import circuits, laps, racing
+from pitwall.plans import circuits, cohorts, laps, list_prices, racing, reference_check
 
 CASES = [
     (racing.race_results, racing.RACE_RESULTS_SQL),
@@ -31,6 +31,10 @@ CASES = [
     (laps.qualifying_best_times, laps.QUALIFYING_BEST_TIMES_SQL),
     (laps.driver_career_wins, laps.DRIVER_CAREER_WINS_SQL),
     (laps.stint_pace, laps.STINT_PACE_SQL),
+    (laps.race_lap_chart, laps.RACE_LAP_CHART_SQL),
+    (reference_check.racing_reference_check, reference_check.RACING_REFERENCE_CHECK_SQL),
+    (list_prices.sales_against_list_price, list_prices.SALES_AGAINST_LIST_PRICE_SQL),
+    (cohorts.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     (laps.slowest_pit_stops, laps.SLOWEST_PIT_STOPS_SQL),
     (racing.championship_after_round, racing.CHAMPIONSHIP_AFTER_ROUND_SQL),
 ]
