@@ -173,9 +173,12 @@ class StreamingFileTable:
         )
 
 
-def stream_files_to_parquet(spark: SparkSession, source: DataFrame, root: str) -> int:
+def stream_files_to_parquet(
+    spark: SparkSession, source: DataFrame, root: str, shape: Callable[[DataFrame], DataFrame] | None = None
+) -> int:
     """Append everything that a streaming DataFrame has to read to the Parquet data at ``root``.
 
+    ``shape`` turns the rows of a micro-batch into those to write, such as their counts.
     Each micro-batch overwrites its own folder, so one that is replayed adds nothing twice.
     Returns the number of rows of this run.
     """
@@ -183,7 +186,8 @@ def stream_files_to_parquet(spark: SparkSession, source: DataFrame, root: str) -
 
     def append(batch: DataFrame, batch_id: int) -> None:
         written = Observation(f"batch_{uuid.uuid4().hex}")
-        batch.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{root}/data/batch={batch_id}")
+        rows = shape(batch) if shape else batch
+        rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{root}/data/batch={batch_id}")
         appended.append(int(written.get["n"]))
 
     query = (
