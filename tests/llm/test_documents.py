@@ -84,7 +84,9 @@ def test_one_id_twice_is_one_document(spark):
     assert {r.text for r in line_dedup.deduplicate(docs(spark, [(1, passage)] * 2)).collect()} == {passage}
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [4, near_duplicates.BLOCK])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     words = [f"w{k}" for k in range(60)]
     rng = np.random.default_rng(5)
     rows = []
