@@ -27,6 +27,7 @@ from pitwall.sources.files import escape_glob, file_inventory, plain_path, with_
 FILE_PATH = "_file_path"
 FILE_MODIFIED = "_file_modified"
 CORRUPT = "_corrupt_record"
+FEW_FILES = 4
 BLANK_NAME = re.compile(r"_c[0-9]+")
 
 # The header reader runs in Python workers, which may not have this package installed:
@@ -70,15 +71,19 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def header_groups(spark: SparkSession, paths: Sequence[str], sep: str) -> list[tuple[tuple[str, ...], list[str]]]:
     """Group files by their header line: ``[(column names, [file paths]), ...]``.
 
-    Only file paths and header lines reach the driver, never data rows.
+    Only file paths and header lines reach the driver, never data rows. The lines of a few
+    files are read there too, which takes less time than starting tasks for them.
     """
-    listing = spark.createDataFrame([(p,) for p in paths], "path STRING")
-    parallel = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
-    found = listing.repartition(parallel).mapInPandas(_headers, "path STRING, header STRING").collect()
+    if len(paths) <= FEW_FILES:
+        found = [(p, _first_line(p)) for p in paths]
+    else:
+        listing = spark.createDataFrame([(p,) for p in paths], "path STRING")
+        parallel = min(len(paths), spark.sparkContext.defaultParallelism * 4)
+        found = listing.repartition(parallel).mapInPandas(_headers, "path STRING, header STRING").collect()
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for row in found:
-        names = next(csv.reader(io.StringIO(row.header), delimiter=sep), [])
-        groups[tuple(names)].append(row.path)
+    for path, header in found:
+        names = next(csv.reader(io.StringIO(header), delimiter=sep), [])
+        groups[tuple(names)].append(path)
     return sorted(groups.items(), key=lambda kv: min(kv[1]))
 
 

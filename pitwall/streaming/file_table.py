@@ -18,10 +18,13 @@ replayed after a failure rewrites the same folder, so a restart never adds a row
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import uuid
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +42,17 @@ HISTORY = T.StructType(
         T.StructField("status", T.StringType()),
     ]
 )
+# The same columns for the writer of history rows.
+LOG_FILE = pa.schema(
+    [
+        ("batch_id", pa.int64()),
+        ("completed_at", pa.timestamp("us", "UTC")),
+        ("file_path", pa.string()),
+        ("num_files", pa.int64()),
+        ("num_output_rows", pa.int64()),
+        ("status", pa.string()),
+    ]
+)
 # Files are read however old they are: the stream's age filter is pushed out of reach.
 MAX_FILE_AGE = "36500d"
 # Schema of the binary-file source; only ``path`` is ever selected, so no content is read.
@@ -97,12 +111,13 @@ class StreamingFileTable:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.load(self.landing).select("path")
+        return reader.load(self.landing).select("path", relative_path(F.col("path"), self.landing_root).alias("shown"))
 
     def _append_batch(self, batch: DataFrame, batch_id: int) -> int:
         """Append the files of one micro-batch; returns their number."""
         # Only file names reach the driver; the rows are read by the batch reader.
-        paths = sorted(r.path for r in batch.select("path").distinct().collect())
+        shown = {r.path: r.shown for r in batch.collect()}
+        paths = sorted(shown)
         if not paths:
             return 0
         rows = self.load(self.spark, paths)
@@ -112,25 +127,20 @@ class StreamingFileTable:
             .write.mode("overwrite")
             .parquet(f"{self._home()}/data/batch={batch_id}")
         )
-        shown = (
-            self.spark.createDataFrame([(p,) for p in paths], "p STRING")
-            .select(relative_path(F.col("p"), self.landing_root).alias("p"))
-            .collect()
-        )
-        self._log(
-            batch_id, shown[0].p if len(shown) == 1 else None, len(paths), int(written.get["n"]), "COMPLETED",
-            key=f"batch={batch_id}",
-        )
+        only = shown[paths[0]] if len(paths) == 1 else None
+        self._log(batch_id, only, len(paths), int(written.get["n"]), "COMPLETED", key=f"batch={batch_id}")
         return len(paths)
 
     def _log(self, batch_id, file_path, num_files, rows, status, key) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (
-            self.spark.createDataFrame([(batch_id, now, file_path, num_files, rows, status)], HISTORY)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{self._home()}/_refresh_history/{key}")
-        )
+        """Write one row of the history: a small file, for which no Spark job is started."""
+        now = dt.datetime.now(dt.timezone.utc)
+        row = pa.Table.from_pylist([dict(zip(LOG_FILE.names, (batch_id, now, file_path, num_files, rows, status)))], LOG_FILE)
+        content = io.BytesIO()
+        pq.write_table(row, content)
+        files, at = file_system(self.spark, self.root)
+        out = files.create(at(f"{self._home()}/_refresh_history/{key}/row.parquet"), True)
+        out.write(content.getvalue())
+        out.close()
 
     def refresh(self) -> int:
         """Append every file not read before; returns the number of micro-batches run.

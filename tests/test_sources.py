@@ -1,11 +1,13 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.plans.ingest import SPECS, ingest
 from pitwall.sources import files as raw
+from pitwall.sources.delimited import header_groups
 from pitwall.sources.read_files import read_files
 
 
@@ -158,3 +160,13 @@ def test_sized_conf_scales_with_input():
     small, big = sized_conf(1 << 30), sized_conf(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+@pytest.mark.parametrize("files", [2, 9])
+def test_headers_of_few_and_many_files(spark, scratch_dir, files):
+    paths = [f"{scratch_dir}/{i}.csv" for i in range(files)]
+    for i, path in enumerate(paths):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(("\ufeffa|b\r\n" if i % 2 else 'b|"a|c"\n') + "1|2\n")
+    groups = {names: sorted(found) for names, found in header_groups(spark, paths, "|")}
+    assert groups == {("b", "a|c"): paths[::2], ("a", "b"): paths[1::2]}

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 from pitwall.plans import events, sales
 
@@ -34,6 +35,28 @@ def test_sales_stream_reads_each_file_once(spark, scratch_dir):
     assert hist[0].file_path == "a/000.csv"
 
 
+def _jobs_so_far(spark):
+    """The number of the next Spark job."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "count jobs")
+    context.parallelize([1], 1).count()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return max(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_file_takes_few_jobs(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    for i in range(3):  # made-up sales
+        _write(f"{landing}/a b/{i}.csv", HEADER + f"\n{i}|a@x|10|1|5.5|1|[]\n", mtime=1_700_000_000 + i)
+    table = sales.sales_streaming_table(spark, landing, root, max_files_per_refresh=1)
+    before = _jobs_so_far(spark)
+    assert table.refresh() == 3
+    # For each file: its name, the look for line breaks in its fields, and its rows.
+    assert _jobs_so_far(spark) - before - 1 <= 3 * 3
+    hist = [tuple(r) for r in table.history().orderBy("refresh").collect()]
+    assert hist == [(i + 1, f"a b/{i}.csv", 1, "COMPLETED") for i in range(3)]
+
+
 def test_sales_stream_replayed_batch_adds_nothing_twice(spark, scratch_dir):
     landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/table"
     _write(f"{landing}/000.csv", HEADER + "\n1|a@x|10|1|5.5|1|[]\n2|b@x|11|1|5.5|1|[]\n")
@@ -47,6 +70,7 @@ def test_sales_stream_replayed_batch_adds_nothing_twice(spark, scratch_dir):
         os.remove(f"{commits}/.{last}.crc")
     table.refresh()
     assert table.read().count() == 2
+    assert [h.num_output_rows for h in table.history().collect()] == [2]
 
 
 def test_decoded_events_stream_restarts(spark, scratch_dir):
