Hourly event counts: parse each payload once

Symptom: hourly_events_streaming spent most of its CPU time on reading payloads, three times as much as one parse of each takes.
Evidence: the micro-batch plan had the filter on the hour below the parse, so every payload was decoded five times and parsed three times; 49.4 CPU seconds over 502,503 envelopes.
Fix: events without a readable time now drop out when the hour is exploded, which the optimizer leaves above the parse; which events count is unchanged.
Effect: at 1 GB of input CPU 962 -> 732 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3723 -> 2016 s, shuffle 6.52 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 24.10 -> 24.10 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 1021 -> 685 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -18,7 +18,10 @@ def timed_events(decoded: DataFrame) -> DataFrame:
     at = F.try_variant_get(payload, "$.event_timestamp", "bigint")
     fields = parse_variant(decoded).select(*DELIVERY_KEY, at.alias("at"), F.try_variant_get(payload, "$.event_name", "string").alias("event_name"))
     hour = F.timestamp_micros(F.try_subtract("at", F.pmod("at", F.lit(HOUR))))
-    return fields.select(*DELIVERY_KEY, hour.alias("hour_start"), "event_name").where("hour_start is not null")
+    # An event without an hour has nothing to explode. (The optimizer would move a filter on the
+    # hour below the parse, parsing every payload three times.)
+    known = F.explode(F.when(hour.isNotNull(), F.array(hour)))
+    return fields.select(*DELIVERY_KEY, known.alias("hour_start"), "event_name")
 
 
 def count_hours(events: DataFrame) -> DataFrame:

@@ -140,3 +140,6 @@ def test_hours_count_records_once_however_late(spark, scratch_dir):
     expected = [(-hour, "x", 1), (0, "-", 1), (900 * hour, "x", 3)]
     assert land("b", (2, 901 * hour - 1, "x"), (3, -1, "x"), (4, 900 * hour + 7, "x"), (None, 5, None), (5, "soon", "x")) == expected
     assert land("c", (4, 900 * hour + 7, "x")) == expected
+    # A position that only had records without a usable time is still free.
+    late = land("d", (5, 900 * hour, "x"), (6, None, "x"), (7, -(1 << 63), "x"), (None, 5, None))
+    assert late == [(-hour, "x", 1), (0, "-", 1), (900 * hour, "x", 4)]

@@ -1,6 +1,6 @@
 import pytest
 
-from pitwall.plans import events, laps, racing, sales
+from pitwall.plans import events, hourly_events, laps, racing, sales
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -34,6 +34,11 @@ def test_event_rollup_shuffles_only_narrow_columns(spark, sf_dir):
     assert "ReadSchema: struct<offset:bigint,partition:bigint,topic:string,value:string>" in plan
 
 
+def test_hourly_counts_parse_each_payload_once(spark, sf_dir):
+    plan = _plan(hourly_events.timed_events(events.decode_envelopes(events.envelopes(spark, sf_dir))))
+    assert (plan.count("unbase64("), plan.count("jsonObjectKeys("), plan.count("parseJson(")) == (1, 1, 1), plan
+
+
 def test_winner_filter_reaches_the_scan(spark, sf_dir):
     plan = _plan(racing.race_winners(spark, sf_dir))
     scan = [line for line in plan.splitlines() if "results.parquet" in line][0]
