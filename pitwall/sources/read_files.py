@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,28 +205,35 @@ def rescue_json(
     declared = as_struct_type(declared)
     lines = lines.select(
         "value",
-        relative_path(F.col("_metadata.file_path"), root).alias(FILE_PATH),
+        F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_modification_time").alias(FILE_MODIFIED),
     ).where(F.trim("value") != "")
     lines = lines.withColumn("__m", F.when(is_json_object("value"), F.from_json("value", "map<string,string>")))
     names = [f.name for f in declared.fields]
-    out, failed = [], []
-    for f in declared.fields:
-        text = _as_written(f.name, F.col("__m")[f.name]) if isinstance(f.dataType, T.NumericType) else F.col("__m")[f.name]
-        value = convert_text(text, f.dataType, exponents)
+    texts, values, out, misfits, failed = {}, {}, [], [], []
+    for i, f in enumerate(declared.fields):
+        field, text, value = F.col("__m")[f.name], F.col(f"__text{i}"), F.col(f"__value{i}")
+        texts[f"__text{i}"] = _as_written(f.name, field) if isinstance(f.dataType, T.NumericType) else field
+        values[f"__value{i}"] = convert_text(text, f.dataType, exponents)
         out.append(value.alias(f.name))
         if not isinstance(f.dataType, T.StringType):
-            failed.append(F.struct(F.lit(f.name).alias("k"), F.when((text != "") & value.isNull(), text).alias("v")))
+            misfit = (text != "") & value.isNull()
+            misfits.append(misfit)
+            failed.append(F.struct(F.lit(f.name).alias("k"), F.when(misfit, text).alias("v")))
+    # The rescue column reads texts and values again, so each is a projection of its own and is made once.
+    lines = lines.withColumns(texts).withColumns(values)
     failed_map = F.map_from_entries(F.filter(F.array(*failed), lambda e: e["v"].isNotNull())) if failed else None
     extra = F.map_filter(F.col("__m"), lambda k, v: ~F.array_contains(F.array(*[F.lit(n) for n in names]), k) & (v != ""))
     found = extra if failed_map is None else F.map_concat(failed_map, extra)
-    path_entry = F.create_map(F.lit(FILE_PATH_KEY), F.col(FILE_PATH))
+    # The path and the maps are only made for lines that have something to rescue.
+    path = relative_path(F.col("__path"), root)
+    path_entry = F.create_map(F.lit(FILE_PATH_KEY), path)
     corrupt = F.create_map(F.lit("_corrupt_record"), F.col("value"))
     rescued = (
         F.when(F.col("__m").isNull(), F.to_json(F.map_concat(corrupt, path_entry)))
-        .when(F.size(found) > 0, F.to_json(F.map_concat(found, path_entry)))
+        .when(reduce(or_, misfits, F.size(extra) > 0), F.to_json(F.map_concat(found, path_entry)))
     )
-    return lines.select(*out, rescued.alias(rescue_name), FILE_PATH, FILE_MODIFIED)
+    return lines.select(*out, rescued.alias(rescue_name), path.alias(FILE_PATH), FILE_MODIFIED)
 
 
 def _read_parquet(spark, files, declared, hints, rescue_name, root) -> DataFrame:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,25 @@ def test_numbers_of_json_and_parquet_files(spark, scratch_dir):
     assert {(r.v, r.w, r._rescued_data) for r in read_files(spark, out).collect()} == {(12345678.5, None, None), (0.0001, None, None), (1.0, "more", None)}
 
 
+def test_odd_json_lines_keep_what_does_not_fit(spark, scratch_dir):
+    # Made-up lines: a repeated one, NULL and empty fields, misfits, undeclared fields and broken text.
+    lines = ['{"k": "a", "n": 1}', '{"k": "a", "n": 1}', '{"k": null, "n": null}', '{"n": ""}', "{}", "  ", '{"n": "x", "d": "$3", "more": 5}',
+             '{"n": 1.0, "d": 1e3}', '{"K": "up", "n": " 7 ", "w": null, "e": ""}', "[]", '{"k": "a"} x']
+    write(f"{scratch_dir}/in", "a b.json", "\n".join(lines))
+    rows = read_files(spark, f"{scratch_dir}/in", schema="k STRING, n BIGINT, d DOUBLE", file_path_root=f"{scratch_dir}/in").collect()
+
+    def kept(**fields):
+        return json.dumps(fields | {"_file_path": "a b.json"}, separators=(",", ":"))
+
+    nothing = (None, None, None, None)
+    assert Counter((r.k, r.n, r.d, r._rescued_data) for r in rows) == Counter([
+        ("a", 1, None, None), ("a", 1, None, None), nothing, nothing, nothing,
+        (None, None, None, kept(n="x", d="$3", more="5")), (None, None, 1000.0, kept(n="1.0")), (None, 7, None, kept(K="up")),
+        (None, None, None, kept(_corrupt_record="[]")), (None, None, None, kept(_corrupt_record='{"k": "a"} x')),
+    ])
+    assert {r._file_path for r in rows} == {"a b.json"}
+
+
 def test_a_header_in_another_order_is_refused(spark, scratch_dir):
     write(scratch_dir, "c.csv", "location,name\nhere,me\n")
     with pytest.raises(Exception, match="(?i)header"):

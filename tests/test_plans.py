@@ -1,5 +1,6 @@
 import pytest
 
+from pitwall import schemas
 from pitwall.plans import events, hourly_events, laps, racing, sales
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -39,6 +40,12 @@ def test_hourly_counts_parse_each_payload_once(spark, sf_dir):
     assert (plan.count("unbase64("), plan.count("jsonObjectKeys("), plan.count("parseJson(")) == (1, 1, 1), plan
 
 
+def test_json_fields_are_converted_once(spark, scratch_dir):
+    spark.createDataFrame([("a", 1, 2, 3, "t", "b")], schemas.ENVELOPE).write.json(f"{scratch_dir}/in")
+    plan = _plan(events.read_envelope_files(spark, f"{scratch_dir}/in"))
+    assert plan.count(" as bigint)") == 3, plan  # offset, partition and timestamp
+
+
 def test_winner_filter_reaches_the_scan(spark, sf_dir):
     plan = _plan(racing.race_winners(spark, sf_dir))
     scan = [line for line in plan.splitlines() if "results.parquet" in line][0]
